@@ -36,6 +36,7 @@ def build_session(master: str | None = None, app_name: str = "eventide",
         builder = builder.master(master)
     builder = (builder
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -72,3 +73,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write a DataFrame once to the shared checkpoint folder and cut its lineage.
+
+    Used where a narrow intermediate result (decoded, de-duplicated rows) feeds several
+    branches of a plan, so the expensive upstream work (JSON parsing, the de-duplication
+    shuffle) runs once. The files live in the cluster's checkpoint folder, so the result
+    survives the loss of the executors that computed it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
