@@ -29,12 +29,13 @@ from eventide.session import materialize
 
 
 def _blocked(df: DataFrame, order, blocks=None, bounds=None) -> DataFrame:
-    """Materialise the input once (it feeds the bounds pass, the in-block scan and the block
-    summary), then add the block column."""
+    """Materialise the input (it feeds the bounds pass, the in-block scan and the block
+    summary), add the block column, and store that too, so the block number is a plain
+    column that filters and joins can use without re-evaluating the search."""
     df = materialize(df)
     lead = F.col(order[0]) if isinstance(order[0], str) else order[0]
     lead = F.unix_micros(lead) if dict(df.dtypes).get(order[0], "").startswith("timestamp") else lead
-    return scans.with_blocks(df, lead, blocks, bounds)
+    return materialize(scans.with_blocks(df, lead, blocks, bounds))
 
 
 def followed_by(df: DataFrame, keys, order, is_a: Column, is_b: Column, payload: dict,

@@ -36,13 +36,22 @@ _NONE = np.iinfo(np.int64).min
 
 
 def sequence_watermark(df: DataFrame, order, event_col: str, delay_ms: int,
-                       out: str = "watermark", bounds=None, blocks=None) -> DataFrame:
+                       out: str = "watermark", bounds=None, blocks=None,
+                       initial_max_us: int | None = None) -> DataFrame:
     """``out``: the largest ``event_col`` among rows earlier in ``order`` minus ``delay_ms``
-    (NULL for the first timed row). Rows with a NULL event time do not move it."""
+    (NULL for the first timed row). Rows with a NULL event time do not move it.
+    ``initial_max_us`` is the largest event time (epoch microseconds) seen before ``df``,
+    as carried between micro-batches of a stream."""
     lead = F.col(order[0]) if isinstance(order[0], str) else order[0]
-    blocked = materialize(df if BLOCK in df.columns else with_blocks(df, lead, blocks, bounds))
+    if BLOCK not in df.columns:
+        df = materialize(df)
+        df = with_blocks(df, lead, blocks, bounds)
+    blocked = materialize(df)
     result = prior_max(blocked, [], order, F.unix_micros(F.col(event_col)), "_prior_us")
-    return (result.withColumn(out, F.timestamp_micros(F.col("_prior_us") - delay_ms * MILLIS))
+    prior = F.col("_prior_us")
+    if initial_max_us is not None:
+        prior = F.greatest(prior, F.lit(int(initial_max_us)))
+    return (result.withColumn(out, F.timestamp_micros(prior - delay_ms * MILLIS))
                   .drop("_prior_us", BLOCK))
 
 
@@ -93,16 +102,23 @@ def _sweep(source_col: str):
 
 def source_min_watermark(timed: DataFrame, source_col: str, arrival_col: str, seq_col: str,
                          event_col: str, delay_ms: int, out: str = "watermark",
-                         bounds=None, blocks=None) -> DataFrame:
+                         bounds=None, blocks=None, initial: DataFrame | None = None) -> DataFrame:
     """``out``: the minimum-over-sources watermark of every timed row.
 
     Arrival order is ``(arrival_col, source_col, seq_col)``; ``timed`` must hold only rows
-    with an event time and be unique on ``(source_col, seq_col)``.
+    with an event time and be unique on ``(source_col, seq_col)``. ``initial`` optionally
+    gives, per source, the largest event time seen before ``timed`` (columns ``source_col``
+    and ``max_us``, NULL for a source known to exist but not yet seen), as carried between
+    micro-batches of a stream.
     """
     base = (timed.withColumn("_arr_us", F.unix_micros(F.col(arrival_col)))
                  .withColumn("_ev_us", F.unix_micros(F.col(event_col))))
     base = materialize(with_blocks(base, F.col("_arr_us"), blocks, bounds))
     summary = base.groupBy(BLOCK, source_col).agg(F.max("_ev_us").alias("_bmax"))
+    if initial is not None:
+        start = initial.select(F.lit(-1).alias(BLOCK), F.col(source_col).cast(timed.schema[source_col].dataType),
+                               F.col("max_us").cast("long").alias("_bmax"))
+        summary = summary.unionByName(start)
     everyone = Window.partitionBy()
     per_block = (summary.withColumn("_all", F.collect_set(source_col).over(everyone))
                         .groupBy(BLOCK).agg(F.first("_all").alias("_all")))

@@ -76,12 +76,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Write a DataFrame once to the shared checkpoint folder and cut its lineage.
+    """Write a DataFrame once as a Parquet table in the shared checkpoint folder and read it
+    back, cutting its lineage.
 
     Used where a narrow intermediate result (decoded, de-duplicated rows) feeds several
     branches of a plan, so the expensive upstream work (JSON parsing, the de-duplication
-    shuffle) runs once. The files live in the cluster's checkpoint folder, so the result
-    survives the loss of the executors that computed it.
+    shuffle) runs once. The table lives in the cluster's checkpoint folder, so it survives
+    the loss of the executors that computed it. A plain table (rather than ``checkpoint()``)
+    also keeps the optimizer from re-deriving filters from the plan that produced it.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
