@@ -49,8 +49,12 @@ def register_token_view(spark: SparkSession, df: DataFrame, view: str, line_col:
 
 def token_total(df: DataFrame, line_col: str = "value") -> DataFrame:
     """Number of space-split token occurrences (empty tokens count)."""
-    return df.select(F.coalesce(F.sum(F.size(verbatim_tokens(F.col(line_col)))), F.lit(0))
-                     .cast("long").alias("tokens"))
+    return df.select(F.coalesce(F.sum(token_count(F.col(line_col))), F.lit(0)).cast("long").alias("tokens"))
+
+
+def token_count(line):
+    """Number of space-split tokens of a line (0 for NULL, whatever the SQL dialect settings)."""
+    return F.when(line.isNotNull(), F.size(verbatim_tokens(line))).otherwise(F.lit(0))
 
 
 def distinct_lines(df: DataFrame, line_col: str = "value") -> DataFrame:

@@ -360,3 +360,31 @@ def stream_order_then_pay_disjoint(spark: SparkSession, data_dir: str, run_dir:
         return final, carry
 
     return _pattern_job(spark, data_dir, "stream_order_then_pay_disjoint", run_dir, step, matches, MATCH_SCHEMA)
+
+
+# -- early results ------------------------------------------------------------------------------
+
+EARLY = StructType([StructField("userid", StringType()), StructField("window_start", TimestampType()),
+                    StructField("window_end", TimestampType()), StructField("pay_sum", LongType()),
+                    StructField("pay_count", LongType()), StructField("pay_mean", DoubleType()),
+                    StructField("batch_id", LongType())])
+
+
+def stream_window_mean_updates(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Updated per-user 2-second window means after every micro-batch, while windows are still
+    open: Spark's own watermarked window aggregation in update mode (10-second delay), with
+    each batch's changed windows written under its batch id."""
+    run_dir, checkpoint, tables = job_folders(spark, "stream_window_mean_updates", run_dir)
+    rows = decode_shop_events(shop_stream(spark, data_dir))
+    rows = rows.where((F.col("status") == OK) & F.col("userid").isNotNull() & F.col("pay").isNotNull())
+    windows = (rows.withWatermark("event_ts", f"{SHOP_DELAY_MS // 1000} seconds")
+                   .groupBy("userid", F.window("event_ts", f"{MEAN_WINDOW_SECONDS} seconds"))
+                   .agg(*amount_stats("pay")))
+
+    def handle(batch, batch_id):
+        tables.emit("updates", batch_id, batch.select("userid", F.col("window.start").alias("window_start"),
+                                                      F.col("window.end").alias("window_end"),
+                                                      "pay_sum", "pay_count", "pay_mean"))
+
+    run_batches(windows, handle, checkpoint, output_mode="update")
+    return tables.output("updates", EARLY)
