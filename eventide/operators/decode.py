@@ -43,6 +43,21 @@ SHOP_PAYLOAD_SCHEMA = StructType([
 ])
 
 
+def with_decoded(df: DataFrame, obj: Column, columns: list[Column], barrier: bool) -> DataFrame:
+    """Add decoded ``columns`` (built from the parsed record ``_obj``) to ``df``.
+
+    With ``barrier`` the columns are produced by one generator (``inline`` of a one-element
+    array), which Spark does not push filters through: a filter right after decoding is then
+    evaluated on the decoded values instead of being rewritten into a second JSON parse
+    below them. Without it they are a plain projection, which is cheaper when an aggregate
+    (such as de-duplication) follows the decoding, since filters do not cross it anyway.
+    """
+    parsed = df.select(*df.columns, obj.alias("_obj"))
+    if barrier:
+        return parsed.select(*df.columns, F.inline(F.array(F.struct(*columns))))
+    return parsed.select(*df.columns, *columns)
+
+
 def log_fields(obj: Column, schema: StructType = LOG_RECORD_SCHEMA, names=None) -> list[Column]:
     """Columns for the schema's fields (except ``timestamp``), read from a parsed record."""
     names = names or [f.name for f in schema.fields if f.name != "timestamp"]
@@ -51,7 +66,7 @@ def log_fields(obj: Column, schema: StructType = LOG_RECORD_SCHEMA, names=None)
 
 
 def decode_log_records(df: DataFrame, value_col: str = "value",
-                       fields=None, keep_value_text: bool = False) -> DataFrame:
+                       fields=None, keep_value_text: bool = False, barrier: bool = False) -> DataFrame:
     """Decode topic records.
 
     Adds ``status`` (``bad_json`` for a null or non-object value, else ``bad_time`` unless the
@@ -59,23 +74,16 @@ def decode_log_records(df: DataFrame, value_col: str = "value",
     ``ok``), ``event_ts`` (UTC, NULL unless ok) and the requested fields of
     :data:`LOG_RECORD_SCHEMA` (all but ``timestamp`` by default). ``fields`` may name a subset
     of JSON fields to read only those. Other input columns are kept; ``value_text`` is kept
-    when asked for.
+    when asked for. ``barrier``: see :func:`with_decoded` (records are usually de-duplicated
+    right after decoding, so it is off by default).
     """
     text = F.col(value_col).cast("string")
-    obj = J.parse_object(text)
-    parsed = df.withColumn("_obj", obj)
-    if keep_value_text:
-        parsed = parsed.withColumn("value_text", text)
-    ts_text = J.string_field(F.col("_obj"), "timestamp")
-    parsed = parsed.withColumn("_ts", strict_iso_millis(ts_text))
-    status = (F.when(F.col("_obj").isNull(), BAD_JSON)
-               .when(F.col("_ts").isNull(), BAD_TIME)
-               .otherwise(OK))
-    names = fields if fields is not None else None
-    return (parsed.select("*", status.alias("status"),
-                          F.col("_ts").alias("event_ts"),
-                          *log_fields(F.col("_obj"), names=names))
-                  .drop("_obj", "_ts"))
+    base = df.withColumn("value_text", text) if keep_value_text else df
+    obj = F.col("_obj")
+    event_ts = strict_iso_millis(J.string_field(obj, "timestamp"))
+    status = F.when(obj.isNull(), BAD_JSON).when(event_ts.isNull(), BAD_TIME).otherwise(OK)
+    columns = [status.alias("status"), event_ts.alias("event_ts"), *log_fields(obj, names=fields)]
+    return with_decoded(base, J.parse_object(text), columns, barrier)
 
 
 def timed_log_records(df: DataFrame, fields=None, value_col: str = "value") -> DataFrame:
@@ -83,27 +91,23 @@ def timed_log_records(df: DataFrame, fields=None, value_col: str = "value") -> D
     return decode_log_records(df, value_col, fields).where(F.col("status") == OK)
 
 
-def decode_shop_events(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+def decode_shop_events(df: DataFrame, payload_col: str = "payload", barrier: bool = True) -> DataFrame:
     """Decode shop event payloads.
 
     Adds ``status`` (``bad_json`` when the payload is not a JSON object, else ``bad_time``
     unless ``orderid`` is a JSON integer or a string of ASCII digits, else ``ok``),
     ``userid`` and ``behave`` (JSON strings, exact), ``event_ts`` (``orderid`` as epoch
     milliseconds) and ``pay`` (a JSON integer). All decoded fields are NULL for bad JSON.
-    The input columns, raw payload included, are kept.
+    The input columns, raw payload included, are kept. ``barrier``: see :func:`with_decoded`
+    (events are usually filtered right after decoding, so it is on by default).
     """
-    obj = J.parse_object(F.col(payload_col))
-    parsed = df.withColumn("_obj", obj)
+    obj = F.col("_obj")
     by_name = {f.name: f.dataType for f in SHOP_PAYLOAD_SCHEMA.fields}
-    event_ts = epoch_millis_to_ts(J.digit_text_or_integer(F.col("_obj"), "orderid"))
-    parsed = parsed.select(
-        "*",
-        J.typed_field(F.col("_obj"), "userid", by_name["userid"]).alias("userid"),
-        J.typed_field(F.col("_obj"), "behave", by_name["behave"]).alias("behave"),
-        event_ts.alias("event_ts"),
-        J.typed_field(F.col("_obj"), "pay", by_name["pay"]).alias("pay"),
-    )
-    status = (F.when(F.col("_obj").isNull(), BAD_JSON)
-               .when(F.col("event_ts").isNull(), BAD_TIME)
-               .otherwise(OK))
-    return parsed.withColumn("status", status).drop("_obj")
+    event_ts = epoch_millis_to_ts(J.digit_text_or_integer(obj, "orderid"))
+    status = F.when(obj.isNull(), BAD_JSON).when(event_ts.isNull(), BAD_TIME).otherwise(OK)
+    columns = [J.typed_field(obj, "userid", by_name["userid"]).alias("userid"),
+               J.typed_field(obj, "behave", by_name["behave"]).alias("behave"),
+               event_ts.alias("event_ts"),
+               J.typed_field(obj, "pay", by_name["pay"]).alias("pay"),
+               status.alias("status")]
+    return with_decoded(df, J.parse_object(F.col(payload_col)), columns, barrier)

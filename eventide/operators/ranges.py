@@ -91,8 +91,26 @@ def slice_calendar(df: DataFrame, start: str, end: str, zone: str | None, unit:
     else:
         # A calendar month lasts at least 27 days.
         bound = F.ceil(elapsed_days / (27 * step)) + 1
-    bounds = calendar_boundaries(s, e, z, unit, step, bound.cast("int"))
-    with_bounds = ranges.withColumn("_b", bounds).withColumn("_k", F.size("_b") - 1)
+    bound = bound.cast("int")
+    folded = calendar_boundaries(s, e, z, unit, step, bound)
+    if unit == "day":
+        # Days never clamp, so boundaries only depend on each other through a daylight-saving
+        # gap. Take them in closed form from the starting wall time, and fold (quadratic in the
+        # slice count) only for the rare rows where some boundary fell into a gap.
+        ranges = ranges.withColumn("_w0", to_wall(s, z))
+        offsets = F.sequence(F.lit(0), bound)
+        walls = F.transform(offsets, lambda i: F.timestamp_add("DAY", i * step, F.col("_w0")))
+        ranges = ranges.withColumn("_walls", walls)
+        ranges = ranges.withColumn("_naive", F.transform("_walls", lambda w: from_wall(w, z)))
+        exact = F.forall(F.arrays_zip(F.col("_walls").alias("w"), F.col("_naive").alias("b")),
+                         lambda x: to_wall(x["b"], z) == x["w"])
+        reach = F.array_position(F.transform("_naive", lambda b: b >= e), True)
+        closed_form = F.slice("_naive", F.lit(1), reach.cast("int"))
+        bounds = F.when(exact & (reach > 0), closed_form).otherwise(folded)
+    else:
+        bounds = folded
+    with_bounds = (ranges.withColumn("_b", bounds).withColumn("_k", F.size("_b") - 1)
+                         .drop("_w0", "_walls", "_naive"))
     sliced = with_bounds.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_k"))))
     out = (sliced.withColumn("slice_no", F.col("_i").cast("int"))
                  .withColumn("slice_start", F.element_at("_b", F.col("_i")))

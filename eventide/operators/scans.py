@@ -23,12 +23,17 @@ from eventide.session import materialize
 
 BLOCK = "_blk"
 DEFAULT_BLOCKS = 64
+ROWS_PER_BLOCK = 1_000_000
+MAX_BLOCKS = 20_000
 
 
 def default_block_count(df: DataFrame) -> int:
-    """About two blocks per task slot, so the in-block work spreads over the cluster."""
+    """At least two blocks per task slot, so the in-block work spreads over the cluster, and
+    enough blocks that each holds about a million rows (the row count of a materialised
+    input is read from its files' metadata)."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return max(DEFAULT_BLOCKS, 2 * parallelism)
+    by_size = -(-df.count() // ROWS_PER_BLOCK)
+    return int(min(MAX_BLOCKS, max(DEFAULT_BLOCKS, 2 * parallelism, by_size)))
 
 
 def block_bounds(df: DataFrame, key: Column, blocks: int | None = None) -> list[float]:
