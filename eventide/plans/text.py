@@ -59,3 +59,37 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per normalised token with its line id and 1-based position."""
     return T.word_token_rows(lines(spark, data_dir).select("line_id", "value"),
                              keep=["line_id"], with_position=True)
+
+
+# Reference SQL (DuckDB, over a view ``text_lines``) for what the text jobs return.
+
+# Normalised word counts: lower-case, split on runs of non-ASCII-word characters.
+WORD_COUNT_SQL = """
+select word, count(*) as count
+from (select unnest(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]+')) as word
+      from text_lines where value is not null)
+where word <> ''
+group by word
+"""
+
+# Space-split token occurrences with Java split semantics (trailing empty tokens dropped;
+# a line of only spaces gives none).
+VERBATIM_TOKENS_SQL = """
+select unnest(string_split(rtrim(value, ' '), ' ')) as f0
+from text_lines
+where value is not null and not (value <> '' and rtrim(value, ' ') = '')
+"""
+
+VERBATIM_COUNT_SQL = f"select f0 as word, count(*) as count from ({VERBATIM_TOKENS_SQL}) group by f0"
+
+TOKEN_TOTAL_SQL = f"select count(*) as tokens from ({VERBATIM_TOKENS_SQL})"
+
+DISTINCT_LINES_SQL = "select distinct value from text_lines"
+
+WORD_COUNT_BY_DOC_SQL = """
+select doc_path, word, count(*) as count
+from (select doc_path, unnest(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]+')) as word
+      from text_lines where value is not null)
+where word <> ''
+group by doc_path, word
+"""

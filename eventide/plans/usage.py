@@ -64,3 +64,34 @@ def usage_seconds_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     split = R.local_periods(periods(spark, data_dir), "start_at", "end_at", "zone", "month")
     return (split.groupBy("account", F.col("period").alias("month")).agg(F.sum("seconds").alias("seconds"))
                  .where(F.col("seconds") > 0))
+
+
+# Reference SQL (DuckDB, over a view ``usage_periods``) for the elapsed-time slices and day
+# bounds. Slices are exact microsecond offsets from the start, the last clipped to the end.
+
+def elapsed_slices_sql(step_us: int) -> str:
+    return f"""
+select period_id, cast(i + 1 as integer) as slice_no,
+       start_at + to_microseconds(i * {step_us}) as slice_start,
+       least(start_at + to_microseconds((i + 1) * {step_us}), end_at) as slice_end
+from (select period_id, start_at, end_at,
+             unnest(range(0, (epoch_us(end_at) - epoch_us(start_at) + {step_us} - 1) // {step_us})) as i
+      from usage_periods
+      where start_at is not null and end_at is not null and end_at > start_at)
+"""
+
+
+SLICE_SECONDS_SQL = elapsed_slices_sql(1_800_000_000)
+SLICE_MINUTES_SQL = elapsed_slices_sql(900_000_000)
+SLICE_HOURS_SQL = elapsed_slices_sql(7_200_000_000)
+
+# Calendar days at UTC+8 on which periods start, with the day's first and last millisecond.
+DAY_BOUNDS_SQL = """
+select date '1970-01-01' + cast(dn as integer) as day,
+       dn * 86400000 - 28800000 as start_ms,
+       dn * 86400000 - 28800000 + 86399999 as end_ms,
+       count(*) as periods
+from (select (epoch_us(start_at) + 28800000000) // 86400000000 as dn
+      from usage_periods where start_at is not null)
+group by dn
+"""

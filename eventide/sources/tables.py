@@ -59,7 +59,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored table ``<data_dir>/<name>.parquet`` with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read a stored table ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster has task slots (a
+    small table stored as one or two row groups) is spread evenly over all slots, so the
+    CPU-heavy work that follows (JSON parsing, tokenizing) is not confined to a few tasks.
+    Large tables already scan as many partitions and are left as they are.
+    """
     prepare(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
