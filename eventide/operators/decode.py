@@ -66,7 +66,8 @@ def log_fields(obj: Column, schema: StructType = LOG_RECORD_SCHEMA, names=None)
 
 
 def decode_log_records(df: DataFrame, value_col: str = "value",
-                       fields=None, keep_value_text: bool = False, barrier: bool = False) -> DataFrame:
+                       fields=None, keep_value_text: bool = False, barrier: bool = False,
+                       time_fallback: Column | None = None) -> DataFrame:
     """Decode topic records.
 
     Adds ``status`` (``bad_json`` for a null or non-object value, else ``bad_time`` unless the
@@ -76,13 +77,20 @@ def decode_log_records(df: DataFrame, value_col: str = "value",
     of JSON fields to read only those. Other input columns are kept; ``value_text`` is kept
     when asked for. ``barrier``: see :func:`with_decoded` (records are usually de-duplicated
     right after decoding, so it is off by default).
+
+    ``time_fallback`` (opt-in, for example ``current_timestamp()`` on a live stream) gives
+    records of a JSON object with a bad time that event time instead; they stay flagged
+    ``bad_time``. Replayed history should not use it, since "now" would make old records late.
     """
     text = F.col(value_col).cast("string")
     base = df.withColumn("value_text", text) if keep_value_text else df
     obj = F.col("_obj")
     event_ts = strict_iso_millis(J.string_field(obj, "timestamp"))
     status = F.when(obj.isNull(), BAD_JSON).when(event_ts.isNull(), BAD_TIME).otherwise(OK)
-    columns = [status.alias("status"), event_ts.alias("event_ts"), *log_fields(obj, names=fields)]
+    timed = event_ts
+    if time_fallback is not None:
+        timed = F.when(obj.isNotNull(), F.coalesce(event_ts, time_fallback))
+    columns = [status.alias("status"), timed.alias("event_ts"), *log_fields(obj, names=fields)]
     return with_decoded(base, J.parse_object(text), columns, barrier)
 
 

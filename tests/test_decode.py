@@ -55,3 +55,11 @@ def test_shop_payloads(spark):
     assert rows[4].userid is None
     assert rows[5].userid is None and rows[5].pay is None
     assert rows[6].pay == 5
+
+
+def test_opt_in_time_fallback_keeps_the_flag(spark):
+    values = ['{"timestamp":"yesterday"}', '{"timestamp":"2024-01-01T00:00:10.000Z"}', "{bad"]
+    fallback = F.lit("2030-01-01 00:00:00").cast("timestamp")
+    rows = decode_log_records(records(spark, values), fields=[], time_fallback=fallback).orderBy("offset").collect()
+    assert [(r.status, r.event_ts) for r in rows] == [
+        ("bad_time", dt.datetime(2030, 1, 1)), ("ok", dt.datetime(2024, 1, 1, 0, 0, 10)), ("bad_json", None)]
