@@ -218,3 +218,87 @@ def conn_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = P.next_pairs(conn, ["type"], PAIR_ORDER, PAIR_PAYLOAD)
     gaps = P.timeouts(pairs, "event_ts", F.col("next.ts"), GAP_SECONDS)
     return gaps.select("type", "partition", "offset", "event_ts", "timeout_at")
+
+
+# Reference SQL (DuckDB, over a view ``netlog_records``) for what the log jobs return.
+
+# One row per record id with strict decoding: a JSON object value, string fields taken
+# exactly, and a timestamp of exactly yyyy-MM-ddTHH:mm:ss.SSSZ that is a real date.
+DECODED_RECORDS_SQL = r"""
+with records as (
+  select topic, partition, "offset", any_value(timestamp) as arrival_ts, any_value(key) as key,
+         any_value(try(decode(value))) as vt
+  from netlog_records group by topic, partition, "offset"
+), parsed as (
+  select *, case when vt is not null and json_valid(vt) then json_type(vt) = 'OBJECT' else false end as is_obj
+  from records
+), typed as (
+  select *,
+    case when is_obj and json_type(vt, '$.timestamp') = 'VARCHAR'
+              and regexp_full_match(json_extract_string(vt, '$.timestamp'),
+                                    '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z')
+         then try_strptime(json_extract_string(vt, '$.timestamp'), '%Y-%m-%dT%H:%M:%S.%gZ') end as event_ts,
+    case when is_obj and json_type(vt, '$.sys_log_type') = 'VARCHAR'
+         then json_extract_string(vt, '$.sys_log_type') end as sys_log_type,
+    case when is_obj and json_type(vt, '$.type') = 'VARCHAR' then json_extract_string(vt, '$.type') end as type
+  from parsed
+)
+select topic, partition, "offset", arrival_ts, try(decode(key)) as sensor, vt as value_text, sys_log_type, type,
+       case when not is_obj then 'bad_json' when event_ts is null then 'bad_time' else 'ok' end as status,
+       event_ts
+from typed
+"""
+
+ROUTE_CONN_LOGS_SQL = f"""
+select partition, "offset", value_text from ({DECODED_RECORDS_SQL}) where sys_log_type = 'bro_conn'
+"""
+
+LOG_TIME_BUCKETS_SQL = f"""
+select partition, "offset", event_ts,
+       make_timestamp((epoch_us(event_ts) // 360000000) * 360000000) as bucket_start,
+       strftime(make_timestamp((epoch_us(event_ts) // 360000000) * 360000000), '%Y-%m-%d %H:%M:%S') as bucket_label
+from ({DECODED_RECORDS_SQL}) where status = 'ok'
+"""
+
+LOG_VOLUME_PER_BUCKET_SQL = f"""
+select bucket_start, bucket_label, sys_log_type, count(*) as records
+from (select *, make_timestamp((epoch_us(event_ts) // 360000000) * 360000000) as bucket_start,
+             strftime(make_timestamp((epoch_us(event_ts) // 360000000) * 360000000), '%Y-%m-%d %H:%M:%S') as bucket_label
+      from ({DECODED_RECORDS_SQL}) where status = 'ok')
+group by bucket_start, bucket_label, sys_log_type
+"""
+
+SENSOR_WINDOW_COUNT_SQL = f"""
+select sensor, make_timestamp(w * 5000000) as window_start, make_timestamp((w + 1) * 5000000) as window_end,
+       count(*) as records, sensor || ',' || cast(count(*) as varchar) as label
+from (select sensor, epoch_us(event_ts) // 5000000 as w from ({DECODED_RECORDS_SQL})
+      where status = 'ok' and sensor is not null)
+group by sensor, w
+"""
+
+# Each timed bro_conn record with the next one in (event time, arrival, partition, offset).
+CONN_PAIRS_HISTORY_SQL = f"""
+select * from (
+  select partition as start_partition, "offset" as start_offset, event_ts as start_ts,
+         lead(partition) over w as next_partition, lead("offset") over w as next_offset, lead(event_ts) over w as next_ts
+  from ({DECODED_RECORDS_SQL}) where status = 'ok' and sys_log_type = 'bro_conn'
+  window w as (order by event_ts, arrival_ts, partition, "offset"))
+where next_offset is not null
+"""
+
+LOG_PAIRS_BY_TYPE_SQL = f"""
+select * from (
+  select type, partition as start_partition, "offset" as start_offset, event_ts as start_ts,
+         lead(partition) over w as next_partition, lead("offset") over w as next_offset, lead(event_ts) over w as next_ts
+  from ({DECODED_RECORDS_SQL}) where status = 'ok' and sys_log_type = 'bro_conn' and type is not null
+  window w as (partition by type order by event_ts, arrival_ts, partition, "offset"))
+where next_offset is not null
+"""
+
+CONN_LOG_GAPS_SQL = f"""
+select type, partition, "offset", event_ts, event_ts + interval 60 second as timeout_at from (
+  select type, partition, "offset", event_ts, lead(event_ts) over w as next_ts
+  from ({DECODED_RECORDS_SQL}) where status = 'ok' and sys_log_type = 'bro_conn' and type is not null
+  window w as (partition by type order by event_ts, arrival_ts, partition, "offset"))
+where next_ts is null or next_ts >= event_ts + interval 60 second
+"""

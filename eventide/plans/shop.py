@@ -177,3 +177,80 @@ def daily_order_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("day", day_start_ms(F.col("day"), CHINA_OFFSET_HOURS).alias("day_start_ms"),
                         day_end_ms(F.col("day"), CHINA_OFFSET_HOURS).alias("day_end_ms"),
                         "orders", "paid", (F.col("paid") / F.col("orders")).alias("paid_share"))
+
+
+# Reference SQL (DuckDB, over a view ``shop_events``) for what the shop jobs return.
+
+# Decoded events: exact JSON types; event time from an integer or a digit-string orderid.
+DECODED_EVENTS_SQL = """
+with parsed as (
+  select arrival_no, received_at, payload,
+         case when json_valid(payload) then json_type(payload) = 'OBJECT' else false end as is_obj
+  from shop_events
+), typed as (
+  select arrival_no, received_at, is_obj,
+    case when is_obj and json_type(payload, '$.userid') = 'VARCHAR'
+         then json_extract_string(payload, '$.userid') end as userid,
+    case when is_obj and json_type(payload, '$.behave') = 'VARCHAR'
+         then json_extract_string(payload, '$.behave') end as behave,
+    case when is_obj and json_type(payload, '$.orderid') in ('BIGINT', 'UBIGINT')
+           then try_cast(json_extract_string(payload, '$.orderid') as bigint)
+         when is_obj and json_type(payload, '$.orderid') = 'VARCHAR'
+              and regexp_full_match(json_extract_string(payload, '$.orderid'), '[0-9]+')
+           then try_cast(json_extract_string(payload, '$.orderid') as bigint) end as ms,
+    case when is_obj and json_type(payload, '$.pay') in ('BIGINT', 'UBIGINT')
+         then try_cast(json_extract_string(payload, '$.pay') as bigint) end as pay
+  from parsed
+)
+select arrival_no, received_at,
+       case when not is_obj then 'bad_json' when ms is null then 'bad_time' else 'ok' end as status,
+       userid, behave, make_timestamp(ms * 1000) as event_ts, ms, pay
+from typed
+"""
+
+DECODE_SHOP_EVENTS_SQL = f"""
+select arrival_no, received_at, status, userid, behave, event_ts, pay from ({DECODED_EVENTS_SQL})
+"""
+
+# Events per epoch-aligned 1-second window.
+SHOP_WINDOW_COUNT_SQL = f"""
+select make_timestamp(w * 1000000) as window_start, make_timestamp((w + 1) * 1000000) as window_end,
+       count(*) as events
+from (select cast(floor(ms / 1000.0) as bigint) as w from ({DECODED_EVENTS_SQL}) where status = 'ok')
+group by w
+"""
+
+# Sum, count and mean of amounts per user and 2-second window.
+USER_WINDOW_MEAN_SQL = f"""
+select userid, make_timestamp(w * 2000000) as window_start, make_timestamp((w + 1) * 2000000) as window_end,
+       sum(pay) as pay_sum, count(*) as pay_count, sum(pay) / count(*) as pay_mean
+from (select userid, pay, cast(floor(ms / 2000.0) as bigint) as w from ({DECODED_EVENTS_SQL})
+      where status = 'ok' and userid is not null and pay is not null)
+group by userid, w
+"""
+
+# Each order with the user's first later pay, by (event time, arrival), as a self-join.
+ORDER_FIRST_PAY_SQL = f"""
+with ev as (select arrival_no, userid, behave, ms, event_ts from ({DECODED_EVENTS_SQL})
+            where status = 'ok' and userid is not null)
+select o.userid, o.arrival_no as order_arrival_no, o.event_ts as order_ts, o.ms as order_ms,
+       arg_min(p.arrival_no, cast(p.ms as hugeint) * 1000000000 + p.arrival_no) as pay_arrival_no,
+       min(cast(p.ms as hugeint) * 1000000000 + p.arrival_no) as pay_key
+from ev o left join ev p
+  on p.userid = o.userid and p.behave = 'pay'
+ and (p.ms > o.ms or (p.ms = o.ms and p.arrival_no > o.arrival_no))
+where o.behave = 'order'
+group by o.userid, o.arrival_no, o.event_ts, o.ms
+"""
+
+ORDER_THEN_PAY_SQL = f"""
+select userid, order_arrival_no, order_ts, pay_arrival_no,
+       make_timestamp(cast(pay_key // 1000000000 as bigint) * 1000) as pay_ts
+from ({ORDER_FIRST_PAY_SQL}) where pay_arrival_no is not null
+"""
+
+UNPAID_ORDERS_SQL = f"""
+select userid, order_arrival_no, order_ts, order_ts + interval 10 minute as timeout_at
+from ({ORDER_FIRST_PAY_SQL})
+where pay_arrival_no is null or cast(pay_key // 1000000000 as bigint) - order_ms >= 600000
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from eventide.plans import text, usage
+from eventide.plans import netlog, shop, text, usage
 from eventide.streaming import text as text_stream
 
 CASES = [
@@ -21,6 +21,18 @@ CASES = [
     (usage.slice_periods_minutes, usage.SLICE_MINUTES_SQL),
     (usage.slice_periods_hours, usage.SLICE_HOURS_SQL),
     (usage.day_bounds, usage.DAY_BOUNDS_SQL),
+    (shop.decode_shop_events_job, shop.DECODE_SHOP_EVENTS_SQL),
+    (shop.shop_window_count, shop.SHOP_WINDOW_COUNT_SQL),
+    (shop.user_window_mean, shop.USER_WINDOW_MEAN_SQL),
+    (shop.order_then_pay, shop.ORDER_THEN_PAY_SQL),
+    (shop.unpaid_orders, shop.UNPAID_ORDERS_SQL),
+    (netlog.route_conn_logs, netlog.ROUTE_CONN_LOGS_SQL),
+    (netlog.log_time_buckets, netlog.LOG_TIME_BUCKETS_SQL),
+    (netlog.log_volume_per_bucket, netlog.LOG_VOLUME_PER_BUCKET_SQL),
+    (netlog.sensor_window_count, netlog.SENSOR_WINDOW_COUNT_SQL),
+    (netlog.conn_pairs_history, netlog.CONN_PAIRS_HISTORY_SQL),
+    (netlog.log_pairs_by_type, netlog.LOG_PAIRS_BY_TYPE_SQL),
+    (netlog.conn_log_gaps, netlog.CONN_LOG_GAPS_SQL),
 ]
 
 
@@ -35,7 +47,7 @@ def normal(value):
 def duck_rows(data_dir, sql):
     con = duckdb.connect()
     con.execute("set timezone = 'UTC'")
-    for name in ("text_lines", "usage_periods"):
+    for name in ("text_lines", "usage_periods", "shop_events", "netlog_records"):
         con.execute(f"create view {name} as select * from read_parquet('{os.path.join(data_dir, name)}.parquet')")
     return sorted((tuple(normal(v) for v in row) for row in con.execute(sql).fetchall()), key=repr)
 
