@@ -302,3 +302,48 @@ select type, partition, "offset", event_ts, event_ts + interval 60 second as tim
   window w as (partition by type order by event_ts, arrival_ts, partition, "offset"))
 where next_ts is null or next_ts >= event_ts + interval 60 second
 """
+
+# Timed records with the minimum-over-partitions watermark: for each partition holding timed
+# records, its largest event time among timed records arriving earlier (an as-of lookup into
+# that partition's running maximum), the smallest of these minus 2,001 ms; NULL while any
+# partition has none earlier.
+LOG_WATERMARK_SQL = f"""
+with timed as (
+  select partition, "offset", arrival_ts, sensor, event_ts, value_text,
+         row_number() over (order by arrival_ts, partition, "offset") as pos
+  from ({DECODED_RECORDS_SQL}) where status = 'ok'
+), running as (
+  select partition as src, pos,
+         max(epoch_us(event_ts)) over (partition by partition order by pos rows unbounded preceding) as m
+  from timed
+), per_source as (
+  select t.*, unnest((select list(distinct partition) from timed)) as src from timed t
+), seen as (
+  select p.partition, p."offset", p.src, r.m
+  from per_source p asof left join running r on p.src = r.src and p.pos > r.pos
+), wm as (
+  select partition, "offset", case when count(m) = count(*) then min(m) - 2001000 end as wm_us
+  from seen group by partition, "offset"
+)
+select t.*, make_timestamp(wm.wm_us) as watermark,
+       wm.wm_us is not null and epoch_us(t.event_ts) <= wm.wm_us as is_late
+from timed t join wm using (partition, "offset")
+"""
+
+TAG_LATE_LOGS_SQL = f'select partition, "offset", event_ts, watermark, is_late from ({LOG_WATERMARK_SQL})'
+
+STREAM_TAG_LATE_LOGS_SQL = f'select partition, "offset", value_text from ({LOG_WATERMARK_SQL}) where is_late'
+
+LATE_RATE_BY_PARTITION_SQL = f"""
+select partition, date_trunc('hour', event_ts) as hour_start, count(*) as records,
+       count(*) filter (where is_late) as late,
+       (count(*) filter (where is_late)) / count(*) as late_share
+from ({LOG_WATERMARK_SQL}) group by partition, date_trunc('hour', event_ts)
+"""
+
+SENSOR_HOURLY_HEALTH_SQL = f"""
+select d.sensor, date_trunc('hour', d.arrival_ts) as hour_start, count(*) as records,
+       count(*) filter (where d.status <> 'ok') as bad, count(*) filter (where w.is_late) as late
+from ({DECODED_RECORDS_SQL}) d left join ({LOG_WATERMARK_SQL}) w using (partition, "offset")
+group by d.sensor, date_trunc('hour', d.arrival_ts)
+"""

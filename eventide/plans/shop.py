@@ -188,7 +188,7 @@ with parsed as (
          case when json_valid(payload) then json_type(payload) = 'OBJECT' else false end as is_obj
   from shop_events
 ), typed as (
-  select arrival_no, received_at, is_obj,
+  select arrival_no, received_at, payload, is_obj,
     case when is_obj and json_type(payload, '$.userid') = 'VARCHAR'
          then json_extract_string(payload, '$.userid') end as userid,
     case when is_obj and json_type(payload, '$.behave') = 'VARCHAR'
@@ -202,7 +202,7 @@ with parsed as (
          then try_cast(json_extract_string(payload, '$.pay') as bigint) end as pay
   from parsed
 )
-select arrival_no, received_at,
+select arrival_no, received_at, payload,
        case when not is_obj then 'bad_json' when ms is null then 'bad_time' else 'ok' end as status,
        userid, behave, make_timestamp(ms * 1000) as event_ts, ms, pay
 from typed
@@ -229,10 +229,63 @@ from (select userid, pay, cast(floor(ms / 2000.0) as bigint) as w from ({DECODED
 group by userid, w
 """
 
-# Each order with the user's first later pay, by (event time, arrival), as a self-join.
-ORDER_FIRST_PAY_SQL = f"""
-with ev as (select arrival_no, userid, behave, ms, event_ts from ({DECODED_EVENTS_SQL})
-            where status = 'ok' and userid is not null)
+# Timed events with their watermark: the largest earlier event time minus 10 seconds, and
+# the 2-second window each falls in.
+WATERMARKED_SQL = f"""
+select *, make_timestamp(wm_ms * 1000) as watermark, (ms // 2000) * 2000 as win_ms,
+       wm_ms is not null and ms <= wm_ms as late,
+       wm_ms is not null and (ms // 2000) * 2000 + 1999 <= wm_ms as late_2s,
+       wm_ms is not null and (ms // 1000) * 1000 + 999 <= wm_ms as late_1s
+from (select *, max(ms) over (order by arrival_no rows between unbounded preceding and 1 preceding) - 10000 as wm_ms
+      from ({DECODED_EVENTS_SQL}) where status = 'ok')
+"""
+
+LATE_SHOP_ROWS_SQL = f"select arrival_no, payload, event_ts, watermark from ({WATERMARKED_SQL}) where late"
+
+STREAM_LATE_SHOP_ROWS_SQL = f"select arrival_no, payload from ({WATERMARKED_SQL}) where late"
+
+LATE_WINDOW_ROWS_SQL = f"""
+select arrival_no, event_ts, make_timestamp(win_ms * 1000) as window_start, watermark
+from ({WATERMARKED_SQL}) where late_2s
+"""
+
+STREAM_SHOP_WINDOW_COUNT_SQL = f"""
+select make_timestamp(w * 1000000) as window_start, make_timestamp((w + 1) * 1000000) as window_end,
+       count(*) as events
+from (select ms // 1000 as w from ({WATERMARKED_SQL}) where not late_1s)
+group by w
+"""
+
+STREAM_USER_WINDOW_MEAN_SQL = f"""
+select userid, make_timestamp(win_ms * 1000) as window_start, make_timestamp((win_ms + 2000) * 1000) as window_end,
+       sum(pay) as pay_sum, count(*) as pay_count, sum(pay) / count(*) as pay_mean
+from ({WATERMARKED_SQL}) where not late_2s and userid is not null and pay is not null
+group by userid, win_ms
+"""
+
+ORDER_RUNNING_MEAN_SQL = f"""
+select arrival_no, userid, make_timestamp(win_ms * 1000) as window_start,
+       make_timestamp((win_ms + 2000) * 1000) as window_end,
+       sum(pay) over w as pay_sum, count(*) over w as pay_count, sum(pay) over w / count(*) over w as pay_mean
+from ({WATERMARKED_SQL}) where not late_2s and userid is not null and pay is not null
+window w as (partition by userid, win_ms order by arrival_no rows between unbounded preceding and current row)
+"""
+
+ORDER_PAIRS_SQL = f"""
+select (rn + 1) // 2 as pair_no, min(arrival_no) filter (where rn % 2 = 1) as start_arrival_no,
+       min(event_ts) filter (where rn % 2 = 1) as start_ts, min(arrival_no) filter (where rn % 2 = 0) as next_arrival_no,
+       min(event_ts) filter (where rn % 2 = 0) as next_ts
+from (select arrival_no, event_ts, row_number() over (order by ms, arrival_no) as rn
+      from ({WATERMARKED_SQL}) where not late)
+group by (rn + 1) // 2 having count(*) = 2
+"""
+
+
+def order_first_pay_sql(events_sql: str) -> str:
+    """Each order with the user's first later pay, by (event time, arrival), as a self-join
+    over the given timed events."""
+    return f"""
+with ev as (select arrival_no, userid, behave, ms, event_ts from ({events_sql}) where userid is not null)
 select o.userid, o.arrival_no as order_arrival_no, o.event_ts as order_ts, o.ms as order_ms,
        arg_min(p.arrival_no, cast(p.ms as hugeint) * 1000000000 + p.arrival_no) as pay_arrival_no,
        min(cast(p.ms as hugeint) * 1000000000 + p.arrival_no) as pay_key
@@ -243,6 +296,10 @@ where o.behave = 'order'
 group by o.userid, o.arrival_no, o.event_ts, o.ms
 """
 
+
+ORDER_FIRST_PAY_SQL = order_first_pay_sql(f"select * from ({DECODED_EVENTS_SQL}) where status = 'ok'")
+ON_TIME_FIRST_PAY_SQL = order_first_pay_sql(f"select * from ({WATERMARKED_SQL}) where not late")
+
 ORDER_THEN_PAY_SQL = f"""
 select userid, order_arrival_no, order_ts, pay_arrival_no,
        make_timestamp(cast(pay_key // 1000000000 as bigint) * 1000) as pay_ts
@@ -254,3 +311,6 @@ select userid, order_arrival_no, order_ts, order_ts + interval 10 minute as time
 from ({ORDER_FIRST_PAY_SQL})
 where pay_arrival_no is null or cast(pay_key // 1000000000 as bigint) - order_ms >= 600000
 """
+
+STREAM_ORDER_THEN_PAY_SQL = ORDER_THEN_PAY_SQL.replace(ORDER_FIRST_PAY_SQL, ON_TIME_FIRST_PAY_SQL)
+STREAM_UNPAID_ORDERS_SQL = UNPAID_ORDERS_SQL.replace(ORDER_FIRST_PAY_SQL, ON_TIME_FIRST_PAY_SQL)

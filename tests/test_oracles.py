@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from eventide.plans import netlog, shop, text, usage
+from eventide.streaming import shop as shop_stream
 from eventide.streaming import text as text_stream
 
 CASES = [
@@ -33,6 +34,12 @@ CASES = [
     (netlog.conn_pairs_history, netlog.CONN_PAIRS_HISTORY_SQL),
     (netlog.log_pairs_by_type, netlog.LOG_PAIRS_BY_TYPE_SQL),
     (netlog.conn_log_gaps, netlog.CONN_LOG_GAPS_SQL),
+    (netlog.tag_late_logs, netlog.TAG_LATE_LOGS_SQL),
+    (netlog.sensor_hourly_health, netlog.SENSOR_HOURLY_HEALTH_SQL),
+    (shop.late_shop_rows, shop.LATE_SHOP_ROWS_SQL),
+    (shop.late_window_rows, shop.LATE_WINDOW_ROWS_SQL),
+    (shop_stream.order_running_mean_job, shop.ORDER_RUNNING_MEAN_SQL),
+    (shop_stream.stream_order_then_pay, shop.STREAM_ORDER_THEN_PAY_SQL),
 ]
 
 
