@@ -347,3 +347,80 @@ select d.sensor, date_trunc('hour', d.arrival_ts) as hour_start, count(*) as rec
 from ({DECODED_RECORDS_SQL}) d left join ({LOG_WATERMARK_SQL}) w using (partition, "offset")
 group by d.sensor, date_trunc('hour', d.arrival_ts)
 """
+
+# Typed fields of every distinct record.
+DECODE_LOG_RECORDS_SQL = f"""
+with d as ({DECODED_RECORDS_SQL})
+select partition, "offset", status, case when status = 'ok' then event_ts end as event_ts, sys_log_type, type,
+  case when status <> 'bad_json' and json_type(value_text, '$.sensor') = 'VARCHAR' then json_extract_string(value_text, '$.sensor') end as sensor,
+  case when status <> 'bad_json' and json_type(value_text, '$."id.orig_h"') = 'VARCHAR' then json_extract_string(value_text, '$."id.orig_h"') end as orig_h,
+  case when status <> 'bad_json' and json_type(value_text, '$."id.resp_h"') = 'VARCHAR' then json_extract_string(value_text, '$."id.resp_h"') end as resp_h,
+  case when status <> 'bad_json' and json_type(value_text, '$."id.resp_p"') in ('BIGINT', 'UBIGINT') then try_cast(json_extract_string(value_text, '$."id.resp_p"') as bigint) end as resp_p,
+  case when status <> 'bad_json' and json_type(value_text, '$.orig_bytes') in ('BIGINT', 'UBIGINT') then try_cast(json_extract_string(value_text, '$.orig_bytes') as bigint) end as orig_bytes,
+  case when status <> 'bad_json' and json_type(value_text, '$.resp_bytes') in ('BIGINT', 'UBIGINT') then try_cast(json_extract_string(value_text, '$.resp_bytes') as bigint) end as resp_bytes
+from d
+"""
+
+REPLAY_LOG_HISTORY_SQL = f"""
+select partition, "offset", status, case when status = 'ok' then event_ts end as event_ts, sys_log_type
+from ({DECODED_RECORDS_SQL})
+"""
+
+UPSERT_DECODED_LOGS_SQL = f"""
+select topic, partition, "offset", status, case when status = 'ok' then event_ts end as event_ts, sys_log_type
+from ({DECODED_RECORDS_SQL})
+"""
+
+QUARANTINE_BAD_LOGS_SQL = f"""
+select partition, "offset", arrival_ts,
+       case when value_text is null then 'null_value' else status end as reason, value_text as raw_value
+from ({DECODED_RECORDS_SQL}) where status <> 'ok'
+"""
+
+SPLIT_LOGS_BY_TYPE_SQL = f'select partition, "offset", sys_log_type as route, value_text from ({DECODED_RECORDS_SQL})'
+
+READ_LOG_TOPIC_SQL = f"""
+select topic, partition, "offset", sensor as key_text, value_text, arrival_ts from ({DECODED_RECORDS_SQL})
+"""
+
+# The log pattern over on-time records: bro_conn records not late for the watermark.
+_ON_TIME_CONN = f"""
+select w.*, d.sys_log_type, d.type from ({LOG_WATERMARK_SQL}) w join ({DECODED_RECORDS_SQL}) d using (partition, "offset")
+where not w.is_late and d.sys_log_type = 'bro_conn'
+"""
+
+CONN_LOG_PATTERN_JOB_SQL = f"""
+select * from (
+  select partition as start_partition, "offset" as start_offset, event_ts as start_ts,
+         lead(partition) over w as next_partition, lead("offset") over w as next_offset, lead(event_ts) over w as next_ts
+  from ({_ON_TIME_CONN}) window w as (order by event_ts, arrival_ts, partition, "offset"))
+where next_offset is not null
+"""
+
+STREAM_LOG_PAIRS_BY_TYPE_SQL = f"""
+select * from (
+  select type, partition as start_partition, "offset" as start_offset, event_ts as start_ts,
+         lead(partition) over w as next_partition, lead("offset") over w as next_offset, lead(event_ts) over w as next_ts
+  from ({_ON_TIME_CONN}) where type is not null
+  window w as (partition by type order by event_ts, arrival_ts, partition, "offset"))
+where next_offset is not null
+"""
+
+STREAM_CONN_LOG_GAPS_SQL = f"""
+select type, partition, "offset", event_ts, event_ts + interval 60 second as timeout_at from (
+  select type, partition, "offset", event_ts, lead(event_ts) over w as next_ts
+  from ({_ON_TIME_CONN}) where type is not null
+  window w as (partition by type order by event_ts, arrival_ts, partition, "offset"))
+where next_ts is null or next_ts >= event_ts + interval 60 second
+"""
+
+# Windows kept under the watermark: a record is dropped when its 5-second window's last
+# millisecond is at or behind the watermark it met, or its key is null.
+STREAM_SENSOR_WINDOW_COUNT_SQL = f"""
+select sensor, make_timestamp(w * 5000000) as window_start, make_timestamp((w + 1) * 5000000) as window_end,
+       count(*) as records, sensor || ',' || cast(count(*) as varchar) as label
+from (select sensor, epoch_us(event_ts) // 5000000 as w, watermark from ({LOG_WATERMARK_SQL}))
+where sensor is not null
+  and (watermark is null or make_timestamp((w + 1) * 5000000) - interval 1 millisecond > watermark)
+group by sensor, w
+"""

@@ -314,3 +314,32 @@ where pay_arrival_no is null or cast(pay_key // 1000000000 as bigint) - order_ms
 
 STREAM_ORDER_THEN_PAY_SQL = ORDER_THEN_PAY_SQL.replace(ORDER_FIRST_PAY_SQL, ON_TIME_FIRST_PAY_SQL)
 STREAM_UNPAID_ORDERS_SQL = UNPAID_ORDERS_SQL.replace(ORDER_FIRST_PAY_SQL, ON_TIME_FIRST_PAY_SQL)
+
+# Orders whose very next event of the same user is a pay (a window, not a self-join).
+ORDER_THEN_PAY_ADJACENT_SQL = f"""
+select userid, arrival_no as order_arrival_no, event_ts as order_ts, next_arrival_no as pay_arrival_no,
+       next_ts as pay_ts
+from (select userid, arrival_no, event_ts, behave,
+             lead(arrival_no) over w as next_arrival_no, lead(event_ts) over w as next_ts,
+             lead(behave) over w as next_behave
+      from ({DECODED_EVENTS_SQL}) where status = 'ok' and userid is not null
+      window w as (partition by userid order by ms, arrival_no))
+where behave = 'order' and next_behave = 'pay'
+"""
+
+ORDER_PAY_DELAY_BY_USER_SQL = f"""
+select userid, count(*) as matched, avg(delay_s) as mean_delay_s, max(delay_s) as max_delay_s
+from (select userid, (cast(pay_key // 1000000000 as bigint) - order_ms) / 1000.0 as delay_s
+      from ({ORDER_FIRST_PAY_SQL}) where pay_arrival_no is not null)
+group by userid
+"""
+
+DAILY_ORDER_CONVERSION_SQL = f"""
+select date '1970-01-01' + cast(dn as integer) as day, dn * 86400000 - 28800000 as day_start_ms,
+       dn * 86400000 - 28800000 + 86399999 as day_end_ms, count(*) as orders,
+       count(pay_arrival_no) as paid, count(pay_arrival_no) / count(*) as paid_share
+from (select (order_ms + 28800000) // 86400000 as dn, pay_arrival_no from ({ORDER_FIRST_PAY_SQL}))
+group by dn
+"""
+
+REPLAY_SHOP_HISTORY_SQL = f"select arrival_no, status, userid, behave, event_ts, pay from ({DECODED_EVENTS_SQL})"

@@ -40,10 +40,18 @@ CASES = [
     (shop.late_window_rows, shop.LATE_WINDOW_ROWS_SQL),
     (shop_stream.order_running_mean_job, shop.ORDER_RUNNING_MEAN_SQL),
     (shop_stream.stream_order_then_pay, shop.STREAM_ORDER_THEN_PAY_SQL),
+    (shop.order_then_pay_adjacent, shop.ORDER_THEN_PAY_ADJACENT_SQL),
+    (shop.order_pay_delay_by_user, shop.ORDER_PAY_DELAY_BY_USER_SQL),
+    (shop.daily_order_conversion, shop.DAILY_ORDER_CONVERSION_SQL),
+    (netlog.decode_log_records_job, netlog.DECODE_LOG_RECORDS_SQL),
+    (netlog.quarantine_bad_logs, netlog.QUARANTINE_BAD_LOGS_SQL),
+    (netlog.split_logs_by_type, netlog.SPLIT_LOGS_BY_TYPE_SQL),
 ]
 
 
 def normal(value):
+    if isinstance(value, float):
+        return float(f"{value:.7g}")
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
