@@ -343,3 +343,46 @@ group by dn
 """
 
 REPLAY_SHOP_HISTORY_SQL = f"select arrival_no, status, userid, behave, event_ts, pay from ({DECODED_EVENTS_SQL})"
+
+USER_RUNNING_MEAN_HISTORY_SQL = f"""
+select arrival_no, userid, make_timestamp(win_ms * 1000) as window_start,
+       make_timestamp((win_ms + 2000) * 1000) as window_end,
+       sum(pay) over w as pay_sum, count(*) over w as pay_count, sum(pay) over w / count(*) over w as pay_mean
+from (select *, (ms // 2000) * 2000 as win_ms from ({DECODED_EVENTS_SQL})
+      where status = 'ok' and userid is not null and pay is not null)
+window w as (partition by userid, win_ms order by arrival_no rows between unbounded preceding and current row)
+"""
+
+
+def disjoint_matches_sql(events_sql: str) -> str:
+    """Non-overlapping order-then-pay matches as a row-by-row walk of each user's order and
+    pay events (a recursive query holding the open order)."""
+    return f"""
+with recursive ev as (
+  select userid, arrival_no, event_ts, behave,
+         row_number() over (partition by userid order by ms, arrival_no) as rn
+  from ({events_sql}) where userid is not null and behave in ('order', 'pay')
+), walk as (
+  select userid, rn,
+         case when behave = 'order' then arrival_no end as open_no,
+         case when behave = 'order' then event_ts end as open_ts,
+         cast(null as bigint) as order_no, cast(null as timestamp) as order_ts,
+         cast(null as bigint) as pay_no, cast(null as timestamp) as pay_ts
+  from ev where rn = 1
+  union all
+  select e.userid, e.rn,
+         case when e.behave = 'order' then coalesce(w.open_no, e.arrival_no) end,
+         case when e.behave = 'order' then coalesce(w.open_ts, e.event_ts) end,
+         case when e.behave = 'pay' then w.open_no end,
+         case when e.behave = 'pay' then w.open_ts end,
+         case when e.behave = 'pay' and w.open_no is not null then e.arrival_no end,
+         case when e.behave = 'pay' and w.open_no is not null then e.event_ts end
+  from walk w join ev e on e.userid = w.userid and e.rn = w.rn + 1
+)
+select userid, order_no as order_arrival_no, order_ts, pay_no as pay_arrival_no, pay_ts
+from walk where pay_no is not null
+"""
+
+
+ORDER_THEN_PAY_DISJOINT_SQL = disjoint_matches_sql(f"select * from ({DECODED_EVENTS_SQL}) where status = 'ok'")
+STREAM_ORDER_THEN_PAY_DISJOINT_SQL = disjoint_matches_sql(f"select * from ({WATERMARKED_SQL}) where not late")

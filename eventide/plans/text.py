@@ -93,3 +93,12 @@ from (select doc_path, unnest(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]
 where word <> ''
 group by doc_path, word
 """
+
+# Word tokens with their 1-based position among the line's kept tokens.
+LINE_TOKENS_SQL = """
+select line_id, cast(row_number() over (partition by line_id order by i) as integer) as pos, word
+from (select line_id, unnest(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]+')) as word,
+             unnest(range(1, len(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]+')) + 1)) as i
+      from text_lines where value is not null)
+where word <> ''
+"""

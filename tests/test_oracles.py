@@ -46,6 +46,9 @@ CASES = [
     (netlog.decode_log_records_job, netlog.DECODE_LOG_RECORDS_SQL),
     (netlog.quarantine_bad_logs, netlog.QUARANTINE_BAD_LOGS_SQL),
     (netlog.split_logs_by_type, netlog.SPLIT_LOGS_BY_TYPE_SQL),
+    (text.line_tokens, text.LINE_TOKENS_SQL),
+    (shop.user_running_mean_history, shop.USER_RUNNING_MEAN_HISTORY_SQL),
+    (shop.order_then_pay_disjoint, shop.ORDER_THEN_PAY_DISJOINT_SQL),
 ]
 
 
