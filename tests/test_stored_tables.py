@@ -76,3 +76,45 @@ def test_log_watermark_matches_model(spark, small_dir):
         cur[p] = max(cur.get(p, ev), ev)
     got = {(r.partition, r.offset): (r.watermark, r.is_late) for r in netlog.tag_late_logs(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_ip_lookup_matches_python_ipaddress(spark, small_dir):
+    import ipaddress
+
+    from eventide.plans import geo
+
+    blocks = []
+    for r in read_table(spark, small_dir, "ip_blocks").collect():
+        m = re.fullmatch(r"(.+)/([0-9]{1,3})", r.network)
+        try:
+            if not m:
+                raise ValueError(r.network)
+            ipaddress.ip_address(m.group(1))
+            blocks.append((ipaddress.ip_network(r.network, strict=True), r.network, r.country_iso, r.city))
+        except ValueError:
+            continue
+
+    def place(text):
+        try:
+            addr = ipaddress.ip_address(text)
+        except ValueError:
+            return None, None
+        hits = [b for b in blocks if b[0].version == addr.version and addr in b[0]]
+        if not hits:
+            return None, None
+        best = min(hits, key=lambda b: (-b[0].prefixlen, b[1]))
+        return best[2], best[3]
+
+    expected, seen = set(), set()
+    for r in read_table(spark, small_dir, "netlog_records").collect():
+        if (r.partition, r.offset) in seen:
+            continue
+        seen.add((r.partition, r.offset))
+        try:
+            o = json.loads(bytes(r.value).decode()) if r.value is not None else None
+        except ValueError:
+            o = None
+        text = o.get("id.resp_h") if isinstance(o, dict) and isinstance(o.get("id.resp_h"), str) else None
+        country, city = place(text) if text is not None else (None, None)
+        expected.add((r.partition, r.offset, text, country, city))
+    assert {tuple(r) for r in geo.ip_lookup_job(spark, small_dir).collect()} == expected
