@@ -33,10 +33,14 @@ def _responders(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded(spark, data_dir, ["resp_h"], fields=["id.resp_h"])
 
 
-def ip_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct record with its responder's country and city (NULL when unmatched)."""
+def ip_lookup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct record with its responder's country and city (NULL when unmatched);
+    malformed block rows are set aside in a quarantine table."""
+    valid, invalid = G.load_blocks(read_table(spark, data_dir, "ip_blocks"))
+    out_dir = out_dir or new_run_dir(spark, "ip_lookup_job")
+    invalid.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     records = _responders(spark, data_dir)
-    places = G.lookup(records, "resp_h", valid_blocks(spark, data_dir))
+    places = G.lookup(records, "resp_h", valid)
     return (records.join(places, "resp_h", "left")
                    .select("partition", "offset", "resp_h", "country_iso", "city"))
 
