@@ -424,3 +424,30 @@ where sensor is not null
   and (watermark is null or make_timestamp((w + 1) * 5000000) - interval 1 millisecond > watermark)
 group by sensor, w
 """
+
+
+SILENCE_SECONDS = 300
+
+
+def silent_sensors(spark: SparkSession, data_dir: str, limit_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Per sensor (record key), arrival-time gaps longer than ``limit_seconds`` between
+    consecutive records: when a sensor went quiet and when it was heard again. Records are
+    ordered by (arrival time, partition, offset); a hot sensor is scanned in blocks."""
+    dec = decoded(spark, data_dir, ["timestamp", "key"], fields=[]).where(F.col("key").isNotNull())
+    rows = dec.withColumn("sensor", F.col("key").cast("string"))
+    nxt = P.next_pairs(rows, ["sensor"], ARRIVAL_ORDER, {"ts": "timestamp"}).where(F.col("next").isNotNull())
+    gap = (F.unix_micros(F.col("next.ts")) - F.unix_micros(F.col("timestamp"))) / 1_000_000
+    return (nxt.withColumn("gap_seconds", gap.cast("double"))
+               .where(F.col("gap_seconds") > limit_seconds)
+               .select("sensor", F.col("timestamp").alias("quiet_from"), F.col("next.ts").alias("heard_again"),
+                       "gap_seconds"))
+
+
+SILENT_SENSORS_SQL = f"""
+select sensor, arrival_ts as quiet_from, next_ts as heard_again, gap_seconds from (
+  select sensor, arrival_ts, lead(arrival_ts) over w as next_ts,
+         (epoch_us(lead(arrival_ts) over w) - epoch_us(arrival_ts)) / 1000000.0 as gap_seconds
+  from ({DECODED_RECORDS_SQL}) where sensor is not null
+  window w as (partition by sensor order by arrival_ts, partition, "offset"))
+where gap_seconds > {SILENCE_SECONDS}
+"""

@@ -386,3 +386,28 @@ from walk where pay_no is not null
 
 ORDER_THEN_PAY_DISJOINT_SQL = disjoint_matches_sql(f"select * from ({DECODED_EVENTS_SQL}) where status = 'ok'")
 STREAM_ORDER_THEN_PAY_DISJOINT_SQL = disjoint_matches_sql(f"select * from ({WATERMARKED_SQL}) where not late")
+
+
+FUNNEL_STEPS = ["view", "cart", "order", "pay"]
+
+
+def order_funnel_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event hour, how many distinct users viewed, carted, ordered and paid. Each
+    (hour, step, user) is kept once before counting, so the counts need no distinct aggregate."""
+    rows = (user_events(spark, data_dir).where(F.col("behave").isin(*FUNNEL_STEPS))
+            .select(F.date_trunc("hour", "event_ts").alias("hour_start"), "behave", "userid").distinct())
+    counts = rows.groupBy("hour_start").agg(
+        *[F.count(F.when(F.col("behave") == step, 1)).alias(f"{step}_users") for step in FUNNEL_STEPS])
+    return counts
+
+
+ORDER_FUNNEL_BY_HOUR_SQL = f"""
+select date_trunc('hour', event_ts) as hour_start,
+       count(distinct userid) filter (where behave = 'view') as view_users,
+       count(distinct userid) filter (where behave = 'cart') as cart_users,
+       count(distinct userid) filter (where behave = 'order') as order_users,
+       count(distinct userid) filter (where behave = 'pay') as pay_users
+from ({DECODED_EVENTS_SQL})
+where status = 'ok' and userid is not null and behave in ('view', 'cart', 'order', 'pay')
+group by date_trunc('hour', event_ts)
+"""

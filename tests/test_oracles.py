@@ -49,6 +49,8 @@ CASES = [
     (text.line_tokens, text.LINE_TOKENS_SQL),
     (shop.user_running_mean_history, shop.USER_RUNNING_MEAN_HISTORY_SQL),
     (shop.order_then_pay_disjoint, shop.ORDER_THEN_PAY_DISJOINT_SQL),
+    (netlog.silent_sensors, netlog.SILENT_SENSORS_SQL),
+    (shop.order_funnel_by_hour, shop.ORDER_FUNNEL_BY_HOUR_SQL),
 ]
 
 
