@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.times import date_at_offset, day_end_ms, day_start_ms
 from eventide.operators import ranges as R
+from eventide.operators import scans
+from eventide.session import materialize
 from eventide.sources.tables import read_table
 
 CHINA_OFFSET_HOURS = 8
@@ -95,3 +97,50 @@ from (select (epoch_us(start_at) + 28800000000) // 86400000000 as dn
       from usage_periods where start_at is not null)
 group by dn
 """
+
+
+def usage_overlap_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the seconds during which two or more of its usage periods are active at
+    once (double metering), and the largest number active together.
+
+    A sweep line: every valid period gives +1 at its start and -1 at its end (ends first at
+    equal times, as periods are half-open). The running sum in time order is the number of
+    active periods on the interval up to the account's next event. Both the running sum and
+    the next event come from blocked scans, so an account with a large share of the periods
+    is still spread over many tasks.
+    """
+    valid = R.valid_ranges(periods(spark, data_dir), "start_at", "end_at")
+    events = (valid.select("account", "period_id", F.col("start_at").alias("t"), F.lit(1).alias("delta"))
+                   .unionByName(valid.select("account", "period_id", F.col("end_at").alias("t"),
+                                             F.lit(-1).alias("delta"))))
+    order = ["t", "delta", "period_id"]
+    blocked = materialize(scans.with_blocks(materialize(events), F.unix_micros("t")))
+    counted = scans.running_count(blocked, ["account"], order, F.col("delta") == 1, "_starts", include_self=True)
+    counted = scans.running_count(counted, ["account"], order, F.col("delta") == -1, "_ends", include_self=True)
+    counted = materialize(counted.withColumn("active", F.col("_starts") - F.col("_ends")).drop("_starts", "_ends"))
+    nxt = scans.next_match(counted, ["account"], order, F.lit(True), {"t": "t"}, "next")
+    length = (F.unix_micros(F.col("next.t")) - F.unix_micros(F.col("t"))) / 1_000_000
+    overlap = F.when((F.col("active") >= 2) & F.col("next").isNotNull(), length).otherwise(F.lit(0.0))
+    return (nxt.groupBy("account").agg(F.sum(overlap).cast("double").alias("overlap_seconds"),
+                                       F.max("active").cast("long").alias("peak_periods"))
+               .where(F.col("overlap_seconds") > 0))
+
+
+USAGE_OVERLAP_BY_ACCOUNT_SQL = """
+with ev as (
+  select account, period_id, start_at as t, 1 as delta from usage_periods
+  where start_at is not null and end_at is not null and end_at > start_at
+  union all
+  select account, period_id, end_at as t, -1 as delta from usage_periods
+  where start_at is not null and end_at is not null and end_at > start_at
+), swept as (
+  select account, t, sum(delta) over w as active, lead(t) over w as next_t
+  from ev window w as (partition by account order by t, delta, period_id rows between unbounded preceding and current row)
+)
+select account,
+       sum(case when active >= 2 and next_t is not null then (epoch_us(next_t) - epoch_us(t)) / 1000000.0 else 0 end)
+         as overlap_seconds,
+       max(active) as peak_periods
+from swept group by account
+having sum(case when active >= 2 and next_t is not null then (epoch_us(next_t) - epoch_us(t)) / 1000000.0 else 0 end) > 0
+"""

@@ -51,6 +51,7 @@ CASES = [
     (shop.order_then_pay_disjoint, shop.ORDER_THEN_PAY_DISJOINT_SQL),
     (netlog.silent_sensors, netlog.SILENT_SENSORS_SQL),
     (shop.order_funnel_by_hour, shop.ORDER_FUNNEL_BY_HOUR_SQL),
+    (usage.usage_overlap_by_account, usage.USAGE_OVERLAP_BY_ACCOUNT_SQL),
 ]
 
 
