@@ -69,3 +69,25 @@ def test_running_word_counts_and_total(spark, scratch):
     counts = {r.word: r["count"] for r in ST.stream_verbatim_word_count(spark, scratch).collect()}
     assert counts == {"a": 3, "b": 1, "": 3, "x": 1, "y": 1}
     assert ST.token_total(spark, scratch).collect()[0].tokens == 9
+
+
+def test_resumed_stream_equals_table(spark, scratch):
+    """Stop after two files, add a third, resume from the checkpoint: windows flushed at the
+    first stop are replaced, not repeated, and the result equals the table of all files."""
+    from eventide.operators.watermarks import late_for_window
+    from eventide.operators.windows import amount_stats, with_window
+
+    rows = make_events(n=300, seed=9)
+    third = len(rows) * 2 // 3
+    write_in_files(spark, scratch, rows[:third], files=2)
+    run_dir = f"{scratch}/means"
+    S.stream_user_window_mean(spark, scratch, run_dir=run_dir)
+    write_in_files(spark, scratch, rows[third:], files=1)
+    resumed = S.stream_user_window_mean(spark, scratch, run_dir=run_dir)
+    got = sorted((r.userid, r.window_start, r.pay_sum, r.pay_count) for r in resumed.collect())
+
+    wm = shop_plans.with_watermark(spark, scratch).where("status = 'ok' and userid is not null and pay is not null")
+    kept = with_window(wm, "event_ts", 2).where(~late_for_window(F.col("window_end"), F.col("watermark")))
+    table = kept.groupBy("userid", "window_start", "window_end").agg(*amount_stats("pay"))
+    expected = sorted((r.userid, r.window_start, r.pay_sum, r.pay_count) for r in table.collect())
+    assert got == expected and len(got) == len(set(got))
