@@ -247,7 +247,7 @@ def _pair_rows(paired: DataFrame) -> DataFrame:
 
 
 def _conn_job(spark, data_dir, job, run_dir, keyed: bool, step, flush, out_name, out_schema, side_outputs=False):
-    """Shared driver of the bro_conn pattern jobs over the on-time stream."""
+    """Shared runner of the bro_conn pattern jobs over the on-time stream."""
     run_dir, checkpoint, tables = job_folders(spark, job, run_dir)
 
     def handle(batch, batch_id):

@@ -266,7 +266,7 @@ def _is(value: str):
 
 
 def _pattern_job(spark, data_dir, job, run_dir, step, flush, out_schema):
-    """Shared driver of the per-user pattern jobs: ``step(pool, sealed_mark)`` returns
+    """Shared runner of the per-user pattern jobs: ``step(pool, sealed_mark)`` returns
     (results, rows to carry); ``flush(pool)`` returns the results at the end of input."""
     run_dir, checkpoint, tables = job_folders(spark, job, run_dir)
 
