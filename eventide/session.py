@@ -52,14 +52,17 @@ def build_session(master: str | None = None, app_name: str = "eventide",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when it is unset (a local session,
-    as in tests) does this create a private folder and register it as the checkpoint dir.
+    Uses the cluster's ``spark.checkpoint.dir``. Only when it is unset in a local session
+    (as in tests) does this create a private folder and register it as the checkpoint dir;
+    on a cluster a machine-local folder would not be shared, so it must be set.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="eventide-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
