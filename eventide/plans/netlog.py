@@ -115,15 +115,23 @@ def timed_with_watermark(spark: SparkSession, data_dir: str, columns=(), fields=
 
 
 def tag_late_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tag every timed record on time or late; late records go unchanged to their own table."""
-    tagged = (timed_with_watermark(spark, data_dir, ["value_text"], value_text=True)
-              .withColumn("is_late", late_for_pattern(F.col("event_ts"), F.col("watermark"))))
+    """Tag every timed record on time or late; late records go unchanged to their own table.
+
+    The tagging runs on narrow columns only. The raw text of the (few) late records is then
+    fetched by joining their keys back to the records, so the log text is never rewritten
+    for the on-time majority (Spark can prune the record side with a runtime filter built
+    from the late keys)."""
+    tagged = (timed_with_watermark(spark, data_dir)
+              .withColumn("is_late", late_for_pattern(F.col("event_ts"), F.col("watermark")))
+              .select("partition", "offset", "event_ts", "watermark", "is_late"))
     out_dir = out_dir or new_run_dir(spark, "tag_late_logs")
     tagged.write.mode("errorifexists").parquet(f"{out_dir}/tagged")
     result = spark.read.parquet(f"{out_dir}/tagged")
-    (result.where("is_late").select("partition", "offset", "value_text")
-           .write.mode("errorifexists").parquet(f"{out_dir}/late"))
-    return result.select("partition", "offset", "event_ts", "watermark", "is_late")
+    late_keys = result.where("is_late").select("partition", "offset")
+    texts = as_text(records(spark, data_dir)).select("topic", "partition", "offset", "value_text")
+    late = distinct_records(texts.join(late_keys, ["partition", "offset"], "left_semi"))
+    late.select("partition", "offset", "value_text").write.mode("errorifexists").parquet(f"{out_dir}/late")
+    return result
 
 
 def late_rate_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
