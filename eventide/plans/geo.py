@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from eventide.operators import geo as G
 from eventide.operators.decode import OK
-from eventide.operators.routing import route_where
 from eventide.plans.netlog import CONN, decoded
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
@@ -56,9 +55,9 @@ def unmatched_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections and bytes per responder country and event hour, from timed bro_conn records."""
-    dec = decoded(spark, data_dir, ["status", "event_ts", "sys_log_type", "resp_h", "orig_bytes", "resp_bytes"],
-                  fields=["sys_log_type", "id.resp_h", "orig_bytes", "resp_bytes"])
-    conn = route_where(dec.where(F.col("status") == OK), F.col("sys_log_type"), CONN)
+    conn = decoded(spark, data_dir, ["status", "event_ts", "sys_log_type", "resp_h", "orig_bytes", "resp_bytes"],
+                   fields=["sys_log_type", "id.resp_h", "orig_bytes", "resp_bytes"],
+                   where=(F.col("status") == OK) & (F.col("sys_log_type") == CONN))
     places = G.lookup(conn, "resp_h", valid_blocks(spark, data_dir), attrs=("country_iso",))
     joined = conn.join(places.select("resp_h", "country_iso"), "resp_h", "left")
     return (joined.withColumn("hour_start", F.date_trunc("hour", "event_ts"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from eventide.functions.times import floor_to_span, utc_label
 from eventide.operators import patterns as P
 from eventide.operators.decode import BAD_JSON, BAD_TIME, NULL_VALUE, OK, decode_log_records
-from eventide.operators.routing import route_where, write_by_route
+from eventide.operators.routing import write_by_route
 from eventide.operators.scans import block_bounds
-from eventide.operators.watermarks import late_for_pattern, late_for_window, source_min_watermark
+from eventide.operators.watermarks import late_for_pattern, source_min_watermark
 from eventide.operators.windows import with_window
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
@@ -33,9 +33,17 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "netlog_records")
 
 
-def decoded(spark: SparkSession, data_dir: str, columns, fields=None, value_text=False) -> DataFrame:
-    """Decoded records, one per (topic, partition, offset), with ``columns`` kept."""
-    dec = decode_log_records(records(spark, data_dir), fields=fields, keep_value_text=value_text)
+def decoded(spark: SparkSession, data_dir: str, columns, fields=None, value_text=False,
+            where=None) -> DataFrame:
+    """Decoded records, one per (topic, partition, offset), with ``columns`` kept.
+
+    Copies of a record are identical, so a row filter (``where``) commutes with dropping
+    them; it is applied first, so only the kept rows are shuffled. Decoding then sits behind
+    a generator, so the filter does not make Spark parse the JSON a second time."""
+    dec = decode_log_records(records(spark, data_dir), fields=fields, keep_value_text=value_text,
+                             barrier=where is not None)
+    if where is not None:
+        dec = dec.where(where)
     return distinct_records(dec.select(*dict.fromkeys(["topic", "partition", "offset", *columns])))
 
 
@@ -90,8 +98,9 @@ def quarantine_bad_logs(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def route_conn_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose ``sys_log_type`` is exactly ``bro_conn``, passed on unchanged."""
-    dec = decoded(spark, data_dir, ["sys_log_type", "value_text"], fields=["sys_log_type"], value_text=True)
-    return route_where(dec, F.col("sys_log_type"), CONN).select("partition", "offset", "value_text")
+    dec = decoded(spark, data_dir, ["sys_log_type", "value_text"], fields=["sys_log_type"], value_text=True,
+                  where=F.col("sys_log_type") == CONN)
+    return dec.select("partition", "offset", "value_text")
 
 
 def split_logs_by_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,8 +117,9 @@ def timed_with_watermark(spark: SparkSession, data_dir: str, columns=(), fields=
                          value_text: bool = False) -> DataFrame:
     """Timed records with the minimum-over-partitions watermark each one met."""
     dec = decoded(spark, data_dir, ["status", "event_ts", "timestamp", *columns],
-                  fields=fields if fields is not None else [], value_text=value_text)
-    timed = dec.where(F.col("status") == OK).drop("status")
+                  fields=fields if fields is not None else [], value_text=value_text,
+                  where=F.col("status") == OK)
+    timed = dec.drop("status")
     return source_min_watermark(timed, "partition", "timestamp", "offset", "event_ts", LOG_DELAY_MS,
                                 bounds=arrival_bounds(spark, data_dir))
 
@@ -163,7 +173,7 @@ def sensor_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed record with its 360-second bucket and the bucket's UTC label."""
-    dec = decoded(spark, data_dir, ["status", "event_ts"], fields=[]).where(F.col("status") == OK)
+    dec = decoded(spark, data_dir, ["status", "event_ts"], fields=[], where=F.col("status") == OK)
     return (dec.withColumn("bucket_start", floor_to_span(F.col("event_ts"), BUCKET_SECONDS))
                .select("partition", "offset", "event_ts", "bucket_start",
                        utc_label(F.col("bucket_start")).alias("bucket_label")))
@@ -171,8 +181,8 @@ def log_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_volume_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record counts per 360-second bucket and log type."""
-    dec = (decoded(spark, data_dir, ["status", "event_ts", "sys_log_type"], fields=["sys_log_type"])
-           .where(F.col("status") == OK))
+    dec = decoded(spark, data_dir, ["status", "event_ts", "sys_log_type"], fields=["sys_log_type"],
+                  where=F.col("status") == OK)
     return (dec.withColumn("bucket_start", floor_to_span(F.col("event_ts"), BUCKET_SECONDS))
                .groupBy("bucket_start", "sys_log_type").agg(F.count(F.lit(1)).alias("records"))
                .select("bucket_start", utc_label(F.col("bucket_start")).alias("bucket_label"),
@@ -181,17 +191,16 @@ def log_volume_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per sensor key and 5-second event-time window, labelled ``sensor,count``."""
-    dec = (decoded(spark, data_dir, ["status", "event_ts", "key"], fields=[])
-           .where((F.col("status") == OK) & F.col("key").isNotNull()))
+    dec = decoded(spark, data_dir, ["status", "event_ts", "key"], fields=[],
+                  where=(F.col("status") == OK) & F.col("key").isNotNull())
     counts = (with_window(dec.withColumn("sensor", F.col("key").cast("string")), "event_ts", SENSOR_WINDOW_SECONDS)
               .groupBy("sensor", "window_start", "window_end").agg(F.count(F.lit(1)).alias("records")))
     return counts.withColumn("label", F.concat_ws(",", "sensor", F.col("records").cast("string")))
 
 
 def _timed_conn(spark: SparkSession, data_dir: str) -> DataFrame:
-    dec = decoded(spark, data_dir, ["status", "event_ts", "timestamp", "sys_log_type", "type"],
-                  fields=["sys_log_type", "type"])
-    return route_where(dec.where(F.col("status") == OK), F.col("sys_log_type"), CONN)
+    return decoded(spark, data_dir, ["status", "event_ts", "timestamp", "sys_log_type", "type"],
+                   fields=["sys_log_type", "type"], where=(F.col("status") == OK) & (F.col("sys_log_type") == CONN))
 
 
 PAIR_ORDER = ["event_ts", "timestamp", "partition", "offset"]

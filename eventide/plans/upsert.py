@@ -8,7 +8,6 @@ or repeat in any split and re-running a load leaves the target as it is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from eventide.operators.decode import decode_log_records
