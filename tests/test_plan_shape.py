@@ -31,3 +31,8 @@ def test_keyed_patterns_do_not_run_in_one_task(spark, small_dir):
     # Event rows are windowed per (user, block), so a hot user is spread over many tasks;
     # only the small per-block summary is ordered per user.
     assert re.search(r"windowspecdefinition\(userid#\d+, _blk#\d+", text)
+
+
+def test_table_patterns_run_without_python(spark, small_dir):
+    text = plan_text(shop.order_then_pay(spark, small_dir)) + plan_text(shop.unpaid_orders(spark, small_dir))
+    assert not re.search(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|FlatMapCoGroupsInPandas|MapInPandas", text)
