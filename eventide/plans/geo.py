@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import geo as G
 from eventide.operators.decode import OK
 from eventide.plans.netlog import CONN, decoded
-from eventide.session import new_run_dir
+from eventide.session import materialize, new_run_dir
 from eventide.sources.tables import read_table
 
 BLOCK_COLUMNS = ["network", "version", "prefix_len", "first_ip", "last_ip", "country_iso", "city"]
@@ -29,7 +29,9 @@ def load_ip_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _responders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoded(spark, data_dir, ["resp_h"], fields=["id.resp_h"])
+    """Distinct records with their responder address text. Written once: it feeds both the
+    address lookup and the join back, and decoding is the expensive part."""
+    return materialize(decoded(spark, data_dir, ["resp_h"], fields=["id.resp_h"]))
 
 
 def ip_lookup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +49,7 @@ def ip_lookup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def unmatched_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responder address texts that no valid block covers, with how many records carry each."""
     records = _responders(spark, data_dir).where(F.col("resp_h").isNotNull())
-    counts = records.groupBy("resp_h").agg(F.count(F.lit(1)).alias("records"))
+    counts = materialize(records.groupBy("resp_h").agg(F.count(F.lit(1)).alias("records")))
     places = G.lookup(counts, "resp_h", valid_blocks(spark, data_dir))
     return (counts.join(places, "resp_h").where(~F.col("matched"))
                   .select("resp_h", "is_address", "records"))
@@ -55,9 +57,10 @@ def unmatched_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections and bytes per responder country and event hour, from timed bro_conn records."""
-    conn = decoded(spark, data_dir, ["status", "event_ts", "sys_log_type", "resp_h", "orig_bytes", "resp_bytes"],
-                   fields=["sys_log_type", "id.resp_h", "orig_bytes", "resp_bytes"],
-                   where=(F.col("status") == OK) & (F.col("sys_log_type") == CONN))
+    conn = materialize(decoded(spark, data_dir, ["status", "event_ts", "sys_log_type", "resp_h", "orig_bytes",
+                                                 "resp_bytes"],
+                               fields=["sys_log_type", "id.resp_h", "orig_bytes", "resp_bytes"],
+                               where=(F.col("status") == OK) & (F.col("sys_log_type") == CONN)))
     places = G.lookup(conn, "resp_h", valid_blocks(spark, data_dir), attrs=("country_iso",))
     joined = conn.join(places.select("resp_h", "country_iso"), "resp_h", "left")
     return (joined.withColumn("hour_start", F.date_trunc("hour", "event_ts"))

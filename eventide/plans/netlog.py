@@ -17,7 +17,7 @@ from eventide.operators.routing import write_by_route
 from eventide.operators.scans import block_bounds
 from eventide.operators.watermarks import late_for_pattern, source_min_watermark
 from eventide.operators.windows import with_window
-from eventide.session import new_run_dir
+from eventide.session import materialize, new_run_dir
 from eventide.sources.tables import read_table
 from eventide.sources.topic import as_text, distinct_records
 
@@ -156,7 +156,8 @@ def late_rate_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and arrival hour: records, unusable records and late records."""
-    dec = decoded(spark, data_dir, ["status", "event_ts", "timestamp", "key"], fields=[])
+    # Narrow decoded rows feed both the watermark and the counts: decode once.
+    dec = materialize(decoded(spark, data_dir, ["status", "event_ts", "timestamp", "key"], fields=[]))
     timed = dec.where(F.col("status") == OK).drop("status")
     tagged = source_min_watermark(timed, "partition", "timestamp", "offset", "event_ts", LOG_DELAY_MS,
                                   bounds=arrival_bounds(spark, data_dir))
