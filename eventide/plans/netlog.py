@@ -75,25 +75,26 @@ def quarantine_reason(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def split_quarantine(spark: SparkSession, data_dir: str):
-    """(clean, quarantined): usable records unchanged, and unusable ones with reason and raw text."""
+QUARANTINE_COLUMNS = ["partition", "offset", "arrival_ts", "reason", "raw_value"]
+
+
+def quarantine_bad_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the distinct records into a clean table (usable records, unchanged) and a
+    quarantine table (unusable ones with reason and raw text), written in one pass as the
+    two folders ``outcome=clean`` and ``outcome=quarantine``; returns the quarantine table."""
     dec = decode_log_records(records(spark, data_dir), fields=[])
     dec = distinct_records(quarantine_reason(dec).drop("status", "event_ts"))
-    clean = dec.where(F.col("reason").isNull()).drop("reason")
-    bad = dec.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", F.col("timestamp").alias("arrival_ts"), "reason",
-        F.col("value").cast("string").alias("raw_value"))
-    return clean, bad
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    out_dir = out_dir or new_run_dir(spark, "quarantine_bad_logs") + "/records"
+    dec.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    bad = spark.read.parquet(f"{out_dir}/outcome=quarantine")
+    return bad.select("partition", "offset", F.col("timestamp").alias("arrival_ts"), "reason",
+                      F.col("value").cast("string").alias("raw_value"))
 
 
-def quarantine_bad_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write unusable records to a quarantine table and usable ones, unchanged, to a clean
-    table; return the quarantine table."""
-    clean, bad = split_quarantine(spark, data_dir)
-    out_dir = out_dir or new_run_dir(spark, "quarantine_bad_logs")
-    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
-    return spark.read.parquet(f"{out_dir}/quarantine")
+def clean_records(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The usable records written by :func:`quarantine_bad_logs`, in the source schema."""
+    return spark.read.parquet(f"{quarantine_dir}/outcome=clean").drop("reason")
 
 
 def route_conn_logs(spark: SparkSession, data_dir: str) -> DataFrame:

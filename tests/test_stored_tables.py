@@ -118,3 +118,14 @@ def test_ip_lookup_matches_python_ipaddress(spark, small_dir):
         country, city = place(text) if text is not None else (None, None)
         expected.add((r.partition, r.offset, text, country, city))
     assert {tuple(r) for r in geo.ip_lookup_job(spark, small_dir).collect()} == expected
+
+
+def test_quarantine_and_clean_tables_partition_the_records(spark, small_dir, scratch):
+    out = f"{scratch}/records"
+    bad = netlog.quarantine_bad_logs(spark, small_dir, out_dir=out)
+    clean = netlog.clean_records(spark, out)
+    raw = read_table(spark, small_dir, "netlog_records").dropDuplicates(["topic", "partition", "offset"])
+    keys = lambda df: {(r.partition, r.offset) for r in df.select("partition", "offset").collect()}
+    assert keys(bad).isdisjoint(keys(clean)) and keys(bad) | keys(clean) == keys(raw)
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    assert clean.select(*cols).exceptAll(raw.select(*cols)).count() == 0
