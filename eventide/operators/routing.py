@@ -22,7 +22,9 @@ def route_folder(route: Column) -> Column:
 
 def write_by_route(df: DataFrame, route_col: str, path: str) -> None:
     """Write rows into one folder per route value and one for rows without a route, in a
-    single pass (``partitionBy``), keeping the exact route text in the files."""
+    single pass (``partitionBy``), keeping the exact route text in the files.
+
+    Rows are not shuffled by route first: one route may carry half of all records, and
+    every task writes its own rows into the route folders instead."""
     (df.withColumn(ROUTE_DIR, route_folder(F.col(route_col)))
-       .repartition(ROUTE_DIR)
        .write.mode("errorifexists").partitionBy(ROUTE_DIR).parquet(path))
