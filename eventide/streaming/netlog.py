@@ -38,6 +38,12 @@ MAXEV = StructType([StructField("partition", IntegerType()), StructField("max_us
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, "netlog_records")
 
+def _input(spark: SparkSession, data_dir: str, source: DataFrame | None) -> DataFrame:
+    """The job's input stream: ``source`` when given (for example a live topic subscription
+    in the same schema), else the stored table replayed in bounded batches."""
+    return source if source is not None else topic_stream(spark, data_dir)
+
+
 
 def _fresh(batch: DataFrame, tables: BatchTables, batch_id: int, columns) -> DataFrame:
     """Records of the batch delivered for the first time (``columns`` kept), and the new
@@ -84,7 +90,8 @@ TOPIC_TEXT = StructType([StructField("topic", StringType()), StructField("partit
                          StructField("value_text", StringType()), StructField("arrival_ts", TimestampType())])
 
 
-def read_log_topic(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def read_log_topic(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Read the topic as a stream with its source schema; each delivered record once, with
     key and value as UTF-8 text, in a checkpointed table."""
     run_dir, checkpoint, tables = job_folders(spark, "read_log_topic", run_dir)
@@ -95,7 +102,7 @@ def read_log_topic(spark: SparkSession, data_dir: str, run_dir: str | None = Non
                                                      F.col("timestamp").alias("arrival_ts")))
         tables.commit(batch_id)
 
-    run_batches(topic_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     return _output(tables, "records", TOPIC_TEXT)
 
 
@@ -104,7 +111,8 @@ DECODED = StructType([StructField("partition", IntegerType()), StructField("offs
                       StructField("sys_log_type", StringType())])
 
 
-def replay_log_history(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def replay_log_history(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Replay stored records as a stream in bounded batches into a decoded table."""
     run_dir, checkpoint, tables = job_folders(spark, "replay_log_history", run_dir)
 
@@ -114,7 +122,7 @@ def replay_log_history(spark: SparkSession, data_dir: str, run_dir: str | None =
         tables.emit("decoded", batch_id, rows.select(*DECODED.fieldNames()))
         tables.commit(batch_id)
 
-    run_batches(topic_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     return _output(tables, "decoded", DECODED)
 
 
@@ -122,7 +130,8 @@ ROUTED = StructType([StructField("partition", IntegerType()), StructField("offse
                      StructField("value_text", StringType())])
 
 
-def stream_route_conn_logs(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_route_conn_logs(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Continuously decode the topic and write bro_conn records, unchanged, to their own table."""
     run_dir, checkpoint, tables = job_folders(spark, "stream_route_conn_logs", run_dir)
 
@@ -132,7 +141,7 @@ def stream_route_conn_logs(spark: SparkSession, data_dir: str, run_dir: str | No
         tables.emit("routed", batch_id, route_where(rows, F.col("sys_log_type"), CONN).select(*ROUTED.fieldNames()))
         tables.commit(batch_id)
 
-    run_batches(topic_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     return _output(tables, "routed", ROUTED)
 
 
@@ -141,7 +150,8 @@ ENRICHED = StructType([StructField("partition", IntegerType()), StructField("off
                        StructField("city", StringType())])
 
 
-def stream_enrich_logs(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_enrich_logs(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Enrich the stream with the responder's country and city from the static block table."""
     run_dir, checkpoint, tables = job_folders(spark, "stream_enrich_logs", run_dir)
     blocks, _ = G.load_blocks(read_table(spark, data_dir, "ip_blocks"))
@@ -154,7 +164,7 @@ def stream_enrich_logs(spark: SparkSession, data_dir: str, run_dir: str | None =
         tables.emit("enriched", batch_id, enriched)
         tables.commit(batch_id)
 
-    run_batches(topic_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     return _output(tables, "enriched", ENRICHED)
 
 
@@ -166,7 +176,8 @@ def _timed_batch(batch, tables, batch_id, fields, extra=()):
     return rows
 
 
-def stream_tag_late_logs(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_tag_late_logs(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Divert records late against the per-partition watermark, unchanged, to their own
     table; on-time records go on to an on-time table for matching."""
     run_dir, checkpoint, tables = job_folders(spark, "stream_tag_late_logs", run_dir)
@@ -179,7 +190,7 @@ def stream_tag_late_logs(spark: SparkSession, data_dir: str, run_dir: str | None
         tables.emit("on_time", batch_id, tagged.where(~late).select(*ROUTED.fieldNames(), "event_ts"))
         tables.commit(batch_id)
 
-    run_batches(topic_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     return _output(tables, "late", ROUTED)
 
 
@@ -193,7 +204,8 @@ def _sensor_rows(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.concat_ws(",", "sensor", F.col("records").cast("string")))
 
 
-def stream_sensor_window_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_sensor_window_count(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """One final record count per sensor and closed 5-second window."""
     run_dir, checkpoint, tables = job_folders(spark, "stream_sensor_window_count", run_dir)
 
@@ -212,7 +224,7 @@ def stream_sensor_window_count(spark: SparkSession, data_dir: str, run_dir: str
         tables.save("open", batch_id, merged.where(~closed))
         tables.commit(batch_id)
 
-    run_batches(topic_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     last = tables.last_committed()
     if last is not None:
         tables.emit("windows", last + 1, _sensor_rows(tables.load("open", last + 1, SENSOR_OPEN)))
@@ -246,7 +258,8 @@ def _pair_rows(paired: DataFrame) -> DataFrame:
                          F.col("next.offset").alias("next_offset"), F.col("next.ts").alias("next_ts"))
 
 
-def _conn_job(spark, data_dir, job, run_dir, keyed: bool, step, flush, out_name, out_schema, side_outputs=False):
+def _conn_job(spark, data_dir, job, run_dir, keyed: bool, step, flush, out_name, out_schema, side_outputs=False,
+              source=None):
     """Shared runner of the bro_conn pattern jobs over the on-time stream."""
     run_dir, checkpoint, tables = job_folders(spark, job, run_dir)
 
@@ -269,7 +282,7 @@ def _conn_job(spark, data_dir, job, run_dir, keyed: bool, step, flush, out_name,
         tables.save("pool", batch_id, carry.select(*POOL.fieldNames()))
         tables.commit(batch_id)
 
-    run_batches(topic_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     last = tables.last_committed()
     if last is not None:
         tables.emit(out_name, last + 1, flush(tables.load("pool", last + 1, POOL)))
@@ -288,23 +301,27 @@ def _pairs_step(keys):
     return step, flush
 
 
-def stream_log_pairs_by_type(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_log_pairs_by_type(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Within each connection type, every on-time bro_conn record paired with the next one."""
     step, flush = _pairs_step(["type"])
-    _, out = _conn_job(spark, data_dir, "stream_log_pairs_by_type", run_dir, True, step, flush, "pairs", PAIRS)
+    _, out = _conn_job(spark, data_dir, "stream_log_pairs_by_type", run_dir, True, step, flush, "pairs", PAIRS,
+                       source=source)
     return out
 
 
-def conn_log_pattern_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def conn_log_pattern_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """The log pattern job: flag bad records (raw text kept), divert late bro_conn records
     unchanged, and pair every on-time bro_conn record with the next one in event time."""
     step, flush = _pairs_step([])
     _, out = _conn_job(spark, data_dir, "conn_log_pattern_job", run_dir, False, step, flush, "pairs", PAIRS,
-                       side_outputs=True)
+                       side_outputs=True, source=source)
     return out.drop("type")
 
 
-def stream_conn_log_gaps(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_conn_log_gaps(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """bro_conn records not followed within 60 s by another on-time record of their type,
     reported once the watermark passes (or when the input ends)."""
     limit = F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")
@@ -324,5 +341,6 @@ def stream_conn_log_gaps(spark: SparkSession, data_dir: str, run_dir: str | None
     def flush(pool):
         return gaps(_pairs(pool, ["type"]))
 
-    _, out = _conn_job(spark, data_dir, "stream_conn_log_gaps", run_dir, True, step, flush, "gaps", GAPS)
+    _, out = _conn_job(spark, data_dir, "stream_conn_log_gaps", run_dir, True, step, flush, "gaps", GAPS,
+                       source=source)
     return out

@@ -38,6 +38,12 @@ UNPAID_SCHEMA = StructType([StructField("userid", StringType()), StructField("or
 def shop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, "shop_events")
 
+def _input(spark: SparkSession, data_dir: str, source: DataFrame | None) -> DataFrame:
+    """The job's input stream: ``source`` when given (for example a live topic subscription
+    in the same schema), else the stored table replayed in bounded batches."""
+    return source if source is not None else shop_stream(spark, data_dir)
+
+
 
 # -- carried watermark ---------------------------------------------------------------------
 
@@ -78,15 +84,17 @@ def _sealed_before(new_max: int | None):
 REPLAY_COLUMNS = ["arrival_no", "status", "userid", "behave", "event_ts", "pay"]
 
 
-def replay_shop_history(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def replay_shop_history(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Replay stored shop events as a stream in bounded batches into a decoded table."""
     run_dir, checkpoint, _ = job_folders(spark, "replay_shop_history", run_dir)
-    decoded = decode_shop_events(shop_stream(spark, data_dir)).select(*REPLAY_COLUMNS)
+    decoded = decode_shop_events(_input(spark, data_dir, source)).select(*REPLAY_COLUMNS)
     run_to_parquet(decoded, f"{run_dir}/decoded", checkpoint)
     return spark.read.parquet(f"{run_dir}/decoded")
 
 
-def stream_late_shop_rows(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_late_shop_rows(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Divert rows late against the 10-second watermark, unchanged, to their own table."""
     run_dir, checkpoint, tables = job_folders(spark, "stream_late_shop_rows", run_dir)
 
@@ -97,14 +105,14 @@ def stream_late_shop_rows(spark: SparkSession, data_dir: str, run_dir: str | Non
         _save_max(tables, batch_id, new_max)
         tables.commit(batch_id)
 
-    run_batches(shop_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     return tables.output("late", StructType([StructField("arrival_no", LongType()),
                                              StructField("payload", StringType())])).drop("batch_id")
 
 
 # -- windows emitted once --------------------------------------------------------------------
 
-def _window_job(spark, data_dir, job, size_seconds, keys, value_col, run_dir):
+def _window_job(spark, data_dir, job, size_seconds, keys, value_col, run_dir, source=None):
     """Tumbling windows under the per-row watermark, each emitted once after it closes."""
     run_dir, checkpoint, tables = job_folders(spark, job, run_dir)
     key_fields = [StructField(k, StringType()) for k in keys]
@@ -141,7 +149,7 @@ def _window_job(spark, data_dir, job, size_seconds, keys, value_col, run_dir):
         _save_max(tables, batch_id, new_max)
         tables.commit(batch_id)
 
-    run_batches(shop_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     last = tables.last_committed()
     if last is not None:
         tables.emit("windows", last + 1, finish(tables.load("open", last + 1, open_schema)))
@@ -149,14 +157,17 @@ def _window_job(spark, data_dir, job, size_seconds, keys, value_col, run_dir):
     return tables.output("windows", out).drop("batch_id")
 
 
-def stream_user_window_mean(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_user_window_mean(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Final sum, count and mean of amounts per user and closed 2-second window."""
-    return _window_job(spark, data_dir, "stream_user_window_mean", MEAN_WINDOW_SECONDS, ["userid"], "pay", run_dir)
+    return _window_job(spark, data_dir, "stream_user_window_mean", MEAN_WINDOW_SECONDS, ["userid"], "pay", run_dir,
+                       source)
 
 
-def stream_shop_window_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_shop_window_count(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Final event count per closed 1-second window."""
-    return _window_job(spark, data_dir, "stream_shop_window_count", COUNT_WINDOW_SECONDS, [], None, run_dir)
+    return _window_job(spark, data_dir, "stream_shop_window_count", COUNT_WINDOW_SECONDS, [], None, run_dir, source)
 
 
 # -- per-event running means -------------------------------------------------------------------
@@ -167,7 +178,8 @@ RUNNING_SCHEMA = StructType([StructField("arrival_no", LongType()), StructField(
                              StructField("pay_mean", DoubleType())])
 
 
-def order_running_mean_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def order_running_mean_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """After every kept event, the running sum, count and mean of amounts of its user and
     2-second window; rows late for their window are dropped."""
     run_dir, checkpoint, tables = job_folders(spark, "order_running_mean_job", run_dir)
@@ -199,7 +211,7 @@ def order_running_mean_job(spark: SparkSession, data_dir: str, run_dir: str | No
         _save_max(tables, batch_id, new_max)
         tables.commit(batch_id)
 
-    run_batches(shop_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     return tables.output("running", RUNNING_SCHEMA).drop("batch_id")
 
 
@@ -224,7 +236,8 @@ def _number_pairs(rows: DataFrame, offset: int) -> DataFrame:
         F.col("b.arrival_no").alias("next_arrival_no"), F.col("b.event_ts").alias("next_ts"))
 
 
-def order_pairs_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def order_pairs_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Non-overlapping consecutive pairs of on-time events in event-time order."""
     run_dir, checkpoint, tables = job_folders(spark, "order_pairs_job", run_dir)
 
@@ -253,7 +266,7 @@ def order_pairs_job(spark: SparkSession, data_dir: str, run_dir: str | None = No
         _save_max(tables, batch_id, new_max)
         tables.commit(batch_id)
 
-    run_batches(shop_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     last = tables.last_committed()
     if last is not None:
         rest = tables.load("pool", last + 1, PAIR_ROWS)
@@ -265,7 +278,7 @@ def _is(value: str):
     return F.coalesce(F.col("behave") == F.lit(value), F.lit(False))
 
 
-def _pattern_job(spark, data_dir, job, run_dir, step, flush, out_schema):
+def _pattern_job(spark, data_dir, job, run_dir, step, flush, out_schema, source=None):
     """Shared runner of the per-user pattern jobs: ``step(pool, sealed_mark)`` returns
     (results, rows to carry); ``flush(pool)`` returns the results at the end of input."""
     run_dir, checkpoint, tables = job_folders(spark, job, run_dir)
@@ -282,7 +295,7 @@ def _pattern_job(spark, data_dir, job, run_dir, step, flush, out_schema):
         _save_max(tables, batch_id, new_max)
         tables.commit(batch_id)
 
-    run_batches(shop_stream(spark, data_dir), handle, checkpoint)
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
     last = tables.last_committed()
     if last is not None:
         tables.emit("results", last + 1, flush(tables.load("pool", last + 1, USER_ROWS)))
@@ -298,7 +311,8 @@ def _matches(orders: DataFrame) -> DataFrame:
                          F.col("next.arrival_no").alias("pay_arrival_no"), F.col("next.ts").alias("pay_ts"))
 
 
-def stream_order_then_pay(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_order_then_pay(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Each on-time order paired with the user's first later on-time pay, emitted once the
     watermark passes the pay."""
     def step(pool, sealed):
@@ -311,10 +325,11 @@ def stream_order_then_pay(spark: SparkSession, data_dir: str, run_dir: str | Non
     def flush(pool):
         return _matches(_with_next_pay(pool).where(F.col("next").isNotNull()))
 
-    return _pattern_job(spark, data_dir, "stream_order_then_pay", run_dir, step, flush, MATCH_SCHEMA)
+    return _pattern_job(spark, data_dir, "stream_order_then_pay", run_dir, step, flush, MATCH_SCHEMA, source)
 
 
-def stream_unpaid_orders(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_unpaid_orders(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Each on-time order with no pay strictly within 10 minutes, reported once the watermark
     passes its deadline (or at the end of input)."""
     limit = F.expr(f"INTERVAL {PAY_LIMIT_SECONDS} SECONDS")
@@ -336,10 +351,11 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str, run_dir: str | None
     def flush(pool):
         return unpaid(_with_next_pay(pool))
 
-    return _pattern_job(spark, data_dir, "stream_unpaid_orders", run_dir, step, flush, UNPAID_SCHEMA)
+    return _pattern_job(spark, data_dir, "stream_unpaid_orders", run_dir, step, flush, UNPAID_SCHEMA, source)
 
 
-def stream_order_then_pay_disjoint(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_order_then_pay_disjoint(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Non-overlapping order-then-pay matches per user on the on-time stream."""
     def matches(pool):
         m = P.followed_by_disjoint(pool, ["userid"], EVENT_ORDER, _is(ORDER), _is(PAY), EVENT_PAYLOAD)
@@ -359,7 +375,7 @@ def stream_order_then_pay_disjoint(spark: SparkSession, data_dir: str, run_dir:
                          .drop("_last"))
         return final, carry
 
-    return _pattern_job(spark, data_dir, "stream_order_then_pay_disjoint", run_dir, step, matches, MATCH_SCHEMA)
+    return _pattern_job(spark, data_dir, "stream_order_then_pay_disjoint", run_dir, step, matches, MATCH_SCHEMA, source)
 
 
 # -- early results ------------------------------------------------------------------------------
@@ -370,12 +386,13 @@ EARLY = StructType([StructField("userid", StringType()), StructField("window_sta
                     StructField("batch_id", LongType())])
 
 
-def stream_window_mean_updates(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_window_mean_updates(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Updated per-user 2-second window means after every micro-batch, while windows are still
     open: Spark's own watermarked window aggregation in update mode (10-second delay), with
     each batch's changed windows written under its batch id."""
     run_dir, checkpoint, tables = job_folders(spark, "stream_window_mean_updates", run_dir)
-    rows = decode_shop_events(shop_stream(spark, data_dir))
+    rows = decode_shop_events(_input(spark, data_dir, source))
     rows = rows.where((F.col("status") == OK) & F.col("userid").isNotNull() & F.col("pay").isNotNull())
     windows = (rows.withWatermark("event_ts", f"{SHOP_DELAY_MS // 1000} seconds")
                    .groupBy("userid", F.window("event_ts", f"{MEAN_WINDOW_SECONDS} seconds"))

@@ -16,12 +16,19 @@ COUNTS = StructType([StructField("word", StringType()), StructField("count", Lon
 def lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, "text_lines")
 
+def _input(spark: SparkSession, data_dir: str, source: DataFrame | None) -> DataFrame:
+    """The job's input stream: ``source`` when given (for example a live topic subscription
+    in the same schema), else the stored table replayed in bounded batches."""
+    return source if source is not None else lines_stream(spark, data_dir)
 
-def token_total(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+
+
+def token_total(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Running count of space-split tokens over the streamed lines; Spark's state store holds
     the total, and every batch writes the updated value. Returns the final value."""
     run_dir, checkpoint, tables = job_folders(spark, "token_total", run_dir)
-    running = lines_stream(spark, data_dir).agg(F.sum(token_count(F.col("value"))).cast("long").alias("tokens"))
+    running = _input(spark, data_dir, source).agg(F.sum(token_count(F.col("value"))).cast("long").alias("tokens"))
 
     def handle(batch, batch_id):
         tables.emit("total", batch_id, batch.select(F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens")))
@@ -33,12 +40,13 @@ def token_total(spark: SparkSession, data_dir: str, run_dir: str | None = None)
     return result.unionByName(spark.createDataFrame([(0,)], TOTAL)).agg(F.max("tokens").alias("tokens"))
 
 
-def stream_verbatim_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_verbatim_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
     """Running counts of space-split tokens, upserted after every batch into a table keyed by
     word: the batch's changed counts replace their rows (copy-on-write), so no word is ever
     stored twice. Returns the table after the last batch."""
     run_dir, checkpoint, tables = job_folders(spark, "stream_verbatim_word_count", run_dir)
-    counts = (verbatim_token_rows(lines_stream(spark, data_dir), "value")
+    counts = (verbatim_token_rows(_input(spark, data_dir, source), "value")
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
     def handle(changed, batch_id):

@@ -91,3 +91,14 @@ def test_resumed_stream_equals_table(spark, scratch):
     table = kept.groupBy("userid", "window_start", "window_end").agg(*amount_stats("pay"))
     expected = sorted((r.userid, r.window_start, r.pay_sum, r.pay_count) for r in table.collect())
     assert got == expected and len(got) == len(set(got))
+
+
+def test_jobs_accept_an_explicit_source_stream(spark, scratch):
+    from eventide.streaming.runner import replay
+
+    rows = make_events(n=120, seed=2)
+    write_in_files(spark, scratch, rows, files=1)
+    given = replay(spark, scratch, "shop_events", max_files_per_trigger=5)
+    late = {r.arrival_no for r in S.stream_late_shop_rows(spark, "/nonexistent", source=given).collect()}
+    table = {r.arrival_no for r in shop_plans.late_shop_rows(spark, scratch, out_dir=f"{scratch}/late").collect()}
+    assert late == table
