@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from eventide.functions.tokens import verbatim_tokens, word_tokens
 from eventide.operators import text as T
 from eventide.plans import text as plans
+from eventide.sources.text import read_lines
 
 HAMLET_SHORT = ["Who's there?",
                 "I think I hear them. Stand, ho! Who's there?",
@@ -66,7 +67,7 @@ def test_word_counts_match_a_python_model_on_stored_lines(spark, small_dir):
 def test_word_count_file_round_trip(spark, small_dir, scratch):
     out = f"{scratch}/words"
     written = plans.word_count_file_job(spark, small_dir, out_dir=out)
-    raw = {r.value for r in spark.read.text(out).collect()}
+    raw = {r.value for r in read_lines(spark, out).collect()}
     counts = plans.word_count(spark, small_dir).collect()
     assert raw == {f"{r.word} {r['count']}" for r in counts}
     assert written.count() == len(counts)
