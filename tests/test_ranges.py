@@ -4,6 +4,7 @@ import datetime as dt
 from zoneinfo import ZoneInfo
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from eventide.functions.times import day_end_ms, day_start_ms, floor_to_span, utc_label
@@ -94,3 +95,35 @@ def test_local_days_split_and_sum(spark):
     rng = one_range(spark, "2021-03-13 12:00:00", "2021-03-15 06:00:00", "America/New_York")
     days = {str(r.period): r.seconds for r in R.local_periods(rng, "start_at", "end_at", "zone", "day").collect()}
     assert days == {"2021-03-13": 12 * 3600.0, "2021-03-14": 23 * 3600.0, "2021-03-15": 6 * 3600.0}
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 400 * 86400), st.integers(1, 200 * 86400),
+                          st.sampled_from(["UTC", "America/New_York", "Australia/Sydney", None, "Mars/Olympus"])),
+                min_size=1, max_size=12),
+       st.sampled_from([("second", 1800), ("minute", 15), ("hour", 2), ("day", 2), ("month", 1)]))
+def test_slices_tile_their_ranges(spark, ranges, unit_step):
+    unit, step = unit_step
+    base = 1_704_067_200  # 2024-01-01T00:00:00Z, seconds
+    rows = [(i, base + s, base + s + length, z) for i, (s, length, z) in enumerate(ranges)]
+    df = spark.createDataFrame(rows, "period_id long, s long, e long, zone string").select(
+        "period_id", F.timestamp_seconds("s").alias("start_at"), F.timestamp_seconds("e").alias("end_at"), "zone")
+    if unit in ("day", "month"):
+        sliced = R.slice_calendar(df, "start_at", "end_at", "zone", unit, step)
+    else:
+        sliced = R.slice_elapsed(df, "start_at", "end_at", unit, step)
+    by_period = {}
+    for r in sliced.collect():
+        by_period.setdefault(r.period_id, []).append(r)
+    step_seconds = {"second": 1, "minute": 60, "hour": 3600}.get(unit, 0) * step
+    for pid, start, end, _ in rows:
+        slices = sorted(by_period[pid], key=lambda r: r.slice_no)
+        assert [r.slice_no for r in slices] == list(range(1, len(slices) + 1))
+        assert slices[0].slice_start == dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None)
+        assert slices[-1].slice_end == dt.datetime.fromtimestamp(end, dt.timezone.utc).replace(tzinfo=None)
+        for a, b in zip(slices, slices[1:]):
+            assert a.slice_end == b.slice_start
+        for r in slices:
+            assert r.slice_start < r.slice_end
+            if step_seconds:
+                assert (r.slice_end - r.slice_start).total_seconds() <= step_seconds
