@@ -1,7 +1,10 @@
 """Structured Streaming jobs.
 
-Stateless jobs (decoding, routing, enrichment, replays) are plain streaming queries with a
-checkpointed Parquet sink, which Spark commits exactly once.
+The shop-event replay is a plain streaming query with a checkpointed Parquet sink, which
+Spark commits exactly once. Running text counts and early window means use Spark's own
+state store (complete or update mode) and write each batch's result under its batch id.
+Stateless topic jobs (reading, decoding, routing, enrichment) also keep each delivered
+record once across batches, through per-partition offset marks carried between batches.
 
 Jobs whose semantics depend on a watermark that advances after *every* record (late-row
 diversion, windows emitted once, event patterns) run each micro-batch through the same
