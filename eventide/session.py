@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import SparkSession
 
@@ -78,6 +79,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+_WRITTEN = weakref.WeakSet()
+
+
+def is_materialized(df) -> bool:
+    """Whether ``df`` is a table returned by :func:`materialize` (nothing left to compute)."""
+    return df in _WRITTEN
+
+
 def materialize(df):
     """Write a DataFrame once as a Parquet table in the shared checkpoint folder and read it
     back, cutting its lineage.
@@ -88,7 +97,11 @@ def materialize(df):
     the loss of the executors that computed it. A plain table (rather than ``checkpoint()``)
     also keeps the optimizer from re-deriving filters from the plan that produced it.
     """
+    if is_materialized(df):
+        return df
     spark = df.sparkSession
     path = f"{work_root(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN.add(written)
+    return written
