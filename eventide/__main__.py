@@ -1,6 +1,6 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit --py-files eventide.zip -m eventide plans.shop.order_then_pay /data/tables /data/out
+    spark-submit --py-files eventide.zip eventide/__main__.py plans.shop.order_then_pay /data/tables /data/out
     python -m eventide streaming.netlog.conn_log_pattern_job /data/tables /data/out
 
 The job is named by its module path inside the package and function name; it is called with
