@@ -84,3 +84,12 @@ def test_line_tokens_positions(spark):
     df = spark.createDataFrame([(1, "Go, go--GO!"), (2, "--"), (3, None)], "line_id long, value string")
     rows = sorted(tuple(r) for r in T.word_token_rows(df, keep=["line_id"], with_position=True).collect())
     assert rows == [(1, 1, "go"), (1, 2, "go"), (1, 3, "go")]
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch):
+    from eventide.__main__ import main
+
+    main(["plans.text.distinct_lines", small_dir, f"{scratch}/out"])
+    written = spark.read.parquet(f"{scratch}/out")
+    assert sorted(map(tuple, written.collect()), key=repr) == \
+        sorted(map(tuple, plans.distinct_lines(spark, small_dir).collect()), key=repr)
