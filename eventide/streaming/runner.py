@@ -15,11 +15,16 @@ from eventide.sources.tables import SCHEMAS
 BATCH = "batch_id"
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int = 1,
-           max_bytes_per_trigger: str | None = None) -> DataFrame:
-    """Stored table files read as a stream in bounded batches (whole files per batch), with
-    the table's explicit schema. Run with ``availableNow`` to stop once the files present at
-    the start are consumed."""
+# Default size of a replayed micro-batch: large enough that per-batch work is amortised over
+# a long history, small enough to stay a bounded slice of it.
+REPLAY_BATCH_BYTES = 8 * 1024 ** 3
+
+
+def replay(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None,
+           max_bytes_per_trigger: int | None = REPLAY_BATCH_BYTES) -> DataFrame:
+    """Stored table files read as a stream in bounded batches (whole files per batch, up to
+    ``max_bytes_per_trigger`` or ``max_files_per_trigger``), with the table's explicit schema.
+    Run with ``availableNow`` to stop once the files present at the start are consumed."""
     prepare(spark)
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
     if os.path.isdir(path):
@@ -28,11 +33,12 @@ def replay(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger
     else:
         # A single table file among others: a file stream needs its folder and a name filter.
         folder, pattern = data_dir, f"{table}.parquet"
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
-    if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern)
+    # Spark accepts one of the two limits: an explicit file count wins over the byte default.
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(int(max_bytes_per_trigger)))
     return reader.parquet(folder)
 
 

@@ -14,6 +14,11 @@ from eventide.plans import shop as shop_plans
 from eventide.sources.tables import SHOP_SCHEMA
 from eventide.streaming import shop as S
 from eventide.streaming import text as ST
+from eventide.streaming.runner import replay
+
+
+def one_file_per_batch(spark, folder, table):
+    return replay(spark, folder, table, max_files_per_trigger=1, max_bytes_per_trigger=None)
 
 
 def make_events(n=400, seed=5):
@@ -45,17 +50,20 @@ def test_stream_matches_table_over_batches_and_restart(spark, scratch):
     table = spark.read.parquet(os.path.join(scratch, "shop_events.parquet"))
     assert table.count() == len(rows)
 
-    late_stream = {r.arrival_no for r in S.stream_late_shop_rows(spark, scratch).collect()}
+    late_stream = {r.arrival_no for r in S.stream_late_shop_rows(
+        spark, scratch, source=one_file_per_batch(spark, scratch, "shop_events")).collect()}
     late_table = {r.arrival_no for r in shop_plans.late_shop_rows(spark, scratch, out_dir=f"{scratch}/late").collect()}
     assert late_stream == late_table and late_table
 
     run_dir = f"{scratch}/otp"
-    first = {tuple(r) for r in S.stream_order_then_pay(spark, scratch, run_dir=run_dir).collect()}
+    first = {tuple(r) for r in S.stream_order_then_pay(
+        spark, scratch, run_dir=run_dir, source=one_file_per_batch(spark, scratch, "shop_events")).collect()}
     wm = shop_plans.with_watermark(spark, scratch).where("status = 'ok' and userid is not null")
     on_time = wm.where(~late_for_pattern(F.col("event_ts"), F.col("watermark")))
     expected = shop_plans._match_columns(shop_plans.orders_with_next_pay(on_time).where("next is not null"))
     assert first == {tuple(r) for r in expected.collect()} and first
-    again = {tuple(r) for r in S.stream_order_then_pay(spark, scratch, run_dir=run_dir).collect()}
+    again = {tuple(r) for r in S.stream_order_then_pay(
+        spark, scratch, run_dir=run_dir, source=one_file_per_batch(spark, scratch, "shop_events")).collect()}
     assert again == first
 
 
@@ -66,9 +74,10 @@ def test_running_word_counts_and_total(spark, scratch):
         spark.createDataFrame([(i, "doc", i + 1, line)], "line_id long, doc_path string, line_no int, value string") \
              .write.mode("append").parquet(folder)
         time.sleep(1.1 if i in (1, 3) else 0)
-    counts = {r.word: r["count"] for r in ST.stream_verbatim_word_count(spark, scratch).collect()}
+    counts = {r.word: r["count"] for r in ST.stream_verbatim_word_count(
+        spark, scratch, source=one_file_per_batch(spark, scratch, "text_lines")).collect()}
     assert counts == {"a": 3, "b": 1, "": 3, "x": 1, "y": 1}
-    assert ST.token_total(spark, scratch).collect()[0].tokens == 9
+    assert ST.token_total(spark, scratch, source=one_file_per_batch(spark, scratch, "text_lines")).collect()[0].tokens == 9
 
 
 def test_resumed_stream_equals_table(spark, scratch):
@@ -81,9 +90,10 @@ def test_resumed_stream_equals_table(spark, scratch):
     third = len(rows) * 2 // 3
     write_in_files(spark, scratch, rows[:third], files=2)
     run_dir = f"{scratch}/means"
-    S.stream_user_window_mean(spark, scratch, run_dir=run_dir)
+    S.stream_user_window_mean(spark, scratch, run_dir=run_dir, source=one_file_per_batch(spark, scratch, "shop_events"))
     write_in_files(spark, scratch, rows[third:], files=1)
-    resumed = S.stream_user_window_mean(spark, scratch, run_dir=run_dir)
+    resumed = S.stream_user_window_mean(spark, scratch, run_dir=run_dir,
+                                        source=one_file_per_batch(spark, scratch, "shop_events"))
     got = sorted((r.userid, r.window_start, r.pay_sum, r.pay_count) for r in resumed.collect())
 
     wm = shop_plans.with_watermark(spark, scratch).where("status = 'ok' and userid is not null and pay is not null")
@@ -94,8 +104,6 @@ def test_resumed_stream_equals_table(spark, scratch):
 
 
 def test_jobs_accept_an_explicit_source_stream(spark, scratch):
-    from eventide.streaming.runner import replay
-
     rows = make_events(n=120, seed=2)
     write_in_files(spark, scratch, rows, files=1)
     given = replay(spark, scratch, "shop_events", max_files_per_trigger=5)
