@@ -35,3 +35,12 @@ def word_count(text: Column | str) -> Column:
     """Number of words of a text (0 for NULL)."""
     text = F.col(text) if isinstance(text, str) else text
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored narrow table for broadcasting if it has at most ``rows`` rows; a larger
+    one is returned as it is, and joins with it are shuffled."""
+    return F.broadcast(df) if df.count() <= rows else df
