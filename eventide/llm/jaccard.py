@@ -105,18 +105,17 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(joined.where(100 * common >= percent * (sizes - common)).select("a", "b"))
 
 
-def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCENT,
-                      key: str = "doc_id") -> DataFrame:
-    """``key``, ``n_shingles`` (distinct word ``k``-grams) and ``component_id``: the smallest
-    ``key`` reached by links, itself included, of every row of ``docs`` (``key``, text).
+def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """doc_id, ``n_shingles`` (distinct word ``k``-grams) and ``component_id``: the smallest
+    doc_id reached by links, itself included, of every row of ``docs`` (doc_id, text). ``row``
+    is a hash of doc_id and text, and ``lead`` that of the component's first row.
 
     Two documents are linked when their sets' intersection is at least ``percent`` % of their
     union. NULL and wordless texts have an empty set and no links. Repeated rows and texts with
-    equal sets are linked. NULL keys count only if a component has no other. Other columns are
+    equal sets are linked. NULL doc_ids count only if a component has no other. Other columns are
     ignored; an empty table gives an empty table.
     """
-    row = F.xxhash64(key, "text").alias("row")
-    source = docs.select(F.col(key).alias("id"), "text", row)
+    source = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id", "text").alias("row"))
 
     def first_prefix(batches):
         for pdf in _in_parts(batches):
@@ -129,7 +128,7 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
 
     read = materialize(source.mapInPandas(
         first_prefix, "id long, row long, n long, node long, prefix array<long>"))
-    nodes = read.where("n > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("id").alias("id"))
+    nodes = read.where("n > 0").groupBy("node").agg(F.min("row").alias("row"), F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("lead"))
 
     # 1. Documents that share enough of their first n-grams with others (one per distinct set).
     distinct = read.where("n > 0").join(nodes.select("node", "row"), ["node", "row"], "left_semi")
@@ -174,14 +173,30 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     links = links.unionByName(_links(across, sets, percent))
 
     roots = connected_components(links)
-    member = nodes.join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
-    lowest = member.groupBy("root").agg(F.min("id").alias("component_id"))
-    component = materialize(member.join(lowest, "root").select("node", "component_id"))
+    member = nodes.join(roots, "node", "left").select("node", "lead", F.coalesce("root", "node").alias("root"))
+    first = member.groupBy("root").agg(F.min("lead").alias("first"))
+    component = materialize(member.join(first, "root").select("node", "first"))
     own = F.when(F.col("n") > 0, F.col("node"))
-    return read.select("id", "n", own.alias("node")).join(component, "node", "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    return read.select("id", "row", "n", own.alias("node")).join(component, "node", "left").select(
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
+        F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
+        "row", F.coalesce("first.row", "row").alias("lead"))
+
+
+def keep_one_of_each(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """One document of every group of near copies, the one with the smallest doc_id, and all
+    documents without near copies; with all their columns. A repeated row is kept once."""
+    found = materialize(similar_documents(docs, k, percent).select("row", "lead"))
+    copies = broadcast_if_small(materialize(found.where("row != lead").select("row").distinct()))
+    repeated = broadcast_if_small(materialize(
+        found.where("row = lead").groupBy("row").agg(F.count("*").alias("n")).where("n > 1").select("row")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                       F.xxhash64("doc_id", "text").alias("row")).join(copies, "row", "left_anti")
+    once = rows.join(repeated, "row", "left_anti").unionByName(
+        rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return once.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose three-word phrases overlap by at least 90%."""
-    return similar_documents(read_documents(spark, data_dir))
+    return similar_documents(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
