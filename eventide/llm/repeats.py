@@ -7,7 +7,7 @@ earlier. Documents are dealt into blocks of about equal size, and the work has t
    buckets, where phrases seen in several blocks are recognised and the block that holds the
    first occurrence is settled. Only phrases around a shared *anchor* are published in full:
    the smallest hash of the shorter word runs inside a phrase, equal for equal phrases.
-2. Each block compiles its recurring phrases into an Aho-Corasick automaton over word numbers.
+2. Each block compiles its recurring phrases into an Aho-Corasick automaton.
    A block's automaton holds only phrases that occur in it, so its size is bounded by the
    block's, however many phrases recur in the corpus.
 3. Every document streams through its block's automaton, which reports all occurrences.
@@ -115,27 +115,45 @@ def _received(pdf: pd.DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(pdf["hashes"]), np.uint64)
 
 
-def _cover(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray, elsewhere: np.ndarray, n: int) -> np.ndarray:
+def _cover(words: np.ndarray, starts: np.ndarray, hashes: np.ndarray, elsewhere: np.ndarray, n: int) -> np.ndarray:
     """Which words lie in an occurrence of a phrase that also starts earlier.
 
-    ``ids`` numbers the words of all documents of a block, with a unique number between
-    documents; ``starts`` and ``hashes`` give its phrases in corpus order.
+    ``words`` has the word hashes of all documents of a block, with a mark after each document;
+    ``starts`` and ``hashes`` give its phrases in corpus order. A phrase is spelled in as few
+    pieces as its length allows (two halves, if even), and each piece's number in base 64, so the
+    automaton has few states with few branches each. Pieces that follow each other lie ``piece``
+    words apart, so the text is streamed once per offset.
     """
-    covered = np.zeros(len(ids) + 1, np.int64)
-    _, first, inverse, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    covered = np.zeros(len(words) + 1, np.int64)
+    _, first, count = np.unique(hashes, return_index=True, return_counts=True)
     foreign = np.isin(hashes[first], elsewhere)
     recurring = np.flatnonzero(foreign | (count > 1))
     if not len(recurring):
         return covered[:-1] > 0
-    sequence = ids.tolist()
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for at, is_foreign in zip(starts[first[recurring]].tolist(), foreign[recurring].tolist()):
-        # The value is the first occurrence, which stays: none in this block if it is elsewhere.
-        automaton.add_word(tuple(sequence[at:at + n]), -1 if is_foreign else at)
+    piece = max(d for d in range(1, n) if n % d == 0) if n > 1 else 1
+    numbers = np.unique(hash_runs(words, piece), return_inverse=True)[1]
+    digits = max(1, -(-int(numbers.max()).bit_length() // 6))
+    # Every digit place has letters of its own, so matches can only start at a piece.
+    letters = np.stack([(numbers >> 6 * d & 63) + 64 * d + 1 for d in range(digits)], axis=1).astype("<u4")
+
+    def spell(pieces: np.ndarray) -> str:
+        return letters[pieces].tobytes().decode("utf-32-le")
+
+    at = starts[first[recurring]]
+    keys, length = spell(at[:, None] + np.arange(0, n, piece)), n // piece * digits
+    # The value is the first occurrence, which stays: none in this block if it is elsewhere.
+    keep = np.where(foreign[recurring], -1, at)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for i in range(len(at)):
+        automaton.add_word(keys[i * length:(i + 1) * length], i + 1)
     automaton.make_automaton()
-    found = np.array([end - n + 1 for end, keep in automaton.iter(tuple(sequence)) if end - n + 1 != keep], np.int64)
-    np.add.at(covered, found, 1)
-    np.add.at(covered, found + n, -1)
+    for offset in range(piece):
+        positions = np.arange(offset, len(numbers), piece)
+        hits = np.array(list(automaton.iter(spell(positions))), np.int64).reshape(-1, 2)
+        found = positions[hits[:, 0] // digits] + piece - n
+        found = found[found != keep[hits[:, 1] - 1]]
+        covered[found] += 1      # phrases of one length start at different words
+        covered[found + n] -= 1
     return np.cumsum(covered)[:-1] > 0
 
 
@@ -172,13 +190,12 @@ def remove_repeats(docs: DataFrame, n: int = PHRASE_WORDS) -> DataFrame:
     def strip(key, pdf, replies):
         pdf, words, hashes = _read_block(pdf)
         phrases, starts = _phrases(hashes, words.first, n)
-        ids = np.unique(hashes, return_inverse=True)[1].astype(np.int64)
-        # A number of its own after each document keeps phrases from matching across them.
+        # A mark after each document keeps phrases from matching across them.
         gap = np.repeat(np.arange(len(pdf)), np.diff(words.first))
-        spaced = np.full(len(ids) + len(pdf), len(ids) + 1, np.int64)
-        spaced[np.arange(len(ids)) + gap] = ids
-        covered = _cover(spaced, starts + gap[starts], phrases[starts], _received(replies), n)
-        covered = covered[np.arange(len(ids)) + gap]
+        marked = np.zeros(len(hashes) + len(pdf), np.uint64)
+        marked[np.arange(len(hashes)) + gap] = hashes
+        covered = _cover(marked, starts + gap[starts], phrases[starts], _received(replies), n)
+        covered = covered[np.arange(len(hashes)) + gap]
         texts, removed = [], []
         for text, a, b in zip(pdf["text"], words.first[:-1], words.first[1:]):
             parts, gone = text.encode().split(), covered[a:b]
