@@ -32,7 +32,7 @@ def _ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     what is before a text's start."""
     lead = bytes(ORDER - 1)
     data = np.frombuffer(b"".join(lead + t for t in texts), np.uint8).astype(np.int64)
-    sizes = np.array([len(t) for t in texts])
+    sizes = np.array([len(t) for t in texts], np.int64)
     first = np.cumsum(sizes) - sizes
     at = np.arange(sizes.sum()) + np.repeat((ORDER - 1) * np.arange(len(texts)), sizes)
     grams = np.zeros(len(at), np.int64)
@@ -97,7 +97,7 @@ def score_documents(docs: DataFrame, is_target: Column, keep: list[str]) -> Data
             for rows in _parts(pdf):
                 texts = [(t or "").encode() for t in rows["text"].where(rows["text"].notna(), None)]
                 found, first = _ngrams(texts)
-                sizes = np.array([len(t) for t in texts])
+                sizes = np.array([len(t) for t in texts], np.int64)
                 means = np.full((len(texts), 2), np.nan)
                 if len(found):
                     at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
