@@ -9,10 +9,11 @@ the test in each of several unrelated orders before its sets are compared.
    together are settled at once. Most of a corpus ends here.
 2. The rest are given prefixes in several orders, in each of which n-grams that many documents
    hold come last, so a passage found everywhere brings no documents together.
-3. Documents that meet at an n-gram are first compared with the smallest one there. Links found
-   this way merge most near copies, and only documents still in different components are
-   paired further: a group of a thousand near copies costs thousands of comparisons, not a
-   million. No link between components is lost.
+3. Documents that meet at n-grams are first compared with the most central one there, the one
+   whose n-grams most others hold: the original among its edited copies. These links merge most
+   near copies. Only documents still in different components are paired further, if they share
+   as many early n-grams as a similar pair must. So a group of a thousand near copies costs
+   thousands of comparisons, not a million, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -93,9 +94,12 @@ def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that share early n-grams in every order and are similar enough."""
-    pairs = broadcast_if_small(materialize(pairs.distinct()))
+    pairs = materialize(pairs.distinct())
+    second = broadcast_if_small(materialize(pairs.select("b").distinct()))
+    pairs = broadcast_if_small(pairs)
     a = sets.select(F.col("node").alias("a"), F.col("set").alias("set_a"), F.col("others").alias("o_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("set").alias("set_b"), F.col("others").alias("o_b"))
+    b = sets.select(F.col("node").alias("b"), F.col("set").alias("set_b"), F.col("others").alias("o_b")).join(
+        second, "b", "left_semi")
     near = [F.arrays_overlap(F.col("o_a")[i], F.col("o_b")[i]) for i in range(ORDERS - 1)]
     sizes = F.size("set_a") + F.size("set_b")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -135,7 +139,7 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     early = distinct.select("node", "n", F.explode("prefix").alias("token"))
     held = materialize(early.groupBy("token").agg(F.count("*").alias("held")).where("held > 1"))
     smallest = -F.floor(-F.lit(percent) * F.col("n") / 100)              # size of a similar set, at least
-    shares = F.ceil((smallest + F.floor(-F.lit(percent) * smallest / 100) + 1) / 4)
+    shares = F.ceil((smallest + F.floor(-F.lit(percent) * smallest / 100) + 1) / 4).cast("int")
     alive = materialize(early.join(held.select("token"), "token").groupBy("node", "n").agg(F.count("*").alias("shared"))
                         .where(F.col("shared") >= shares).join(nodes, "node").select("row"))
     common = np.sort(np.array([r[0] for r in held.where(F.col("held") >= COMMON_SHARE)
@@ -147,8 +151,10 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
         for pdf in _in_parts(batches):
             tokens, owner, sizes = shingle_sets(list(pdf["text"]), k)
             late = np.isin(tokens, common).astype(np.uint64) << np.uint64(63)
-            by_order = [_prefixes(tokens, owner, sizes, late | (mix(tokens ^ np.uint64(i + 1)) >> np.uint64(1)),
-                                  _room(sizes, percent)) for i in range(ORDERS)]
+            room = _room(sizes, percent)
+            lengths = [room - 1 + _reserve(sizes, percent)] + [room] * (ORDERS - 1)
+            by_order = [_prefixes(tokens, owner, sizes, late | (mix(tokens ^ np.uint64(i + 1)) >> np.uint64(1)), length)
+                        for i, length in enumerate(lengths)]
             yield pd.DataFrame({"node": _fingerprints(tokens, owner, sizes), "prefix": by_order[0],
                                 "others": [[o[i] for o in by_order[1:]] for i in range(len(sizes))],
                                 "set": np.split(tokens.view(np.int64), np.cumsum(sizes)[:-1])})
@@ -156,21 +162,27 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     sets = materialize(source.join(broadcast_if_small(alive), "row").mapInPandas(
         all_prefixes, "node long, prefix array<long>, others array<array<long>>, set array<long>"))
 
-    # 3. Compare with the smallest document at each n-gram, then across components.
-    meet = sets.select("node", F.explode("prefix").alias("token")).distinct()
-    groups = meet.groupBy("token").agg(F.count("*").alias("m"), F.min("node").alias("low")).where("m > 1")
-    meet = materialize(meet.join(groups, "token").select("token", "node", "low"))
-    links = _links(meet.where("node != low").select(F.col("low").alias("a"), F.col("node").alias("b")), sets, percent)
-    placed = meet.join(connected_components(links), "node", "left").select(
-        "token", "node", "low", F.coalesce("root", "node").alias("root"))
-    placed = materialize(placed)
+    # 3. Compare with the most central document met, then across components.
+    meet = sets.select("node", F.size("set").alias("n"), F.explode("prefix").alias("token")).distinct()
+    groups = meet.groupBy("token").agg(F.count("*").alias("m")).where("m > 1")
+    meet = materialize(meet.join(groups, "token").select("token", "node", "m", shares.alias("needs")))
+    central = meet.groupBy("node").agg(F.sum("m").alias("score"))
+    leads = meet.join(central, "node").groupBy("token").agg(F.max_by("node", F.struct("score", "node")).alias("lead"))
+    followed = meet.join(leads, "token").where("node != lead").groupBy("node", "lead").agg(F.count("*").alias("times"))
+    follows = followed.groupBy("node").agg(F.max_by("lead", F.struct("times", "lead")).alias("lead"))
+    links = _links(follows.select(F.col("lead").alias("a"), F.col("node").alias("b")), sets, percent)
+    placed = materialize(meet.join(connected_components(links), "node", "left").select(
+        "token", "node", "needs", F.coalesce("root", "node").alias("root")))
     sizes = placed.groupBy("token", "root").agg(F.count("*").alias("m"))
     largest = sizes.groupBy("token").agg(F.max_by("root", F.struct("m", "root")).alias("main"), F.count("*").alias("roots"))
     apart = placed.join(largest.where("roots > 1"), "token")
-    small = apart.where("root != main").select("token", F.col("node").alias("x"), F.col("root").alias("rx"))
-    across = small.join(apart, "token").where("rx != root AND x != low AND node != low").select(
-        F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
-    links = links.unionByName(_links(across, sets, percent))
+    # Of two components at an n-gram at most one is its largest, so every pair has a row here.
+    small = apart.where("root != main").select(
+        "token", F.col("node").alias("x"), F.col("root").alias("rx"), F.col("needs").alias("nx"))
+    across = small.join(apart, "token").where("rx != root AND (root = main OR x < node)").groupBy(
+        F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).agg(
+        F.count("*").alias("shared"), F.max(F.greatest("nx", "needs")).alias("needs"))
+    links = links.unionByName(_links(across.where("shared >= needs").select("a", "b"), sets, percent))
 
     roots = connected_components(links)
     member = nodes.join(roots, "node", "left").select("node", "lead", F.coalesce("root", "node").alias("root"))
