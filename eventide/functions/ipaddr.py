@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_TEXT = rf"^{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}$"
-HEX_GROUP = r"^[0-9A-Fa-f]{1,4}$"
+IPV4_TEXT = rf"\A{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}\z"
+HEX_GROUP = r"\A[0-9A-Fa-f]{1,4}\z"
 
 
 def ipv4_bits(text: Column) -> Column:
@@ -48,7 +48,7 @@ def with_address(df: DataFrame, text_col: str, out: str) -> DataFrame:
     staged = (df
         .withColumn(p + "v4", ipv4_bits(t))
         .withColumn(p + "tail", F.coalesce(t.contains("."), F.lit(False)))
-        .withColumn(p + "shape", F.coalesce(t.contains(":") & t.rlike(r"^[0-9A-Fa-f:.]+$"), F.lit(False)))
+        .withColumn(p + "shape", F.coalesce(t.contains(":") & t.rlike(r"\A[0-9A-Fa-f:.]+\z"), F.lit(False)))
         .withColumn(p + "cut", F.length(t) - F.locate(":", F.reverse(t)) + 1))
     through_cut = F.substring(t, F.lit(1), c("cut"))
     staged = (staged
@@ -116,7 +116,7 @@ def with_cidr(df: DataFrame, network_col: str, out: str) -> DataFrame:
     address, ``/``, a prefix of 0-32 or 0-128, no host bits set); all NULL otherwise."""
     p = f"_{out}_"
     parts = F.split(F.col(network_col), "/", -1)
-    staged = (df.withColumn(p + "ok", (F.size(parts) == 2) & parts.getItem(1).rlike(r"^[0-9]{1,3}$"))
+    staged = (df.withColumn(p + "ok", (F.size(parts) == 2) & parts.getItem(1).rlike(r"\A[0-9]{1,3}\z"))
                 .withColumn(p + "addr_text", F.when(F.col(p + "ok"), parts.getItem(0)))
                 .withColumn(p + "plen", F.when(F.col(p + "ok"), parts.getItem(1).cast("int"))))
     staged = with_address(staged, p + "addr_text", p + "addr")

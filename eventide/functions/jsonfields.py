@@ -19,10 +19,14 @@ INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def parse_object(text: Column) -> Column:
     """The text as a VARIANT when it is one well-formed JSON object, else NULL.
 
-    A JSON document that parses and whose first non-blank character is ``{`` is an object;
-    arrays, scalars, truncated text and NULL all give NULL.
+    The first non-blank character must be ``{`` and nothing may follow the object. The parser
+    ignores what follows a value, so the text is parsed as the first of exactly two elements of
+    an array. Arrays, scalars, truncated text, invalid UTF-8 and NULL all give NULL.
     """
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
+    usable = text.rlike(r"\A[ \t\r\n]*\{") & F.is_valid_utf8(text)
+    pair = F.when(usable, F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]"))))
+    alone = F.try_variant_get(pair, "$[1]", "int").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _path(name: str) -> str:
@@ -57,7 +61,7 @@ def digit_text_or_integer(obj: Column, name: str) -> Column:
     kind = json_kind(value)
     as_text = F.variant_get(value, "$", "string")
     return (F.when(kind.isin(*INTEGER_KINDS), F.variant_get(value, "$", "bigint"))
-             .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint")))
+             .when((kind == "STRING") & as_text.rlike(r"\A[0-9]+\z"), as_text.try_cast("bigint")))
 
 
 def typed_field(obj: Column, name: str, data_type: DataType) -> Column:

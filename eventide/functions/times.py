@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event times in log records: ISO-8601 in UTC with exactly three fractional digits and a 'Z'.
-ISO_MILLIS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+ISO_MILLIS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 ISO_MILLIS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 # Text labels of instants and slice bounds.

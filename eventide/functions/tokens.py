@@ -24,6 +24,6 @@ def word_tokens(line: Column, separator: str = NON_WORD) -> Column:
 
 def verbatim_tokens(line: Column) -> Column:
     """Array of the line's space-separated tokens with Java split semantics (NULL -> NULL)."""
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.rtrim(line, F.lit(" "))
     only_spaces = (line != "") & (trimmed == "")
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))

@@ -105,7 +105,8 @@ def slice_calendar(df: DataFrame, start: str, end: str, zone: str | None, unit:
         exact = F.forall(F.arrays_zip(F.col("_walls").alias("w"), F.col("_naive").alias("b")),
                          lambda x: to_wall(x["b"], z) == x["w"])
         reach = F.array_position(F.transform("_naive", lambda b: b >= e), True)
-        closed_form = F.slice("_naive", F.lit(1), reach.cast("int"))
+        # The first slice starts with the range itself, also in an hour that clocks repeat.
+        closed_form = F.concat(F.array(s), F.slice("_naive", F.lit(2), F.greatest(reach.cast("int") - 1, F.lit(0))))
         bounds = F.when(exact & (reach > 0), closed_form).otherwise(folded)
     else:
         bounds = folded

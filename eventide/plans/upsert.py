@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 
 from eventide.operators.decode import decode_log_records
 from eventide.sources.topic import RECORD_KEY
+from eventide.session import is_missing_path
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "status", "event_ts", "sys_log_type"]
 
@@ -29,7 +30,9 @@ def merge_new_rows(spark: SparkSession, rows: DataFrame, target: str, key=RECORD
     try:
         existing = spark.read.parquet(target).select(*key)
         new = rows.join(existing, list(key), "left_anti")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         new = rows
     new.write.mode("append").parquet(target)
 

@@ -57,14 +57,14 @@ def day_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_seconds_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used seconds per account and local calendar day."""
     split = R.local_periods(periods(spark, data_dir), "start_at", "end_at", "zone", "day")
-    return (split.groupBy("account", F.col("period").alias("day")).agg(F.sum("seconds").alias("seconds"))
+    return (split.groupBy("account", F.col("period").alias("day")).agg((F.sum(F.round(F.col("seconds") * 1_000_000).cast("long")) / 1_000_000).alias("seconds"))
                  .where(F.col("seconds") > 0))
 
 
 def usage_seconds_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used seconds per account and local calendar month (dated by its first day)."""
     split = R.local_periods(periods(spark, data_dir), "start_at", "end_at", "zone", "month")
-    return (split.groupBy("account", F.col("period").alias("month")).agg(F.sum("seconds").alias("seconds"))
+    return (split.groupBy("account", F.col("period").alias("month")).agg((F.sum(F.round(F.col("seconds") * 1_000_000).cast("long")) / 1_000_000).alias("seconds"))
                  .where(F.col("seconds") > 0))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 import weakref
@@ -71,12 +70,21 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system it lies."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(found) and system.getFileStatus(found).isDirectory()
+
+
+def is_missing_path(error) -> bool:
+    """Whether an analysis error only says that a table has not been written yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of a job (never reused or cleared)."""
-    path = f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 _WRITTEN = weakref.WeakSet()

@@ -13,7 +13,7 @@ in event-time order, since later on-time records are all above ``W``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -30,8 +30,11 @@ from eventide.sources.tables import read_table
 from eventide.sources.topic import as_text
 from eventide.streaming.runner import BatchTables, job_folders, replay, run_batches
 
-OFFSETS = StructType([StructField("topic", StringType()), StructField("partition", IntegerType()),
-                      StructField("max_offset", LongType())])
+# Offsets delivered so far, as gapless ranges within stretches of OFFSET_STRETCH offsets.
+OFFSET_STRETCH = 1_000_000
+DELIVERED = StructType([StructField("topic", StringType()), StructField("partition", IntegerType()),
+                        StructField("stretch", LongType()), StructField("low", LongType()),
+                        StructField("high", LongType())])
 MAXEV = StructType([StructField("partition", IntegerType()), StructField("max_us", LongType())])
 
 
@@ -46,18 +49,20 @@ def _input(spark: SparkSession, data_dir: str, source: DataFrame | None) -> Data
 
 
 def _fresh(batch: DataFrame, tables: BatchTables, batch_id: int, columns) -> DataFrame:
-    """Records of the batch delivered for the first time (``columns`` kept), and the new
-    per-partition offset marks saved for the next batch."""
-    seen = tables.load("offsets", batch_id, OFFSETS)
-    rows = batch.select(*dict.fromkeys(["topic", "partition", "offset", *columns])).dropDuplicates(
-        ["topic", "partition", "offset"])
-    rows = (rows.join(F.broadcast(seen), ["topic", "partition"], "left")
-                .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
-                .drop("max_offset"))
-    rows = materialize(rows)
-    marks = (seen.unionByName(rows.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset")))
-                 .groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset")))
-    tables.save("offsets", batch_id, marks)
+    """Records of the batch delivered for the first time (``columns`` kept). The offsets of each
+    partition may arrive in any order across batches; exact ranges of them are carried."""
+    seen = tables.load("delivered", batch_id, DELIVERED)
+    record = ["topic", "partition", "offset"]
+    rows = batch.select(*dict.fromkeys([*record, *columns])).dropDuplicates(record)
+    rows = rows.withColumn("stretch", F.floor(F.col("offset") / OFFSET_STRETCH))
+    known = seen.select(*[F.col(c).alias(f"_{c}") for c in seen.columns])
+    same = [F.col(c) == F.col(f"_{c}") for c in ("topic", "partition", "stretch")]
+    rows = materialize(rows.join(known, [*same, F.col("offset").between(F.col("_low"), F.col("_high"))], "left_anti"))
+    place = F.row_number().over(Window.partitionBy("topic", "partition", "stretch").orderBy("offset"))
+    ranges = (rows.select(*record, "stretch", (F.col("offset") - place).alias("run"))
+              .groupBy("topic", "partition", "stretch", "run").agg(F.min("offset").alias("low"), F.max("offset").alias("high")))
+    tables.save("delivered", batch_id, seen.unionByName(ranges.drop("run")))
+    rows = rows.drop("stretch")
     return rows
 
 

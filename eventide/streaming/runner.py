@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from eventide.session import new_run_dir, prepare
+from eventide.session import is_folder, is_missing_path, new_run_dir, prepare
 from eventide.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
@@ -27,7 +25,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger
     Run with ``availableNow`` to stop once the files present at the start are consumed."""
     prepare(spark)
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         # A table folder of part files: every part file is replayed.
         folder, pattern = path, "*.parquet"
     else:
@@ -88,7 +86,9 @@ class BatchTables:
     def last_committed(self, before: int | None = None) -> int | None:
         try:
             commits = self.spark.read.parquet(f"{self.root}/state/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
         if before is not None:
             commits = commits.where(F.col(BATCH) < before)
@@ -106,7 +106,9 @@ class BatchTables:
         """All rows emitted under ``name`` (the batch id column removed)."""
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/out/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
 

@@ -253,9 +253,10 @@ def order_pairs_job(spark: SparkSession, data_dir: str, run_dir: str | None = No
         sealed = pool.where(F.col("event_ts") <= sealed_mark)
         n_sealed = sealed.count()
         done = pairs_so_far(batch_id)
-        pairs = materialize(_number_pairs(sealed, done)) if n_sealed >= 2 else None
-        if pairs is not None:
-            tables.emit("pairs", batch_id, pairs)
+        # Written even when empty, to replace what an earlier end-of-input flush left here.
+        pairs = materialize(_number_pairs(sealed, done).where(F.lit(n_sealed >= 2)))
+        tables.emit("pairs", batch_id, pairs)
+        if n_sealed >= 2:
             used = pairs.select(F.col("start_arrival_no").alias("arrival_no")).unionByName(
                 pairs.select(F.col("next_arrival_no").alias("arrival_no")))
             rest = pool.join(used, "arrival_no", "left_anti")
