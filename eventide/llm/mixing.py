@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read_documents, word_count
+from eventide.llm.tables import broadcast_if_small, read_documents, word_count
 from eventide.session import materialize
 
 LEVELS = ("domain", "lang", "source")
-SLICE_ROWS = 100_000   # documents whose running total is taken in one task
 LONG_FORM_WORDS = 300
 
 # Share of each node among its siblings, by path; nodes not listed weigh 1.
@@ -83,21 +82,24 @@ def plan_mix(docs: DataFrame, domain: Column, weights: dict[tuple[str, ...], flo
     plan = materialize(plan.withColumn("epochs", F.floor(F.col("budget") / F.greatest("tokens", F.lit(1)) + 1e-9))
                        .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens")))
     # Totals of slices of the epoch find the slice in which the budget ends; only there are
-    # documents added up one by one.
-    place = narrow.drop("n").join(plan.select(*LEVELS, "n", "epochs", "rest"), list(LEVELS)).withColumn("place", _place(seed))
-    part = F.floor(F.col("place") / F.lit(2.0 ** 63) * F.ceil(F.col("n") / SLICE_ROWS))
+    # documents added up one by one. A leaf of n documents has about the square root of n
+    # slices, of as many documents each, so neither sum is long however large the leaf.
+    slices = F.ceil(F.sqrt("n"))
+    place = narrow.join(broadcast_if_small(plan.select(*LEVELS, "n", "rest")), list(LEVELS)).withColumn("place", _place(seed))
+    part = F.floor(F.col("place") / F.lit(2.0 ** 63) * slices)
     place = place.withColumn("part", part)
     totals = place.groupBy(*LEVELS, "part").agg(F.sum("tokens").alias("t"), F.first("rest").alias("rest"))
     before = F.coalesce(F.sum("t").over(Window.partitionBy(*LEVELS).orderBy("part")
                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ends = totals.withColumn("before", before).where("before < rest AND before + t >= rest").select(*LEVELS, "part", "before")
+    ends = broadcast_if_small(materialize(
+        totals.withColumn("before", before).where("before < rest AND before + t >= rest").select(*LEVELS, "part", "before")))
     running = F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("place"))
     # A document belongs to the prefix if at least half of it fits.
     last = (place.join(ends, [*LEVELS, "part"])
             .withColumn("middle", F.col("before") + running - F.col("tokens") / 2).where("middle <= rest")
             .groupBy(*LEVELS).agg(F.max("place").alias("found")))
     edge = ends.join(plan.select(*LEVELS, "n"), list(LEVELS)).select(
-        *LEVELS, (F.col("part") / F.ceil(F.col("n") / SLICE_ROWS) * F.lit(2.0 ** 63)).cast("long").alias("edge"))
+        *LEVELS, (F.col("part") / slices * F.lit(2.0 ** 63)).cast("long").alias("edge"))
     return materialize(plan.join(last, list(LEVELS), "left").join(edge, list(LEVELS), "left").select(
         *LEVELS, "tokens", "budget", "epochs", F.coalesce("found", F.col("edge") - 1, F.lit(-1)).alias("last")))
 
@@ -112,7 +114,7 @@ def _keyed(docs: DataFrame, domain: Column) -> DataFrame:
 def with_copies(docs: DataFrame, domain: Column, plan: DataFrame, seed: int = 11) -> DataFrame:
     """Every document (struct ``row``) with its leaf, ``tokens`` and how many ``copies`` the mix takes."""
     copies = F.col("epochs") + F.when(_place(seed) <= F.col("last"), 1).otherwise(0)
-    return _keyed(docs, domain).join(plan.select(*LEVELS, "epochs", "last"), list(LEVELS)).withColumn(
+    return _keyed(docs, domain).join(broadcast_if_small(plan.select(*LEVELS, "epochs", "last")), list(LEVELS)).withColumn(
         "copies", copies.cast("int"))
 
 
