@@ -85,7 +85,7 @@ def plan_mix(docs: DataFrame, domain: Column, weights: dict[tuple[str, ...], flo
     # documents added up one by one. A leaf of n documents has about the square root of n
     # slices, of as many documents each, so neither sum is long however large the leaf.
     slices = F.ceil(F.sqrt("n"))
-    place = narrow.join(broadcast_if_small(plan.select(*LEVELS, "n", "rest")), list(LEVELS)).withColumn("place", _place(seed))
+    place = narrow.join(broadcast_if_small(plan.select(*LEVELS, "n", "epochs", "rest")), list(LEVELS)).withColumn("place", _place(seed))
     part = F.floor(F.col("place") / F.lit(2.0 ** 63) * slices)
     place = place.withColumn("part", part)
     totals = place.groupBy(*LEVELS, "part").agg(F.sum("tokens").alias("t"), F.first("rest").alias("rest"))
