@@ -8,7 +8,8 @@ the test in each of several unrelated orders before its sets are compared.
    pair shares not one but a known number of them; documents that share fewer with all others
    together are settled at once. Most of a corpus ends here.
 2. The rest are given prefixes in several orders, in each of which n-grams that many documents
-   hold come last, so a passage found everywhere brings no documents together.
+   hold come last. So a passage found everywhere brings no documents together, and neither does
+   an original whose copies were edited too much: their edits come first, and are their own.
 3. Documents that meet at n-grams are first compared with the most central one there, the one
    whose n-grams most others hold: the original among its edited copies. These links merge most
    near copies. Only documents still in different components are paired further, if they share
@@ -33,8 +34,8 @@ from eventide.session import materialize
 SHINGLE_WORDS = 3
 PERCENT = 90
 ORDERS = 3
-COMMON_SHARE = 8          # an n-gram is common if this many documents hold it early in the first order
-COMMON_LIMIT = 200_000    # most common n-grams to put last; only affects speed
+COMMON_SHARE = 8          # an n-gram is common if this many of the documents still compared hold it
+COMMON_LIMIT = 1_000_000  # most common n-grams to put last; only affects speed
 BATCH_BYTES = 8 << 20
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -142,24 +143,35 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     shares = F.ceil((smallest + F.floor(-F.lit(percent) * smallest / 100) + 1) / 4).cast("int")
     alive = materialize(early.join(held.select("token"), "token").groupBy("node", "n").agg(F.count("*").alias("shared"))
                         .where(F.col("shared") >= shares).join(nodes, "node").select("row"))
-    common = np.sort(np.array([r[0] for r in held.where(F.col("held") >= COMMON_SHARE)
-                               .orderBy(F.desc("held"), "token").limit(COMMON_LIMIT).select("token").collect()],
-                              np.int64).view(np.uint64))
 
     # 2. Their sets, and prefixes in several orders with common n-grams last.
-    def all_prefixes(batches):
+    def whole_sets(batches):
         for pdf in _in_parts(batches):
             tokens, owner, sizes = shingle_sets(list(pdf["text"]), k)
+            yield pd.DataFrame({"node": _fingerprints(tokens, owner, sizes),
+                                "set": np.split(tokens.view(np.int64), np.cumsum(sizes)[:-1])})
+
+    whole = materialize(source.join(broadcast_if_small(alive), "row").mapInPandas(whole_sets, "node long, set array<long>"))
+    often = (whole.select(F.explode("set").alias("token")).groupBy("token").agg(F.count("*").alias("held"))
+             .where(F.col("held") >= COMMON_SHARE).orderBy(F.desc("held"), "token").limit(COMMON_LIMIT))
+    common = often.select("token").toPandas()["token"].to_numpy(np.int64).view(np.uint64)
+
+    def all_prefixes(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            sizes = pdf["set"].str.len().to_numpy(np.int64)
+            tokens = np.concatenate(list(pdf["set"])).view(np.uint64)
+            owner = np.repeat(np.arange(len(pdf)), sizes)
             late = np.isin(tokens, common).astype(np.uint64) << np.uint64(63)
             room = _room(sizes, percent)
             lengths = [room - 1 + _reserve(sizes, percent)] + [room] * (ORDERS - 1)
             by_order = [_prefixes(tokens, owner, sizes, late | (mix(tokens ^ np.uint64(i + 1)) >> np.uint64(1)), length)
                         for i, length in enumerate(lengths)]
-            yield pd.DataFrame({"node": _fingerprints(tokens, owner, sizes), "prefix": by_order[0],
-                                "others": [[o[i] for o in by_order[1:]] for i in range(len(sizes))],
-                                "set": np.split(tokens.view(np.int64), np.cumsum(sizes)[:-1])})
+            yield pd.DataFrame({"node": pdf["node"], "prefix": by_order[0],
+                                "others": [[o[i] for o in by_order[1:]] for i in range(len(sizes))], "set": pdf["set"]})
 
-    sets = materialize(source.join(broadcast_if_small(alive), "row").mapInPandas(
+    sets = materialize(whole.mapInPandas(
         all_prefixes, "node long, prefix array<long>, others array<array<long>>, set array<long>"))
 
     # 3. Compare with the most central document met, then across components.
