@@ -175,23 +175,26 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
         all_prefixes, "node long, prefix array<long>, others array<array<long>>, set array<long>"))
 
     # 3. Compare with the most central document met, then across components.
-    meet = sets.select("node", F.size("set").alias("n"), F.explode("prefix").alias("token")).distinct()
+    meet = sets.select("node", F.size("set").alias("n"), F.posexplode("prefix").alias("at", "token")).distinct()
     groups = meet.groupBy("token").agg(F.count("*").alias("m")).where("m > 1")
-    meet = materialize(meet.join(groups, "token").select("token", "node", "m", shares.alias("needs")))
-    central = meet.groupBy("node").agg(F.sum("m").alias("score"))
+    meet = materialize(meet.join(groups, "token").select("token", "node", "m", "n", "at", shares.alias("needs")))
+    # All n-grams that a document shares with one it meets come after its own first ones.
+    central = materialize(meet.groupBy("node").agg(F.sum("m").alias("score"), (F.first("n") - F.min("at")).alias("reach")))
     leads = meet.join(central, "node").groupBy("token").agg(F.max_by("node", F.struct("score", "node")).alias("lead"))
     followed = meet.join(leads, "token").where("node != lead").groupBy("node", "lead").agg(F.count("*").alias("times"))
     follows = followed.groupBy("node").agg(F.max_by("lead", F.struct("times", "lead")).alias("lead"))
     links = _links(follows.select(F.col("lead").alias("a"), F.col("node").alias("b")), sets, percent)
-    placed = materialize(meet.join(connected_components(links), "node", "left").select(
-        "token", "node", "needs", F.coalesce("root", "node").alias("root")))
+    placed = materialize(meet.join(connected_components(links), "node", "left").join(central, "node").select(
+        "token", "node", "needs", "n", "reach", F.coalesce("root", "node").alias("root")))
     sizes = placed.groupBy("token", "root").agg(F.count("*").alias("m"))
     largest = sizes.groupBy("token").agg(F.max_by("root", F.struct("m", "root")).alias("main"), F.count("*").alias("roots"))
     apart = placed.join(largest.where("roots > 1"), "token")
     # Of two components at an n-gram at most one is its largest, so every pair has a row here.
     small = apart.where("root != main").select(
-        "token", F.col("node").alias("x"), F.col("root").alias("rx"), F.col("needs").alias("nx"))
-    across = small.join(apart, "token").where("rx != root AND (root = main OR x < node)").groupBy(
+        "token", F.col("node").alias("x"), F.col("root").alias("rx"), F.col("needs").alias("nx"),
+        F.col("n").alias("n_x"), F.col("reach").alias("reach_x"))
+    enough = (100 + percent) * F.least("reach", "reach_x") >= percent * (F.col("n") + F.col("n_x"))
+    across = small.join(apart, "token").where("rx != root AND (root = main OR x < node)").where(enough).groupBy(
         F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).agg(
         F.count("*").alias("shared"), F.max(F.greatest("nx", "needs")).alias("needs"))
     links = links.unionByName(_links(across.where("shared >= needs").select("a", "b"), sets, percent))
