@@ -12,9 +12,10 @@ the test in each of several unrelated orders before its sets are compared.
    an original whose copies were edited too much: their edits come first, and are their own.
 3. Documents that meet at n-grams are first compared with the most central one there, the one
    whose n-grams most others hold: the original among its edited copies. These links merge most
-   near copies. Only documents still in different components are paired further, if they share
-   as many early n-grams as a similar pair must. So a group of a thousand near copies costs
-   thousands of comparisons, not a million, and no link between components is lost.
+   near copies. Of the rest, documents near the same central one are paired by what they differ
+   from it in, and others if they share as many early n-grams as a similar pair must. So a group
+   of a thousand near copies costs thousands of comparisons, not a million, and no link between
+   components is lost.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ PERCENT = 90
 ORDERS = 3
 COMMON_SHARE = 8          # an n-gram is common if this many of the documents still compared hold it
 COMMON_LIMIT = 1_000_000  # most common n-grams to put last; only affects speed
+NEAR_LEAD = 4             # a document is near its lead up to this many times a link's differences
 BATCH_BYTES = 8 << 20
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -110,6 +112,49 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(joined.where(100 * common >= percent * (sizes - common)).select("a", "b"))
 
 
+def _near_leads(follows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """node, ``lead``, set sizes, and the n-grams that ``node`` has beyond its lead's (``more``)
+    and lacks (``fewer``), of documents not too far from their lead; ``linked`` if similar."""
+    follows = materialize(follows)
+    leads = sets.join(broadcast_if_small(materialize(follows.select(F.col("lead").alias("node")).distinct())), "node", "left_semi")
+    leads = materialize(leads.select(F.col("node").alias("lead"), F.col("set").alias("lead_set")))
+    both = sets.select("node", "set").join(broadcast_if_small(follows), "node").join(leads, "lead")
+    parts = both.select("node", "lead", F.size("set").alias("n"), F.size("lead_set").alias("n_lead"),
+                        F.array_except("set", "lead_set").alias("more"), F.array_except("lead_set", "set").alias("fewer"))
+    apart = (100 + percent) * (F.size("more") + F.size("fewer"))
+    allowed = (100 - percent) * (F.col("n") + F.col("n_lead"))
+    return materialize(parts.where(apart <= NEAR_LEAD * allowed).withColumn("linked", apart <= allowed))
+
+
+def _links_beside_leads(near: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links between documents near the same lead that are not in one component yet.
+
+    What two documents differ in is what their differences from the lead differ in. If one of
+    them is not linked with the lead, they must share over half of the other's difference. So
+    the prefix filter works on the differences alone, n-grams that the lead lacks first: those
+    are mostly a document's own, and bring few documents together.
+    """
+    open_leads = near.where("NOT linked").select("lead").distinct()
+    rows = near.join(open_leads, "lead", "left_semi").join(roots, "node", "left").select(
+        "node", "lead", "n", "linked", F.coalesce("root", "node").alias("root"),
+        F.concat(F.array_sort("more"), F.array_sort("fewer")).alias("diff"),
+        # More than this many differences are shared with any similar document not linked with the lead.
+        F.floor(((100 + percent) * (F.size("more") + F.size("fewer")) + (100 - percent) * (F.col("n_lead") - F.col("n")))
+                / (2 * (100 + percent))).cast("int").alias("half"))
+    rows = materialize(rows)
+    allowed = F.floor((100 - percent) * F.col("n") / percent).cast("int")    # differences from a similar set, at most
+    probe = rows.where("NOT linked").select(
+        "lead", F.col("node").alias("x"), F.col("root").alias("rx"),
+        F.explode(F.slice("diff", 1, F.least(F.size("diff"), allowed + 1))).alias("token"))
+    index = rows.select("lead", "node", "root", F.explode(F.slice("diff", 1, F.size("diff") - F.col("half"))).alias("token"))
+    pairs = materialize(probe.join(index, ["lead", "token"]).where("rx != root").select(
+        F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+    a, b = (rows.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("diff").alias(f"diff_{s}")) for s in "ab")
+    differ = F.size("diff_a") + F.size("diff_b") - 2 * F.size(F.array_intersect("diff_a", "diff_b"))
+    similar = (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return materialize(broadcast_if_small(pairs).join(a, "a").join(b, "b").where(similar).select("a", "b"))
+
+
 def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, ``n_shingles`` (distinct word ``k``-grams) and ``component_id``: the smallest
     doc_id reached by links, itself included, of every row of ``docs`` (doc_id, text). ``row``
@@ -183,21 +228,32 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     leads = meet.join(central, "node").groupBy("token").agg(F.max_by("node", F.struct("score", "node")).alias("lead"))
     followed = meet.join(leads, "token").where("node != lead").groupBy("node", "lead").agg(F.count("*").alias("times"))
     follows = followed.groupBy("node").agg(F.max_by("lead", F.struct("times", "lead")).alias("lead"))
-    links = _links(follows.select(F.col("lead").alias("a"), F.col("node").alias("b")), sets, percent)
-    placed = materialize(meet.join(connected_components(links), "node", "left").join(central, "node").select(
-        "token", "node", "needs", "n", "reach", F.coalesce("root", "node").alias("root")))
-    sizes = placed.groupBy("token", "root").agg(F.count("*").alias("m"))
-    largest = sizes.groupBy("token").agg(F.max_by("root", F.struct("m", "root")).alias("main"), F.count("*").alias("roots"))
-    apart = placed.join(largest.where("roots > 1"), "token")
-    # Of two components at an n-gram at most one is its largest, so every pair has a row here.
-    small = apart.where("root != main").select(
-        "token", F.col("node").alias("x"), F.col("root").alias("rx"), F.col("needs").alias("nx"),
+    near = _near_leads(follows, sets, percent)
+    links = near.where("linked").select(F.col("lead").alias("a"), F.col("node").alias("b"))
+    roots = materialize(connected_components(links))
+    placed = materialize(
+        meet.join(roots, "node", "left").join(near.select("node", "lead"), "node", "left").join(central, "node")
+        .select("token", "node", "m", "needs", "n", "reach", F.coalesce("root", "node").alias("root"),
+                F.coalesce("lead", "node").alias("lead")))
+    # Documents of one component need no comparison, and those near one lead are compared below.
+    # Leave out pairs within the larger of these groups at every n-gram: it is never spelled out.
+    sizes = placed.groupBy("token", "root").agg(F.count("*").alias("held"), F.first("m").alias("m")).select(
+        "token", "m", "held", F.col("root").alias("main_root"), F.lit(None).cast("long").alias("main_lead"))
+    sizes = sizes.unionByName(placed.groupBy("token", "lead").agg(F.count("*").alias("held"), F.first("m").alias("m")).select(
+        "token", "m", "held", F.lit(None).cast("long").alias("main_root"), F.col("lead").alias("main_lead")))
+    main = F.struct("held", "main_root", "main_lead")
+    largest = sizes.groupBy("token").agg(F.max(main).alias("main"), F.first("m").alias("all")).where("main.held < all")
+    inside = F.coalesce(F.col("root") == F.col("main.main_root"), F.col("lead") == F.col("main.main_lead"))
+    apart = placed.join(largest, "token").withColumn("inside", inside)
+    small = apart.where("NOT inside").select(
+        "token", F.col("node").alias("x"), F.col("root").alias("rx"), F.col("lead").alias("lx"), F.col("needs").alias("nx"),
         F.col("n").alias("n_x"), F.col("reach").alias("reach_x"))
     enough = (100 + percent) * F.least("reach", "reach_x") >= percent * (F.col("n") + F.col("n_x"))
-    across = small.join(apart, "token").where("rx != root AND (root = main OR x < node)").where(enough).groupBy(
+    across = small.join(apart, "token").where("rx != root AND lx != lead AND (inside OR x < node)").where(enough).groupBy(
         F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).agg(
         F.count("*").alias("shared"), F.max(F.greatest("nx", "needs")).alias("needs"))
-    links = links.unionByName(_links(across.where("shared >= needs").select("a", "b"), sets, percent))
+    links = (links.unionByName(_links(across.where("shared >= needs").select("a", "b"), sets, percent))
+             .unionByName(_links_beside_leads(near, roots, percent)))
 
     roots = connected_components(links)
     member = nodes.join(roots, "node", "left").select("node", "lead", F.coalesce("root", "node").alias("root"))
