@@ -131,23 +131,30 @@ def _links_beside_leads(near: DataFrame, roots: DataFrame, percent: int) -> Data
 
     What two documents differ in is what their differences from the lead differ in. If one of
     them is not linked with the lead, they must share over half of the other's difference. So
-    the prefix filter works on the differences alone, n-grams that the lead lacks first: those
-    are mostly a document's own, and bring few documents together.
+    the prefix filter works on the differences alone, those that few others near the lead have
+    first: most are a document's own, and bring few documents together.
     """
     open_leads = near.where("NOT linked").select("lead").distinct()
-    rows = near.join(open_leads, "lead", "left_semi").join(roots, "node", "left").select(
-        "node", "lead", "n", "linked", F.coalesce("root", "node").alias("root"),
-        F.concat(F.array_sort("more"), F.array_sort("fewer")).alias("diff"),
+    rows = near.join(open_leads, "lead", "left_semi")
+    diffs = materialize(rows.select("lead", "node", F.explode(F.concat("more", "fewer")).alias("token")))
+    held = diffs.groupBy("lead", "token").agg(F.count("*").alias("held"))
+    ranked = diffs.join(held, ["lead", "token"]).groupBy("node").agg(
+        F.array_sort(F.collect_list(F.struct("held", "token")))["token"].alias("diff"))
+    differs = F.size("more") + F.size("fewer")
+    rows = materialize(rows.join(ranked, "node").join(roots, "node", "left").select(
+        "node", "lead", "n", "linked", F.coalesce("root", "node").alias("root"), "diff", differs.alias("d"),
         # More than this many differences are shared with any similar document not linked with the lead.
-        F.floor(((100 + percent) * (F.size("more") + F.size("fewer")) + (100 - percent) * (F.col("n_lead") - F.col("n")))
-                / (2 * (100 + percent))).cast("int").alias("half"))
-    rows = materialize(rows)
+        F.floor(((100 + percent) * differs + (100 - percent) * (F.col("n_lead") - F.col("n")))
+                / (2 * (100 + percent))).cast("int").alias("half")))
     allowed = F.floor((100 - percent) * F.col("n") / percent).cast("int")    # differences from a similar set, at most
     probe = rows.where("NOT linked").select(
-        "lead", F.col("node").alias("x"), F.col("root").alias("rx"),
-        F.explode(F.slice("diff", 1, F.least(F.size("diff"), allowed + 1))).alias("token"))
-    index = rows.select("lead", "node", "root", F.explode(F.slice("diff", 1, F.size("diff") - F.col("half"))).alias("token"))
-    pairs = materialize(probe.join(index, ["lead", "token"]).where("rx != root").select(
+        "lead", F.col("node").alias("x"), F.col("root").alias("rx"), F.col("n").alias("n_x"), F.col("d").alias("d_x"),
+        F.posexplode(F.slice("diff", 1, F.least("d", allowed + 1))).alias("at_x", "token"))
+    index = rows.select("lead", "node", "root", "n", "d", F.posexplode(F.slice("diff", 1, F.col("d") - F.col("half"))).alias("at", "token"))
+    # The first difference that two documents share leaves room for the others they need.
+    room = F.least(F.col("d") - F.col("at"), F.col("d_x") - F.col("at_x"))
+    enough = (100 + percent) * (F.col("d") + F.col("d_x") - 2 * room) <= (100 - percent) * (F.col("n") + F.col("n_x"))
+    pairs = materialize(probe.join(index, ["lead", "token"]).where("rx != root").where(enough).select(
         F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
     a, b = (rows.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("diff").alias(f"diff_{s}")) for s in "ab")
     differ = F.size("diff_a") + F.size("diff_b") - 2 * F.size(F.array_intersect("diff_a", "diff_b"))
