@@ -73,10 +73,13 @@ def timeouts(matched: DataFrame, ts_col: str, next_ts: Column, within_seconds: i
 
 
 def followed_by_disjoint(df: DataFrame, keys, order, is_a: Column, is_b: Column,
-                         payload: dict, blocks=None, bounds=None) -> DataFrame:
+                         payload: dict, blocks=None, bounds=None, exclusive: bool = False) -> DataFrame:
     """Non-overlapping matches: one row per B that closes an open A, with structs ``start``
-    and ``next``. Rows that are neither A nor B are ignored."""
+    and ``next``. Rows that are neither A nor B are ignored. A row that is both closes an open
+    A, or else opens one; if no row can be both, ``exclusive`` saves two scans."""
     keys = list(keys)
+    if not exclusive:
+        return _alternating(df, keys, order, is_a, is_b, payload, blocks, bounds)
     relevant = df.where(is_a | is_b).withColumn("_is_b", is_b).withColumn("_is_a", is_a)
     blocked = _blocked(relevant, order, blocks, bounds)
     counted = scans.running_count(blocked, keys, order, F.col("_is_b"), "_segment")
@@ -93,6 +96,31 @@ def followed_by_disjoint(df: DataFrame, keys, order, is_a: Column, is_b: Column,
                             F.struct(*[F.col("_b")[k].alias(k) for k in fields]).alias("next")))
 
 
+def _alternating(df: DataFrame, keys, order, is_a: Column, is_b: Column, payload: dict,
+                 blocks, bounds) -> DataFrame:
+    """Non-overlapping matches whose steps may hold for the same row.
+
+    A row that is only A leaves a match open and one that is only B leaves none, whatever was
+    before; a row that is both changes between the two. So the last row of the first kinds and
+    the number of changes since then tell whether a match is open."""
+    both = F.coalesce(is_a, F.lit(False)) & F.coalesce(is_b, F.lit(False))
+    relevant = df.where(is_a | is_b).withColumn("_both", both).withColumn("_is_a", F.coalesce(is_a, F.lit(False)))
+    blocked = _blocked(relevant, order, blocks, bounds)
+    changed = scans.running_count(blocked, keys, order, F.col("_both"), "_changes")
+    # The state that the changes so far would have had to start from.
+    origin = (F.col("_is_a").cast("long") + F.col("_changes")) % 2
+    fixed = F.when(~F.col("_both"), F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], origin.alias("_origin")))
+    known = materialize(scans.prior_max(changed, keys, order, fixed, "_fixed"))
+    before = (F.coalesce("_fixed._origin", F.lit(0)) + F.col("_changes")) % 2 == 1
+    steps = known.withColumn("_open", before).where(F.col("_both") | (F.col("_open") != F.col("_is_a")))
+    numbered = scans.running_count(steps, keys, order, ~F.col("_open"), "_match", include_self=True)
+    event = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in payload.items()])
+    matches = numbered.groupBy(*keys, "_match").agg(
+        F.first(F.when(~F.col("_open"), event), ignorenulls=True).alias("start"),
+        F.first(F.when(F.col("_open"), event), ignorenulls=True).alias("next"))
+    return matches.where("start IS NOT NULL AND next IS NOT NULL").select(*keys, "start", "next")
+
+
 def consecutive_pairs(df: DataFrame, order, payload: dict, blocks=None, bounds=None) -> DataFrame:
     """Number rows by ``order`` from 1 and pair rows 2k-1 and 2k as pair k (a last unpaired
     row gives nothing). Numbering is a blocked running count, not a single-task window."""

@@ -139,7 +139,7 @@ def order_then_pay(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_then_pay_disjoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-then-pay matches without overlap: each pay closes the user's open order."""
     matches = P.followed_by_disjoint(user_events(spark, data_dir), ["userid"], EVENT_ORDER,
-                                     _is(ORDER), _is(PAY), EVENT_PAYLOAD)
+                                     _is(ORDER), _is(PAY), EVENT_PAYLOAD, exclusive=True)
     return _match_columns(matches, start="start")
 
 

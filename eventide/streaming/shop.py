@@ -359,7 +359,7 @@ def stream_order_then_pay_disjoint(spark: SparkSession, data_dir: str, run_dir:
         source: DataFrame | None = None) -> DataFrame:
     """Non-overlapping order-then-pay matches per user on the on-time stream."""
     def matches(pool):
-        m = P.followed_by_disjoint(pool, ["userid"], EVENT_ORDER, _is(ORDER), _is(PAY), EVENT_PAYLOAD)
+        m = P.followed_by_disjoint(pool, ["userid"], EVENT_ORDER, _is(ORDER), _is(PAY), EVENT_PAYLOAD, exclusive=True)
         return materialize(m.select("userid", F.col("start.arrival_no").alias("order_arrival_no"),
                                     F.col("start.ts").alias("order_ts"), F.col("next.arrival_no").alias("pay_arrival_no"),
                                     F.col("next.ts").alias("pay_ts")))

@@ -109,3 +109,26 @@ def test_hot_key_is_split_across_blocks(spark):
     for key in {r[0] for r in rows}:
         exp |= models(sorted((t, n, b) for k, t, n, b in rows if k == key))[0]
     assert got == exp
+
+
+def test_disjoint_pairs_whose_steps_coincide(spark):
+    always = F.lit(True)
+    rows = [(k, t, t, "x") for k in "uv" for t in (1, 2, 3, 4, 5)]
+    found = P.followed_by_disjoint(events(spark, rows), ["key"], ORDER, always, always, PAYLOAD)
+    assert sorted((r.key, r.start.t, r.next.t) for r in found.collect()) == [
+        (k, a, a + 1) for k in "uv" for a in (1, 3)]
+
+
+def test_disjoint_pairs_equal_a_sequential_model(spark):
+    random.seed(5)
+    rows = [(random.choice("uvw"), random.randrange(60), n, random.choice(["a", "b", "ab", "", None])) for n in range(240)]
+    expected, waiting = set(), {}
+    for key, _, n, kind in sorted(rows, key=lambda r: (r[1], r[2])):
+        if key in waiting:
+            if "b" in (kind or ""):
+                expected.add((waiting.pop(key), n))
+        elif "a" in (kind or ""):
+            waiting[key] = n
+    found = P.followed_by_disjoint(events(spark, rows), ["key"], ORDER, F.col("behave").contains("a"),
+                                   F.col("behave").contains("b"), PAYLOAD, blocks=6)
+    assert {(r.start.n, r.next.n) for r in found.collect()} == expected
