@@ -2,10 +2,12 @@
 
 Fixed rules come first (too short, or mostly repeated phrases). The remaining documents of
 each language and source are described by a centre and covariance estimated from the most
-concentrated three quarters of them: the minimum covariance determinant. Its concentration
+concentrated half of them: the minimum covariance determinant. So bad documents that resemble
+each other shape the estimate only if they are nearly half of their group. Its concentration
 steps (keep the nearest documents, re-estimate, repeat) are two aggregations each, so no
-group is ever gathered in one place, however large. A document far from the centre, by
-Mahalanobis distance, is rejected.
+group is ever gathered in one place, however large. The final estimate is taken from all
+documents that the core finds regular. One far from the centre, by Mahalanobis distance, is
+rejected.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from eventide.session import materialize
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_GROUP = 100        # smaller groups are pooled with others of their language, then overall
-CORE_SHARE = 0.75      # share of a group that the estimate is taken from
+CORE_SHARE = 0.52      # share of a group that the core is taken from: just over half, also of small groups
 STEPS = 6              # concentration steps
+REGULAR_SHARE = 0.975  # share of regular documents that the final estimate is taken from, if normally spread
 KEEP_PROBABILITY = 0.99999  # share of regular documents within the cut-off, if normally spread
 
 # Smallest standard deviation assumed for each statistic, so that one which hardly varies in
@@ -115,22 +118,27 @@ def chi2_quantile(p: float, k: int) -> float:
 MODEL = "grp string, start int, mid double, centre array<double>, inverse array<double>, logdet double, cutoff double"
 
 
-def _models(batches):
-    """Turn a group's moments into its centre, inverse covariance and rejection cut-off."""
+def _models(moments: DataFrame, share: float, within: float) -> DataFrame:
+    """Turn the moments of the nearest ``share`` of each group into its centre, inverse covariance
+    and the cut-off that ``within`` of all regular documents keep to."""
     floors = np.diag(np.square(FLOORS))
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            centre = np.array(row.sums, float) / row.n
-            cov = np.array(row.products, float).reshape(D, D) / row.n - np.outer(centre, centre)
-            # Statistics that vary in this group decide how much the trimming narrowed the
-            # spread, and how far regular documents reach.
-            k = max(1, int(np.sum(np.diag(cov) > np.square(FLOORS) * 0.01)))
-            edge = chi2_quantile(CORE_SHARE, k)
-            cov = cov * CORE_SHARE / chi2_cdf(edge, k + 2) + floors
-            out.append((row.grp, row.start, row.mid, centre.tolist(), np.linalg.inv(cov).ravel().tolist(),
-                        float(np.linalg.slogdet(cov)[1]), chi2_quantile(KEEP_PROBABILITY, k)))
-        yield pd.DataFrame(out, columns=["grp", "start", "mid", "centre", "inverse", "logdet", "cutoff"])
+
+    def estimate(batches):
+        for pdf in batches:
+            yield pd.DataFrame([model(row) for row in pdf.itertuples(index=False)],
+                               columns=["grp", "start", "mid", "centre", "inverse", "logdet", "cutoff"])
+
+    def model(row):
+        centre = np.array(row.sums, float) / row.n
+        cov = np.array(row.products, float).reshape(D, D) / row.n - np.outer(centre, centre)
+        # Statistics that vary in this group decide how much the trimming narrowed the
+        # spread, and how far regular documents reach.
+        k = max(1, int(np.sum(np.diag(cov) > np.square(FLOORS) * 0.01)))
+        cov = cov * share / chi2_cdf(chi2_quantile(share, k), k + 2) + floors
+        return (row.grp, row.start, row.mid, centre.tolist(), np.linalg.inv(cov).ravel().tolist(),
+                float(np.linalg.slogdet(cov)[1]), chi2_quantile(within, k))
+
+    return materialize(moments.mapInPandas(estimate, MODEL))
 
 
 def _moments(rows: DataFrame) -> DataFrame:
@@ -174,16 +182,17 @@ def fit_groups(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
     near = points.join(medians, "grp").withColumn("d2", spread)
     half = near.groupBy("grp").agg(F.percentile_approx("d2", 0.5, 1000).alias("edge"))
     core = near.join(half, "grp").where("d2 <= edge").select(*points.columns, F.lit(1).alias("start"))
-    models = materialize(_moments(points.withColumn("start", F.lit(0)).unionByName(core))
-                         .mapInPandas(_models, MODEL))
+    models = _models(_moments(points.withColumn("start", F.lit(0)).unionByName(core)), CORE_SHARE, REGULAR_SHARE)
     for _ in range(STEPS):
         ranked = points.join(models.drop("mid"), "grp").withColumn("d2", _distance([F.col(x) for x in X]))
         edges = ranked.groupBy("grp", "start").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("edge"))
         nearest = ranked.join(edges, ["grp", "start"]).where("d2 <= edge")
-        models = materialize(_moments(nearest).mapInPandas(_models, MODEL))
-    best = models.groupBy("grp").agg(F.min_by(F.struct("mid", "centre", "inverse", "cutoff"),
-                                              F.struct("logdet", "start")).alias("m"))
-    return membership, materialize(best.select("grp", "m.*"))
+        models = _models(_moments(nearest), CORE_SHARE, REGULAR_SHARE)
+    best = models.groupBy("grp").agg(F.min_by(F.struct("start", "centre", "inverse", "cutoff"),
+                                              F.struct("logdet", "start")).alias("m")).select("grp", "m.*")
+    regular = points.join(best, "grp").where(_distance([F.col(x) for x in X]) <= F.col("cutoff"))
+    final = _models(_moments(regular), REGULAR_SHARE, KEEP_PROBABILITY)
+    return membership, final.select("grp", "mid", "centre", "inverse", "cutoff")
 
 
 def judge(rows: DataFrame, membership: DataFrame, models: DataFrame) -> DataFrame:

@@ -42,6 +42,16 @@ def test_quality_rejects_symbol_noise_and_keeps_prose(spark):
     assert kept == set(range(400)) - noisy
 
 
+def test_quality_rejects_a_third_of_similar_bad_documents(spark):
+    # Made-up texts: from 400 on, about every third word carries a symbol.
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))
+    made = [(i, " ".join(word() + ("#" if i >= 400 and rng.random() < 0.35 else "") for _ in range(rng.randrange(60, 300))), "en", "s", 0)
+            for i in range(600)]
+    kept = {r.doc_id for r in quality.keep_regular(spark.createDataFrame(made, DOCUMENTS_SCHEMA)).collect()}
+    assert kept == set(range(400))
+
+
 def test_changed_questions_are_found_if_consistent(spark):
     question = "If Anna buys 12 apples for 3 dollars, how many apples does she keep when Anna gives 5 away?"
     items = spark.createDataFrame([(1, question), (2, None), (3, "Short one?")], "item_id long, text string")
