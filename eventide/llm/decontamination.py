@@ -2,9 +2,10 @@
 
 Texts are reduced to templates: numbers, names and units become typed placeholders, and case
 and punctuation go. Windows of consecutive template words are hashed and joined with those of
-the benchmark. Where a window matches, the whole question is laid over the document, and it
-counts as leaked if enough of the template agrees and every filled-in value of the question was
-replaced by one and the same value throughout.
+the benchmark. Where a window matches, the whole question is aligned with the document there,
+since a new value may have more or fewer words than the old one. It counts as leaked if enough of
+the template agrees and every name in the question was replaced by one and the same name
+throughout. Equal numbers may stand for different things, so each may change on its own.
 """
 
 from __future__ import annotations
@@ -23,18 +24,25 @@ MIN_SHARE = 0.6        # share of the question's template that must agree
 UNITS = ("mm|cm|m|km|g|kg|mg|t|ml|l|s|ms|min|h|hours?|days?|weeks?|months?|years?|minutes?|seconds?|miles?|feet|inch(?:es)?|"
          "pounds?|ounces?|litres?|liters?|meters?|metres?|grams?|dollars?|euros?|cents?|percent|%|€|\\$|°C|°F")
 NUMBER, NAME, UNIT = "<num>", "<name>", "<unit>"
+SLOTS = "array<struct<q: string, d: string, named: boolean>>"
 
 
 def _spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
 
 
+def _words(text: Column) -> Column:
+    """The text's words, separated by single spaces. A name of several words counts as one."""
+    return F.regexp_replace(_spaced(text), r"(?<=[\p{L}0-9,;>] )(\p{Lu}[\p{L}'’-]*) (?=\p{Lu}[^0-9 ]*(?: |$))", "$1\u0001")
+
+
 def template(text: Column) -> Column:
     """The text's template words, one for each of its words (an array; empty strings where a
-    word is punctuation only). A name is a capitalised word that does not start a sentence."""
-    filled = F.regexp_replace(_spaced(text), r"[^ ]*[0-9][^ ]*", NUMBER)
+    word is punctuation only). A name is a capitalised word that does not start a sentence, with
+    the capitalised words after it."""
+    filled = F.regexp_replace(_words(text), r"[^ ]*[0-9][^ ]*", NUMBER)
     filled = F.regexp_replace(filled, rf"(?<={NUMBER} )(?:{UNITS})(?=[.,;:!?]*(?: |$))", UNIT)
-    filled = F.regexp_replace(filled, r"(?<=[\p{L},;>] )\p{Lu}[\p{L}'’-]*", NAME)
+    filled = F.regexp_replace(filled, r"(?<=[\p{L},;>] )\p{Lu}[\p{L}'’\x01-]*", NAME)
     return F.split(F.lower(F.regexp_replace(filled, r"[^\p{L}<> ]+", "")), " ")
 
 
@@ -61,7 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     # A generator keeps the optimizer from repeating the template inside every window.
     items = materialize(benchmark.where("text IS NOT NULL").distinct().select(
-        "item_id", F.split(_spaced(F.col("text")), " ").alias("raw"), template(F.col("text")).alias("words")))
+        "item_id", F.split(_words(F.col("text")), " ").alias("raw"), template(F.col("text")).alias("words")))
     plain = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW_WORDS),
                             lambda w: (w != "") & ~w.startswith("<")))
     probes = materialize(_windows(items, 1, "item_id", "words").where(plain >= MIN_PLAIN_WORDS)
@@ -74,25 +82,57 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = broadcast_if_small(materialize(met.select("row").distinct()))
     texts = source.join(rows, "row").dropDuplicates(["row"]).select(
         "row", "doc_id", F.explode(F.array(F.struct(
-            F.split(_spaced(F.col("text")), " ").alias("raw"), template(F.col("text")).alias("words")))).alias("d"))
+            F.split(_words(F.col("text")), " ").alias("raw"), template(F.col("text")).alias("words")))).alias("d"))
+    n = F.size("words")
+    # Words by which the document may have run ahead of the question, or behind it, at its ends.
+    drift = F.floor(n / 4).cast("int") + 2
+    begin = F.greatest(F.col("shift") - drift, F.lit(0))
     laid = met.join(texts, "row").join(items, "item_id").select(
-        "row", "doc_id", "item_id", F.size("words").alias("n"),
-        # The part of the question that lies within the document, and the words under it.
-        *[F.slice(c, F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("words")).alias(f"q_{c}") for c in ("raw", "words")],
-        *[F.slice(F.col("d")[c], F.greatest("shift", F.lit(0)) + 1,
-                  F.size("words") + F.least("shift", F.lit(0))).alias(f"d_{c}") for c in ("raw", "words")])
-    same = F.filter(F.arrays_zip("q_words", "d_words", "q_raw", "d_raw"), lambda z: z["q_words"] == z["d_words"])
-    judged = laid.select("row", "doc_id", "item_id", "n", F.explode(F.array(same)).alias("same"))
-    slots = F.transform(F.filter("same", lambda z: z["q_words"].startswith("<")), lambda z: F.struct(
-        _value(z["q_raw"]).alias("q"), _value(z["d_raw"]).alias("d")))
-    judged = judged.select("row", "doc_id", "item_id", (F.size("same") / F.col("n")).alias("share"),
-                           F.array_distinct(slots).alias("slots"))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.q")))
+        "row", "doc_id", "item_id", n.alias("n"), drift.alias("drift"), (begin - F.col("shift") + drift).alias("lead"),
+        F.arrays_zip("words", "raw").alias("question"),
+        *[F.slice(F.col("d")[c], begin + 1, n + 2 * drift).alias(f"d_{c}") for c in ("raw", "words")])
+    judged = laid.select("row", "doc_id", "item_id", "n", F.explode(F.array(_alignment())).alias("best")).select(
+        "row", "doc_id", "item_id", (F.col("best.score") / F.col("n")).alias("share"), F.array_distinct("best.slots").alias("slots"))
+    names = F.filter("slots", lambda s: s["named"])
+    consistent = F.size(names) == F.size(F.array_distinct(F.transform(names, lambda s: s["q"])))
     changed = F.exists("slots", lambda s: s["q"] != s["d"])
     return (judged.where((F.col("share") >= MIN_SHARE) & consistent)
             .groupBy("row", "doc_id", "item_id").agg(F.max("share").alias("share"), F.min(changed).alias("changed")))
 
 
+def _alignment() -> Column:
+    """The best way to lay ``question`` over the document's words: ``score`` (template words that
+    agree, less one for every change of the shift between the two) and the ``slots`` filled.
+
+    One path is kept for every shift. At each word of the question a path goes on, or starts
+    again from the best one if that is ahead by more than the change costs.
+    """
+    def path(score: Column, slots: Column) -> Column:
+        return F.struct(score.cast("int").alias("score"), slots.cast(SLOTS).alias("slots"))
+
+    def ranked(paths: Column) -> Column:
+        return F.transform(F.array(paths), lambda p: F.struct(p.alias("paths"), F.array_max(p).alias("best")))[0]
+
+    def step(state: Column, word: Column) -> Column:
+        best, at, q = state["best"], word["at"], word["q"]
+
+        def go_on(before: Column, i: Column) -> Column:
+            d_raw = F.get("d_raw", i)
+            slot = F.struct(_value(q["raw"]).alias("q"), _value(d_raw).alias("d"), (q["words"] == NAME).alias("named"))
+            slots = F.when(q["words"].startswith("<"), F.concat(before["slots"], F.array(slot))).otherwise(before["slots"])
+            return F.when(F.get("d_words", i) == q["words"], path(before["score"] + 1, slots)).otherwise(before)
+
+        def advance(old: Column, shift: Column) -> Column:
+            before = F.when(best["score"] - 1 > old["score"], path(best["score"] - 1, best["slots"])).otherwise(old)
+            return F.transform(F.array(before), lambda b: go_on(b, at + shift - F.col("lead")))[0]
+
+        return ranked(F.transform(state["paths"], advance))
+
+    start = F.transform(F.sequence(F.lit(0), 2 * F.col("drift")), lambda _: path(F.lit(0), F.array()))
+    words = F.transform("question", lambda q, at: F.struct(q.alias("q"), at.alias("at")))
+    return F.aggregate(words, ranked(start), step, lambda state: state["best"])
+
+
 def _value(word: Column) -> Column:
     return F.lower(F.regexp_replace(word, r"^[^\p{L}0-9]+|[^\p{L}0-9%]+$", ""))
 

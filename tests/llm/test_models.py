@@ -64,6 +64,20 @@ def test_changed_questions_are_found_if_consistent(spark):
     assert {r.doc_id for r in decontamination.drop_leaks(docs, items).collect()} == {2, 3, 4, 5}
 
 
+def test_new_values_may_be_longer_and_independent(spark):
+    # Made-up questions, and the same with other values.
+    trip = ("a train to Paris leaves at noon with some people on board and half of them get off before the border "
+            "so how many of them are still on the train when it arrives")
+    fruit = "Tom has 2 apples in a basket and 2 pears in a bowl, so how many pieces of fruit are there?"
+    items = spark.createDataFrame([(1, trip), (2, fruit)], "item_id long, text string")
+    middle = trip.replace("half of them", "about one in four of them")
+    texts = [trip.replace("Paris", "New York"), middle, fruit.replace("2 apples", "3 apples").replace("2 pears", "5 pears"),
+             "so how many of them are still on the train when it arrives nobody here could ever say for certain"]
+    docs = spark.createDataFrame([(i, f"Intro words. And {t} More.") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.changed) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(0, 1, True), (1, 1, False), (2, 2, True)}
+
+
 def test_shortages_go_to_siblings_first(spark):
     # Source a of English is short; its share goes to b, not to German.
     leaves = spark.createDataFrame([("d", "en", "a", 10), ("d", "en", "b", 500), ("d", "de", "c", 500)],
