@@ -2,7 +2,7 @@
 
 Texts are reduced to templates: numbers, names and units become typed placeholders, and case
 and punctuation go. Windows of consecutive template words are hashed and joined with those of
-the benchmark. Where a window matches, the whole question is aligned with the document there,
+the benchmark; a question shorter than a window is one of its own length. Where a window matches, the whole question is aligned with the document there,
 since a new value may have more or fewer words than the old one. It counts as leaked if enough of
 the template agrees and every name in the question was replaced by one and the same name
 throughout. Equal numbers may stand for different things, so each may change on its own.
@@ -17,8 +17,7 @@ from eventide.llm.tables import broadcast_if_small, read_benchmark, read_documen
 from eventide.session import materialize
 
 WINDOW_WORDS = 10
-STRIDE = 5             # documents are probed at every fifth word, the benchmark at every word
-MIN_PLAIN_WORDS = 6    # a window of little but placeholders says nothing
+MIN_PLAIN_SHARE = 0.6  # a window of little but placeholders says nothing
 MIN_SHARE = 0.6        # share of the question's template that must agree
 
 UNITS = ("mm|cm|m|km|g|kg|mg|t|ml|l|s|ms|min|h|hours?|days?|weeks?|months?|years?|minutes?|seconds?|miles?|feet|inch(?:es)?|"
@@ -46,13 +45,20 @@ def template(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(filled, r"[^\p{L}<> ]+", "")), " ")
 
 
-def _windows(rows: DataFrame, stride: int, *keep: str) -> DataFrame:
-    """``keep``, ``at`` (first word, from 0) and ``h`` of the windows of ``words``."""
-    starts = F.when(F.size("words") >= WINDOW_WORDS,
-                    F.sequence(F.lit(0), F.size("words") - WINDOW_WORDS, F.lit(stride)))
-    found = F.transform(starts, lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice("words", i + 1, WINDOW_WORDS)).alias("h")))
-    return rows.select(*keep, F.explode(found).alias("w")).select(*keep, "w.at", "w.h")
+def _windows(rows: DataFrame, widths: list[Column], *keep: str) -> DataFrame:
+    """``keep``, ``at`` (first word, from 0), ``width`` and ``h`` of all windows of ``codes``, the
+    hashed template words."""
+    def of_width(width: Column) -> Column:
+        starts = F.when(F.size("codes") >= width, F.sequence(F.lit(0), F.size("codes") - width))
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("at"), width.alias("width"), F.xxhash64(F.slice("codes", i + 1, width)).alias("h")))
+
+    found = F.flatten(F.array_compact(F.array(*[of_width(w) for w in widths])))
+    return rows.select(*keep, F.explode(found).alias("w")).select(*keep, "w.*")
+
+
+def _codes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def _row_key() -> Column:
@@ -63,20 +69,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The leaked questions of every document: ``row`` (hash of doc_id and text), doc_id, item_id,
     ``share`` of the question's template found, and whether values were ``changed``.
 
-    NULL and short texts (documents or questions of fewer than ten words) match nothing. Rows
-    that are repeated are reported once. An empty benchmark or table gives no rows. Other columns
+    NULL texts and questions of little but numbers and names match nothing. A question of fewer
+    than ten words is found where its whole template occurs. Rows that are repeated are reported once. An empty benchmark or table gives no rows. Other columns
     are ignored.
     """
     # A generator keeps the optimizer from repeating the template inside every window.
     items = materialize(benchmark.where("text IS NOT NULL").distinct().select(
         "item_id", F.split(_words(F.col("text")), " ").alias("raw"), template(F.col("text")).alias("words")))
-    plain = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW_WORDS),
+    plain = F.size(F.filter(F.slice("words", F.col("at") + 1, F.col("width")),
                             lambda w: (w != "") & ~w.startswith("<")))
-    probes = materialize(_windows(items, 1, "item_id", "words").where(plain >= MIN_PLAIN_WORDS)
-                         .select("h", "item_id", F.col("at").alias("item_at")).distinct())
+    own_width = F.least(F.size("words"), F.lit(WINDOW_WORDS))
+    # Behind a heading without punctuation, the first word of a question looks like a name.
+    after_heading = F.concat(F.array(F.lit(NAME)), F.slice("words", 2, F.size("words")))
+    spelled = items.select("item_id", F.explode(F.array(F.col("words"), after_heading)).alias("words"))
+    probes = materialize(_windows(spelled.withColumn("codes", _codes(F.col("words"))), [own_width], "item_id", "words")
+                         .where(plain >= MIN_PLAIN_SHARE * F.col("width"))
+                         .select("h", "width", "item_id", F.col("at").alias("item_at")).distinct())
+    widths = [F.lit(r.width) for r in probes.select("width").distinct().collect()]  # at most WINDOW_WORDS
     source = docs.select("doc_id", "text", _row_key().alias("row"))
-    words = source.select("row", F.explode(F.array(template(F.col("text")))).alias("words"))
-    met = materialize(_windows(words, STRIDE, "row").join(broadcast_if_small(probes), "h")
+    codes = source.select("row", F.explode(F.array(_codes(template(F.col("text"))))).alias("codes"))
+    met = materialize(_windows(codes, widths or [F.lit(WINDOW_WORDS)], "row").join(broadcast_if_small(probes), ["h", "width"])
                       .select("row", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
     rows = broadcast_if_small(materialize(met.select("row").distinct()))
@@ -120,7 +132,8 @@ def _alignment() -> Column:
             d_raw = F.get("d_raw", i)
             slot = F.struct(_value(q["raw"]).alias("q"), _value(d_raw).alias("d"), (q["words"] == NAME).alias("named"))
             slots = F.when(q["words"].startswith("<"), F.concat(before["slots"], F.array(slot))).otherwise(before["slots"])
-            return F.when(F.get("d_words", i) == q["words"], path(before["score"] + 1, slots)).otherwise(before)
+            same = (F.get("d_words", i) == q["words"]) | ((at == 0) & (_value(d_raw) == _value(q["raw"])))
+            return F.when(same, path(before["score"] + 1, slots)).otherwise(before)
 
         def advance(old: Column, shift: Column) -> Column:
             before = F.when(best["score"] - 1 > old["score"], path(best["score"] - 1, best["slots"])).otherwise(old)

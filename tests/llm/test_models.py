@@ -78,6 +78,15 @@ def test_new_values_may_be_longer_and_independent(spark):
     assert found == {(0, 1, True), (1, 1, False), (2, 2, True)}
 
 
+def test_short_questions_are_found_at_every_position(spark):
+    questions = ["Which of these rivers is the longest one in the world?", "What colour is the sky?"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = ["so " * lead + q for q in questions for lead in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(99, "What colour is the sea?")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(i, i // 6) for i in range(12)}
+
+
 def test_shortages_go_to_siblings_first(spark):
     # Source a of English is short; its share goes to b, not to German.
     leaves = spark.createDataFrame([("d", "en", "a", 10), ("d", "en", "b", 500), ("d", "de", "c", 500)],
