@@ -22,7 +22,7 @@ from eventide.sources.tables import table_path
 ORDER = 5                # bytes per n-gram; shorter ones smooth the rarer contexts
 BACK_OFF = (5, 3, 1)
 SMOOTHING = 5.0          # weight of the next shorter n-gram, in observations
-MAX_NGRAMS = 4_000_000   # n-grams kept in the models; rarer ones count as equally likely in both
+SHARED_NGRAMS = 4_000_000  # most frequent n-grams, looked up in memory; all others are joined
 BATCH_BYTES = 8 << 20
 
 
@@ -86,8 +86,12 @@ def score_documents(docs: DataFrame, is_target: Column, keep: list[str]) -> Data
     uniform. Repeated rows count, and are scored, each time. An empty table gives no rows.
     """
     losses = loss_table(docs.select("text", F.coalesce(is_target, F.lit(False)).alias("is_target")))
-    # Bounded by MAX_NGRAMS: 16 bytes each.
-    table = losses.orderBy(F.desc("n"), "gram").limit(MAX_NGRAMS).drop("n").toPandas().sort_values("gram")
+    # Bounded by SHARED_NGRAMS: 24 bytes each.
+    table = losses.orderBy(F.desc("n"), "gram").limit(SHARED_NGRAMS).toPandas()
+    last = table.iloc[-1] if len(table) else {"n": 0, "gram": 0}
+    least, final = F.lit(int(last["n"])), F.lit(int(last["gram"]))
+    others = losses.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("gram") > final)))
+    table = table.sort_values("gram")
     grams, losses_of = table["gram"].to_numpy(), table[["target", "background"]].to_numpy(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((grams, losses_of))
 
@@ -98,19 +102,29 @@ def score_documents(docs: DataFrame, is_target: Column, keep: list[str]) -> Data
                 texts = [(t or "").encode() for t in rows["text"].where(rows["text"].notna(), None)]
                 found, first = _ngrams(texts)
                 sizes = np.array([len(t) for t in texts], np.int64)
-                means = np.full((len(texts), 2), np.nan)
+                sums, others = np.zeros((len(texts), 2)), [[]] * len(texts)
                 if len(found):
                     at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-                    loss = np.where((grams[at] == found)[:, None], losses_of[at], np.float32(8))
+                    known = grams[at] == found
                     some = sizes > 0
-                    means[some] = np.add.reduceat(loss, first[some], axis=0, dtype=np.float64) / sizes[some, None]
-                yield rows[keep].assign(n_tokens=sizes, target_loss=means[:, 0], background_loss=means[:, 1])
+                    sums[some] = np.add.reduceat(np.where(known[:, None], losses_of[at], np.float32(0)), first[some],
+                                                 axis=0, dtype=np.float64)
+                    rare = np.flatnonzero(~known)
+                    others = np.split(found[rare], np.searchsorted(rare, first[1:]))
+                yield rows[keep].assign(n_tokens=sizes, _target=sums[:, 0], _background=sums[:, 1], _others=others)
 
     columns = docs.select(*keep)
-    schema = ", ".join(f"`{n}` {t}" for n, t in columns.dtypes) + ", n_tokens long, target_loss double, background_loss double"
-    scored = docs.select(*keep, "text").mapInPandas(score, schema)
-    losses = [F.when(F.col("n_tokens") > 0, F.col(c)).alias(c) for c in ("target_loss", "background_loss")]
-    return scored.select(*keep, "n_tokens", *losses).withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    schema = ", ".join(f"`{n}` {t}" for n, t in columns.dtypes) + (
+        ", n_tokens long, _target double, _background double, _others array<long>")
+    # Stored with its row numbers, which would differ if the rows were computed again.
+    scored = materialize(docs.select(*keep, "text").mapInPandas(score, schema)
+                         .withColumn("_row", F.monotonically_increasing_id()))
+    rest = (scored.select("_row", F.explode("_others").alias("gram")).join(others, "gram").groupBy("_row")
+            .agg(F.sum("target").alias("_more_target"), F.sum("background").alias("_more_background")))
+    means = [F.when(F.col("n_tokens") > 0, (F.col(f"_{m}") + F.coalesce(f"_more_{m}", F.lit(0.0))) / F.col("n_tokens"))
+             .alias(f"{m}_loss") for m in ("target", "background")]
+    return scored.join(rest, "_row", "left").select(*keep, "n_tokens", *means).withColumn(
+        "difference", F.col("target_loss") - F.col("background_loss"))
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,16 @@ def test_target_text_scores_lower(spark):
     assert found[200].n_tokens == 0 and found[200].difference is None and found[201].difference is None
 
 
+def test_rare_wording_keeps_its_losses(spark, monkeypatch):
+    texts = ["the cat sat on the mat " * 3, "zq xv kj", "", None, "the cat sat", "zq xv kj"]
+    docs = spark.createDataFrame([(i, t, i % 2 == 0) for i, t in enumerate(texts)], "doc_id long, text string, good boolean")
+    score = lambda: {r.doc_id: r.difference for r in crossentropy.score_documents(docs, F.col("good"), ["doc_id"]).collect()
+                     if r.n_tokens}
+    whole = score()
+    monkeypatch.setattr(crossentropy, "SHARED_NGRAMS", 5)
+    assert score() == pytest.approx(whole, rel=1e-6) and whole[1] > 0.1
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 130)]
