@@ -23,7 +23,7 @@ ORDER = 5                # bytes per n-gram; shorter ones smooth the rarer conte
 BACK_OFF = (5, 3, 1)
 SMOOTHING = 5.0          # weight of the next shorter n-gram, in observations
 SHARED_NGRAMS = 4_000_000  # most frequent n-grams, looked up in memory; all others are joined
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def _ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +77,33 @@ def loss_table(docs: DataFrame) -> DataFrame:
         "gram", "n", *[(-F.log2(f"p_{m}")).cast("float").alias(m) for m in models]))
 
 
+def _shared_from(losses: DataFrame) -> int:
+    """The count from which on at most SHARED_NGRAMS n-grams are as frequent."""
+    # Four groups of counts for every power of two.
+    groups = losses.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n").alias("least"), F.count("*").alias("held"))
+    held, least = 0, 1 << 62
+    for row in groups.orderBy(F.desc("least")).collect():
+        held += row["held"]
+        if held > SHARED_NGRAMS:
+            break
+        least = row["least"]
+    return least
+
+
+def _packed(losses: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams in order and their losses under both models. They are packed where they lie, and
+    take 16 bytes each on their way to the driver."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pd.DataFrame({"grams": [pdf["gram"].to_numpy(np.int64).tobytes()],
+                                "losses": [pdf[["target", "background"]].to_numpy(np.float32).tobytes()]})
+
+    parts = losses.select("gram", "target", "background").mapInPandas(pack, "grams binary, losses binary").collect()
+    grams = np.frombuffer(b"".join(p["grams"] for p in parts), np.int64)
+    order = np.argsort(grams)
+    return grams[order], np.frombuffer(b"".join(p["losses"] for p in parts), np.float32).reshape(-1, 2)[order]
+
+
 def score_documents(docs: DataFrame, is_target: Column, keep: list[str]) -> DataFrame:
     """``keep`` columns of every document with ``n_tokens``, ``target_loss``, ``background_loss``
     (bits per byte) and ``difference`` (target minus background).
@@ -86,13 +113,9 @@ def score_documents(docs: DataFrame, is_target: Column, keep: list[str]) -> Data
     uniform. Repeated rows count, and are scored, each time. An empty table gives no rows.
     """
     losses = loss_table(docs.select("text", F.coalesce(is_target, F.lit(False)).alias("is_target")))
-    # Bounded by SHARED_NGRAMS: 24 bytes each.
-    table = losses.orderBy(F.desc("n"), "gram").limit(SHARED_NGRAMS).toPandas()
-    last = table.iloc[-1] if len(table) else {"n": 0, "gram": 0}
-    least, final = F.lit(int(last["n"])), F.lit(int(last["gram"]))
-    others = losses.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("gram") > final)))
-    table = table.sort_values("gram")
-    grams, losses_of = table["gram"].to_numpy(), table[["target", "background"]].to_numpy(np.float32)
+    least = _shared_from(losses)
+    others = losses.where(F.col("n") < least)
+    grams, losses_of = _packed(losses.where(F.col("n") >= least))
     shared = docs.sparkSession.sparkContext.broadcast((grams, losses_of))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,7 +126,8 @@ def score_documents(docs: DataFrame, is_target: Column, keep: list[str]) -> Data
                 found, first = _ngrams(texts)
                 sizes = np.array([len(t) for t in texts], np.int64)
                 sums, others = np.zeros((len(texts), 2)), [[]] * len(texts)
-                if len(found):
+                others = np.split(found, first[1:]) if not len(grams) else others
+                if len(found) and len(grams):
                     at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
                     known = grams[at] == found
                     some = sizes > 0
