@@ -21,11 +21,12 @@ def parse_object(text: Column) -> Column:
 
     The first non-blank character must be ``{`` and nothing may follow the object. The parser
     ignores what follows a value, so the text is parsed as the first of exactly two elements of
-    an array. Arrays, scalars, truncated text, invalid UTF-8 and NULL all give NULL.
+    an array; the second is a hash of the text, which no text can end with by itself. Arrays, scalars, truncated text, invalid UTF-8 and NULL all give NULL.
     """
     usable = text.rlike(r"\A[ \t\r\n]*\{") & F.is_valid_utf8(text)
-    pair = F.when(usable, F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]"))))
-    alone = F.try_variant_get(pair, "$[1]", "int").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    end = F.xxhash64(text)
+    pair = F.when(usable, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]"))))
+    alone = (F.try_variant_get(pair, "$[1]", "bigint") == end) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 

@@ -29,6 +29,10 @@ LOG_RECORD_SCHEMA = StructType([
     StructField("id.resp_p", LongType()),
     StructField("orig_bytes", LongType()),
     StructField("resp_bytes", LongType()),
+    StructField("conn_state", StringType()),
+    StructField("query", StringType()),
+    StructField("host", StringType()),
+    StructField("server_name", StringType()),
 ])
 
 # Output column names for JSON names that are not valid plain identifiers.

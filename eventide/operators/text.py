@@ -6,10 +6,11 @@ so frequent words (a hot key) cost one row per task, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.tokens import NON_WORD, verbatim_tokens, word_tokens
+from eventide.session import materialize
 
 
 def word_token_rows(df: DataFrame, line_col: str = "value", keep=(), separator: str = NON_WORD,
@@ -62,6 +63,19 @@ def distinct_lines(df: DataFrame, line_col: str = "value") -> DataFrame:
     return df.select(F.col(line_col).alias("value")).distinct()
 
 
+def keywords(df: DataFrame, document: str, line_col: str = "value", top: int = 10) -> DataFrame:
+    """The ``top`` words of every document that are frequent in it and rare across the others:
+    occurrences times the logarithm of how many documents there are for each that holds the word,
+    rounded to 6 decimals. Equal scores rank by word; words of all documents are left out."""
+    # Counted once: all that follows works on one row per document and word.
+    counts = materialize(word_counts(df, line_col, by=[document]))
+    documents = counts.select(document).distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("held")).where(F.col("held") < documents)
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("count") * F.log(F.lit(documents) / F.col("held")), 6))
+    place = F.row_number().over(Window.partitionBy(document).orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", place).where(F.col("rank") <= top).select(document, "rank", "word", "count", "score")
+
+
 def write_word_count_lines(counts: DataFrame, path: str) -> None:
     """Write ``word count`` lines (one space, no header, no quoting) as text files."""
     (counts.select(F.concat_ws(" ", F.col("word"), F.col("count").cast("string")).alias("value"))

@@ -15,7 +15,7 @@ from eventide.operators import patterns as P
 from eventide.operators.decode import OK, decode_shop_events
 from eventide.operators.watermarks import late_for_pattern, late_for_window, sequence_watermark
 from eventide.operators.windows import amount_stats, running_stats, tumbling, with_window
-from eventide.session import new_run_dir
+from eventide.session import materialize, new_run_dir
 from eventide.sources.tables import read_table
 
 SHOP_DELAY_MS = 10_000     # 10 s of tolerated disorder
@@ -32,8 +32,13 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_shop_events(read_table(spark, data_dir, "shop_events"))
 
 
+def narrow_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded events without the raw payload, which can be long."""
+    return events(spark, data_dir).drop("received_at", "payload")
+
+
 def timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events(spark, data_dir).where(F.col("status") == OK)
+    return narrow_events(spark, data_dir).where(F.col("status") == OK)
 
 
 def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,7 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the 10-second watermark it met in arrival order (largest earlier
     event time minus 10 s; rows without a time do not move it)."""
-    return sequence_watermark(events(spark, data_dir), ["arrival_no"], "event_ts", SHOP_DELAY_MS)
+    return sequence_watermark(narrow_events(spark, data_dir), ["arrival_no"], "event_ts", SHOP_DELAY_MS)
 
 
 def decode_shop_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +94,8 @@ def late_shop_rows(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     unchanged to their own table."""
     rows = with_watermark(spark, data_dir).where(F.col("status") == OK)
     late = rows.where(late_for_pattern(F.col("event_ts"), F.col("watermark")))
+    payloads = read_table(spark, data_dir, "shop_events").select("arrival_no", "payload")
+    late = payloads.join(materialize(late.select("arrival_no", "event_ts", "watermark")), "arrival_no")
     out_dir = out_dir or new_run_dir(spark, "late_shop_rows") + "/late"
     late.select("arrival_no", "payload", "event_ts", "watermark").write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
@@ -244,6 +251,11 @@ LATE_SHOP_ROWS_SQL = f"select arrival_no, payload, event_ts, watermark from ({WA
 
 STREAM_LATE_SHOP_ROWS_SQL = f"select arrival_no, payload from ({WATERMARKED_SQL}) where late"
 
+STREAM_UNIQUE_SHOP_EVENTS_SQL = f"""
+select arrival_no, event_ts, payload from ({WATERMARKED_SQL}) where not late
+qualify row_number() over (partition by payload order by arrival_no) = 1
+"""
+
 LATE_WINDOW_ROWS_SQL = f"""
 select arrival_no, event_ts, make_timestamp(win_ms * 1000) as window_start, watermark
 from ({WATERMARKED_SQL}) where late_2s

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import text as T
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
+from eventide.sources.text import read_lines
 
 TOKEN_VIEW = "tokens"
 
@@ -30,9 +31,25 @@ def word_count_file_job(spark: SparkSession, data_dir: str, out_dir: str | None
     counts = word_count(spark, data_dir)
     out_dir = out_dir or new_run_dir(spark, "word_count_file_job") + "/out"
     T.write_word_count_lines(counts, out_dir)
-    written = spark.read.text(out_dir)
+    return written_counts(spark, out_dir)
+
+
+def written_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts in a folder of ``word count`` lines."""
     parts = F.split(F.col("value"), " ", 2)
-    return written.select(parts.getItem(0).alias("word"), parts.getItem(1).cast("long").alias("count"))
+    return read_lines(spark, path).select(parts.getItem(0).alias("word"), parts.getItem(1).cast("long").alias("count"))
+
+
+def word_count_path_job(spark: SparkSession, in_path: str, out_path: str) -> DataFrame:
+    """Count the normalised words of the text file, or of all text files in the folder, at ``in_path``
+    and write them as ``word count`` lines to the new folder ``out_path``; returns what was written."""
+    T.write_word_count_lines(T.word_counts(read_lines(spark, in_path)), out_path)
+    return written_counts(spark, out_path)
+
+
+def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ten most telling words."""
+    return T.keywords(lines(spark, data_dir).select("doc_path", "value"), "doc_path")
 
 
 def verbatim_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +119,12 @@ from (select line_id, unnest(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]+
       from text_lines where value is not null)
 where word <> ''
 """
+
+DOCUMENT_KEYWORDS_SQL = f"""
+with counts as ({WORD_COUNT_BY_DOC_SQL}),
+spread as (select word, count(*) as held from counts group by word),
+scored as (select doc_path, word, count, held, (select count(distinct doc_path) from counts) as n from counts join spread using (word))
+select doc_path, cast(row_number() over (partition by doc_path order by round(count * ln(n / held), 6) desc, word) as integer) as rank,
+       word, count, round(count * ln(n / held), 6) as score
+from scored where held < n qualify rank <= 10
+"""

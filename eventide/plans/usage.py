@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.times import date_at_offset, day_end_ms, day_start_ms
 from eventide.operators import ranges as R
 from eventide.operators import scans
+from eventide.operators.islands import islands
 from eventide.session import materialize
 from eventide.sources.tables import read_table
 
@@ -144,3 +145,28 @@ select account,
 from swept group by account
 having sum(case when active >= 2 and next_t is not null then (epoch_us(next_t) - epoch_us(t)) / 1000000.0 else 0 end) > 0
 """
+
+
+def continuous_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's overlapping or touching periods merged into stretches, with their number and
+    length, so that no time is counted twice."""
+    valid = R.valid_ranges(periods(spark, data_dir), "start_at", "end_at").select("account", "period_id", "start_at", "end_at")
+    merged = islands(valid, ["account"], F.unix_micros("start_at"), F.unix_micros("end_at"), "period_id", "stretch")
+    stretches = merged.groupBy("account", "stretch").agg(
+        F.min("start_at").alias("stretch_start"), F.max("end_at").alias("stretch_end"), F.count("*").alias("periods"))
+    length = (F.unix_micros("stretch_end") - F.unix_micros("stretch_start")) / 1_000_000
+    return stretches.drop("stretch").withColumn("seconds", length)
+
+
+# A stretch starts where no other period of the account covers or touches the start from before.
+CONTINUOUS_USAGE_SQL = """
+with valid as (select * from usage_periods where start_at is not null and end_at > start_at),
+firsts as (
+  select distinct account, start_at from valid a where not exists (
+    select 1 from valid b where b.account = a.account and b.start_at < a.start_at and b.end_at >= a.start_at)
+)
+select f.account, f.start_at as stretch_start, max(v.end_at) as stretch_end, count(*) as periods,
+       (epoch_us(max(v.end_at)) - epoch_us(f.start_at)) / 1000000.0 as seconds
+from valid v asof join firsts f on v.account = f.account and v.start_at >= f.start_at
+group by f.account, f.start_at
+"""

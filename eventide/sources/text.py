@@ -8,6 +8,7 @@ from eventide.session import prepare
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files at ``path`` (column ``value``)."""
+    """One row per line (column ``value``) of the text file at ``path``, or of all files in that
+    folder. Only a line feed ends a line."""
     prepare(spark)
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n")

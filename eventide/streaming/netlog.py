@@ -6,8 +6,9 @@ offset)``, and across batches by the largest offset already delivered per topic
 it). The only state this needs is one number per partition.
 
 Watermark jobs carry, per topic partition, the largest event time seen so far; the watermark
-of a record is the smallest of these (over the partitions seen) minus 2,001 ms, advanced
-after every record. A record at or below the watermark after a batch (``W``) keeps its place
+of a record is the smallest of these minus 2,001 ms, advanced after every record. It waits for
+every partition of a list: by default those that hold timed records in the stored table, or for
+another source those given as ``partitions`` (else those seen so far). A record at or below the watermark after a batch (``W``) keeps its place
 in event-time order, since later on-time records are all above ``W``.
 """
 
@@ -24,6 +25,7 @@ from eventide.operators.decode import BAD_JSON, BAD_TIME, OK, decode_log_records
 from eventide.operators.routing import route_where
 from eventide.operators.watermarks import MILLIS, late_for_pattern, late_for_window, source_min_watermark
 from eventide.operators.windows import with_window
+from eventide.plans.topic import timed_partitions
 from eventide.plans.netlog import CONN, GAP_SECONDS, LOG_DELAY_MS, PAIR_ORDER, PAIR_PAYLOAD, SENSOR_WINDOW_SECONDS
 from eventide.session import materialize
 from eventide.sources.tables import read_table
@@ -48,6 +50,22 @@ def _input(spark: SparkSession, data_dir: str, source: DataFrame | None) -> Data
 
 
 
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Offset ranges with those that touch made one (a stretch has a bounded number of them)."""
+    earlier = Window.partitionBy("topic", "partition", "stretch").orderBy("low")
+    begins = F.col("low") > F.max("high").over(earlier.rowsBetween(Window.unboundedPreceding, -1)) + 1
+    numbered = ranges.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int")).withColumn("run", F.sum("begins").over(earlier))
+    return numbered.groupBy("topic", "partition", "stretch", "run").agg(
+        F.min("low").alias("low"), F.max("high").alias("high")).select(*DELIVERED.fieldNames())
+
+
+def _known(spark: SparkSession, data_dir: str, source: DataFrame | None, partitions: DataFrame | None) -> DataFrame:
+    """The partitions that the watermark waits for, with no event time yet."""
+    if partitions is None:
+        partitions = timed_partitions(spark, data_dir) if source is None else spark.createDataFrame([], "partition int")
+    return materialize(partitions.select("partition", F.lit(None).cast("long").alias("max_us")).distinct())
+
+
 def _fresh(batch: DataFrame, tables: BatchTables, batch_id: int, columns) -> DataFrame:
     """Records of the batch delivered for the first time (``columns`` kept). The offsets of each
     partition may arrive in any order across batches; exact ranges of them are carried."""
@@ -61,14 +79,14 @@ def _fresh(batch: DataFrame, tables: BatchTables, batch_id: int, columns) -> Dat
     place = F.row_number().over(Window.partitionBy("topic", "partition", "stretch").orderBy("offset"))
     ranges = (rows.select(*record, "stretch", (F.col("offset") - place).alias("run"))
               .groupBy("topic", "partition", "stretch", "run").agg(F.min("offset").alias("low"), F.max("offset").alias("high")))
-    tables.save("delivered", batch_id, seen.unionByName(ranges.drop("run")))
+    tables.save("delivered", batch_id, _merged(seen.unionByName(ranges.drop("run"))))
     rows = rows.drop("stretch")
     return rows
 
 
-def _tag(timed: DataFrame, tables: BatchTables, batch_id: int):
+def _tag(timed: DataFrame, tables: BatchTables, batch_id: int, known: DataFrame):
     """Watermark of every timed record, and the watermark after the batch (a Column)."""
-    carried = tables.load("maxev", batch_id, MAXEV)
+    carried = tables.load("maxev", batch_id, MAXEV).unionByName(known).groupBy("partition").agg(F.max("max_us").alias("max_us"))
     tagged = materialize(source_min_watermark(timed, "partition", "timestamp", "offset", "event_ts",
                                               LOG_DELAY_MS, initial=carried))
     maxev = (carried.unionByName(timed.groupBy("partition").agg(F.max(F.unix_micros("event_ts")).alias("max_us")))
@@ -182,14 +200,15 @@ def _timed_batch(batch, tables, batch_id, fields, extra=()):
 
 
 def stream_tag_late_logs(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-        source: DataFrame | None = None) -> DataFrame:
+        source: DataFrame | None = None, partitions: DataFrame | None = None) -> DataFrame:
     """Divert records late against the per-partition watermark, unchanged, to their own
     table; on-time records go on to an on-time table for matching."""
     run_dir, checkpoint, tables = job_folders(spark, "stream_tag_late_logs", run_dir)
+    known = _known(spark, data_dir, source, partitions)
 
     def handle(batch, batch_id):
         rows = _timed_batch(batch, tables, batch_id, [])
-        tagged, _ = _tag(rows.where(F.col("status") == OK), tables, batch_id)
+        tagged, _ = _tag(rows.where(F.col("status") == OK), tables, batch_id, known)
         late = late_for_pattern(F.col("event_ts"), F.col("watermark"))
         tables.emit("late", batch_id, tagged.where(late).select(*ROUTED.fieldNames()))
         tables.emit("on_time", batch_id, tagged.where(~late).select(*ROUTED.fieldNames(), "event_ts"))
@@ -210,13 +229,14 @@ def _sensor_rows(df: DataFrame) -> DataFrame:
 
 
 def stream_sensor_window_count(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-        source: DataFrame | None = None) -> DataFrame:
+        source: DataFrame | None = None, partitions: DataFrame | None = None) -> DataFrame:
     """One final record count per sensor and closed 5-second window."""
     run_dir, checkpoint, tables = job_folders(spark, "stream_sensor_window_count", run_dir)
+    known = _known(spark, data_dir, source, partitions)
 
     def handle(batch, batch_id):
         rows = _timed_batch(batch, tables, batch_id, [], extra=["key"])
-        tagged, sealed = _tag(rows.where(F.col("status") == OK), tables, batch_id)
+        tagged, sealed = _tag(rows.where(F.col("status") == OK), tables, batch_id, known)
         kept = (with_window(tagged, "event_ts", SENSOR_WINDOW_SECONDS)
                 .where(~late_for_window(F.col("window_end"), F.col("watermark")) & F.col("key").isNotNull())
                 .withColumn("sensor", F.col("key").cast("string")))
@@ -264,8 +284,9 @@ def _pair_rows(paired: DataFrame) -> DataFrame:
 
 
 def _conn_job(spark, data_dir, job, run_dir, keyed: bool, step, flush, out_name, out_schema, side_outputs=False,
-              source=None):
+              source=None, partitions=None):
     """Shared runner of the bro_conn pattern jobs over the on-time stream."""
+    known = _known(spark, data_dir, source, partitions)
     run_dir, checkpoint, tables = job_folders(spark, job, run_dir)
 
     def handle(batch, batch_id):
@@ -273,7 +294,7 @@ def _conn_job(spark, data_dir, job, run_dir, keyed: bool, step, flush, out_name,
         if side_outputs:
             bad = rows.where(F.col("status").isin(BAD_JSON, BAD_TIME))
             tables.emit("bad", batch_id, bad.select(*BAD.fieldNames()))
-        tagged, sealed = _tag(rows.where(F.col("status") == OK), tables, batch_id)
+        tagged, sealed = _tag(rows.where(F.col("status") == OK), tables, batch_id, known)
         conn = route_where(tagged, F.col("sys_log_type"), CONN)
         if keyed:
             conn = conn.where(F.col("type").isNotNull())
@@ -307,26 +328,26 @@ def _pairs_step(keys):
 
 
 def stream_log_pairs_by_type(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-        source: DataFrame | None = None) -> DataFrame:
+        source: DataFrame | None = None, partitions: DataFrame | None = None) -> DataFrame:
     """Within each connection type, every on-time bro_conn record paired with the next one."""
     step, flush = _pairs_step(["type"])
     _, out = _conn_job(spark, data_dir, "stream_log_pairs_by_type", run_dir, True, step, flush, "pairs", PAIRS,
-                       source=source)
+                       source=source, partitions=partitions)
     return out
 
 
 def conn_log_pattern_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-        source: DataFrame | None = None) -> DataFrame:
+        source: DataFrame | None = None, partitions: DataFrame | None = None) -> DataFrame:
     """The log pattern job: flag bad records (raw text kept), divert late bro_conn records
     unchanged, and pair every on-time bro_conn record with the next one in event time."""
     step, flush = _pairs_step([])
     _, out = _conn_job(spark, data_dir, "conn_log_pattern_job", run_dir, False, step, flush, "pairs", PAIRS,
-                       side_outputs=True, source=source)
+                       side_outputs=True, source=source, partitions=partitions)
     return out.drop("type")
 
 
 def stream_conn_log_gaps(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-        source: DataFrame | None = None) -> DataFrame:
+        source: DataFrame | None = None, partitions: DataFrame | None = None) -> DataFrame:
     """bro_conn records not followed within 60 s by another on-time record of their type,
     reported once the watermark passes (or when the input ends)."""
     limit = F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")
@@ -347,5 +368,5 @@ def stream_conn_log_gaps(spark: SparkSession, data_dir: str, run_dir: str | None
         return gaps(_pairs(pool, ["type"]))
 
     _, out = _conn_job(spark, data_dir, "stream_conn_log_gaps", run_dir, True, step, flush, "gaps", GAPS,
-                       source=source)
+                       source=source, partitions=partitions)
     return out

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from eventide.session import is_folder, is_missing_path, new_run_dir, prepare
+from eventide.session import is_folder, is_missing_path, new_run_dir, prepare, work_root
 from eventide.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
@@ -18,6 +20,40 @@ BATCH = "batch_id"
 REPLAY_BATCH_BYTES = 8 * 1024 ** 3
 
 
+# The column that rows arrive by. Jobs that follow a watermark need their files in this order.
+ARRIVAL = {"shop_events": "arrival_no", "netlog_records": "timestamp"}
+
+
+def in_arrival_order(spark: SparkSession, path: str, table: str) -> str:
+    """``path``, or the folder of a copy whose files can be replayed in arrival order.
+
+    A file stream takes files by their modification time. If that is not the order in which their
+    rows arrived, or if files overlap, the rows are written again, cut into ranges of arrival. A run
+    that is resumed finds the same copy as long as the files are the same."""
+    arrival = ARRIVAL[table]
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    files = rows.groupBy(F.col("_metadata.file_path")).agg(
+        F.min(arrival).alias("low"), F.max(arrival).alias("high"),
+        F.max("_metadata.file_modification_time").alias("written")).orderBy("low", "high").collect()
+    if all(a["high"] < b["low"] and a["written"] < b["written"] for a, b in zip(files, files[1:])):
+        return path
+    name = hashlib.sha256(repr(sorted((f["file_path"], f["written"]) for f in files)).encode()).hexdigest()[:32]
+    copy = f"{work_root(spark)}/arrival_order/{name}"
+    if not is_folder(spark, copy):
+        rows.repartitionByRange(len(files), arrival).write.parquet(copy)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(copy)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = lambda: sorted((f.getPath().getName(), f) for f in system.listStatus(folder) if f.getPath().getName().startswith("part-"))
+    sorted_times = lambda: all(a[1].getModificationTime() < b[1].getModificationTime() for a, b in zip(parts(), parts()[1:]))
+    if not sorted_times():
+        latest = max(f.getModificationTime() for _, f in parts())
+        for i, (_, part) in enumerate(parts()):
+            system.setTimes(part.getPath(), latest + i, -1)
+    if not sorted_times():
+        raise RuntimeError(f"{path} is not stored in arrival order, and {copy} lies where file times can't be set")
+    return copy
+
+
 def replay(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None,
            max_bytes_per_trigger: int | None = REPLAY_BATCH_BYTES) -> DataFrame:
     """Stored table files read as a stream in bounded batches (whole files per batch, up to
@@ -27,7 +63,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
     if is_folder(spark, path):
         # A table folder of part files: every part file is replayed.
-        folder, pattern = path, "*.parquet"
+        folder, pattern = in_arrival_order(spark, path, table) if table in ARRIVAL else path, "*.parquet"
     else:
         # A single table file among others: a file stream needs its folder and a name filter.
         folder, pattern = data_dir, f"{table}.parquet"

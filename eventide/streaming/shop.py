@@ -53,9 +53,11 @@ def _carried_max(tables: BatchTables, batch_id: int) -> int | None:
 
 
 def _tag(batch: DataFrame, tables: BatchTables, batch_id: int):
-    """Decode a batch and add each row's watermark; returns (rows, new carried max in us)."""
+    """Decode a batch and add each row's watermark; returns (rows, new carried max in us). The raw
+    payload, which can be long, is left out but for its hash."""
     carried = _carried_max(tables, batch_id)
-    rows = sequence_watermark(decode_shop_events(batch), ["arrival_no"], "event_ts", SHOP_DELAY_MS,
+    decoded = decode_shop_events(batch).withColumn("payload_hash", F.sha2("payload", 256)).drop("payload", "received_at")
+    rows = sequence_watermark(decoded, ["arrival_no"], "event_ts", SHOP_DELAY_MS,
                               initial_max_us=carried)
     rows = materialize(rows)
     batch_max = rows.agg(F.max(F.unix_micros("event_ts")).alias("m")).collect()[0]["m"]
@@ -63,6 +65,11 @@ def _tag(batch: DataFrame, tables: BatchTables, batch_id: int):
     return rows, new_max
 
 
+def _with_payload(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fetch the raw payload of some rows of the batch."""
+    return materialize(rows).join(batch.select("arrival_no", "payload"), "arrival_no")
+
+
 def _save_max(tables: BatchTables, batch_id: int, new_max: int | None) -> None:
     tables.save("max", batch_id, tables.spark.createDataFrame([(new_max,)], MAX_SCHEMA))
 
@@ -101,7 +108,7 @@ def stream_late_shop_rows(spark: SparkSession, data_dir: str, run_dir: str | Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows, new_max = _tag(batch, tables, batch_id)
         late = rows.where((F.col("status") == OK) & late_for_pattern(F.col("event_ts"), F.col("watermark")))
-        tables.emit("late", batch_id, late.select("arrival_no", "payload"))
+        tables.emit("late", batch_id, _with_payload(late.select("arrival_no"), batch))
         _save_max(tables, batch_id, new_max)
         tables.commit(batch_id)
 
@@ -110,6 +117,36 @@ def stream_late_shop_rows(spark: SparkSession, data_dir: str, run_dir: str | Non
                                              StructField("payload", StringType())])).drop("batch_id")
 
 
+SEEN = StructType([StructField("payload_hash", StringType()), StructField("event_ts", TimestampType())])
+UNIQUE = StructType([StructField("arrival_no", LongType()), StructField("event_ts", TimestampType()),
+                     StructField("payload", StringType())])
+
+
+def stream_unique_shop_events(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+        source: DataFrame | None = None) -> DataFrame:
+    """Pass each on-time event on once, though producers send it again: of equal payloads, the first
+    to arrive. Rows without a valid time go to the ``quarantine`` table.
+
+    Copies have the same event time. So once the watermark has passed an event its copies are late,
+    and the hashes that must be kept are those of the last few seconds of event time."""
+    run_dir, checkpoint, tables = job_folders(spark, "stream_unique_shop_events", run_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, new_max = _tag(batch, tables, batch_id)
+        tables.emit("quarantine", batch_id, _with_payload(rows.where(F.col("status") != OK).select("arrival_no", "status"), batch))
+        on_time = rows.where((F.col("status") == OK) & ~late_for_pattern(F.col("event_ts"), F.col("watermark")))
+        first = on_time.groupBy("payload_hash").agg(F.min(F.struct("arrival_no", "event_ts")).alias("event")).select("payload_hash", "event.*")
+        seen = tables.load("seen", batch_id, SEEN)
+        fresh = materialize(first.join(seen, "payload_hash", "left_anti"))
+        tables.emit("unique", batch_id, _with_payload(fresh.select("arrival_no", "event_ts"), batch))
+        tables.save("seen", batch_id, seen.unionByName(fresh.select(*SEEN.fieldNames())).where(_unsealed(_sealed_before(new_max))))
+        _save_max(tables, batch_id, new_max)
+        tables.commit(batch_id)
+
+    run_batches(_input(spark, data_dir, source), handle, checkpoint)
+    return tables.output("unique", UNIQUE).drop("batch_id")
+
+
 # -- windows emitted once --------------------------------------------------------------------
 
 def _window_job(spark, data_dir, job, size_seconds, keys, value_col, run_dir, source=None):

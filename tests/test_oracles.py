@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from eventide.plans import netlog, shop, text, usage
+from eventide.plans import hosts, netlog, sales, shop, text, topic, usage
 from eventide.streaming import shop as shop_stream
 from eventide.streaming import text as text_stream
 
@@ -39,6 +39,7 @@ CASES = [
     (shop.late_shop_rows, shop.LATE_SHOP_ROWS_SQL),
     (shop.late_window_rows, shop.LATE_WINDOW_ROWS_SQL),
     (shop_stream.order_running_mean_job, shop.ORDER_RUNNING_MEAN_SQL),
+    (shop_stream.stream_unique_shop_events, shop.STREAM_UNIQUE_SHOP_EVENTS_SQL),
     (shop_stream.stream_order_then_pay, shop.STREAM_ORDER_THEN_PAY_SQL),
     (shop.order_then_pay_adjacent, shop.ORDER_THEN_PAY_ADJACENT_SQL),
     (shop.order_pay_delay_by_user, shop.ORDER_PAY_DELAY_BY_USER_SQL),
@@ -52,6 +53,16 @@ CASES = [
     (netlog.silent_sensors, netlog.SILENT_SENSORS_SQL),
     (shop.order_funnel_by_hour, shop.ORDER_FUNNEL_BY_HOUR_SQL),
     (usage.usage_overlap_by_account, usage.USAGE_OVERLAP_BY_ACCOUNT_SQL),
+    (usage.continuous_usage, usage.CONTINUOUS_USAGE_SQL),
+    (text.document_keywords, text.DOCUMENT_KEYWORDS_SQL),
+    (topic.topic_partition_audit, topic.TOPIC_PARTITION_AUDIT_SQL),
+    (sales.user_visits, sales.USER_VISITS_SQL),
+    (sales.daily_net_sales, sales.DAILY_NET_SALES_SQL),
+    (sales.late_window_corrections, sales.LATE_WINDOW_CORRECTIONS_SQL),
+    (sales.buyer_retention, sales.BUYER_RETENTION_SQL),
+    (hosts.web_request_lookups, hosts.WEB_REQUEST_LOOKUPS_SQL),
+    (hosts.host_inventory, hosts.HOST_INVENTORY_SQL),
+    (hosts.failed_connection_runs, hosts.FAILED_CONNECTION_RUNS_SQL),
 ]
 
 

@@ -1,6 +1,7 @@
 """Streams equal tables, across several micro-batches and a restart (the shop events below
 are made up for the test)."""
 
+import datetime as dt
 import json
 import os
 import random
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 from eventide.operators import patterns as P
 from eventide.operators.watermarks import late_for_pattern
+from eventide.plans import netlog as netlog_plans
 from eventide.plans import shop as shop_plans
-from eventide.sources.tables import SHOP_SCHEMA
+from eventide.plans.topic import timed_partitions
+from eventide.sources.tables import NETLOG_SCHEMA, SHOP_SCHEMA
+from eventide.streaming import netlog as LS
 from eventide.streaming import shop as S
 from eventide.streaming import text as ST
 from eventide.streaming.runner import replay
@@ -35,10 +39,10 @@ def make_events(n=400, seed=5):
     return rows
 
 
-def write_in_files(spark, folder, rows, files=3):
+def write_in_files(spark, folder, rows, files=3, reverse=False):
     path = os.path.join(folder, "shop_events.parquet")
     size = len(rows) // files + 1
-    for k in range(files):
+    for k in reversed(range(files)) if reverse else range(files):
         part = rows[k * size:(k + 1) * size]
         spark.createDataFrame(part, SHOP_SCHEMA).coalesce(1).write.mode("append").parquet(path)
         time.sleep(1.1)
@@ -110,3 +114,49 @@ def test_jobs_accept_an_explicit_source_stream(spark, scratch):
     late = {r.arrival_no for r in S.stream_late_shop_rows(spark, "/nonexistent", source=given).collect()}
     table = {r.arrival_no for r in shop_plans.late_shop_rows(spark, scratch, out_dir=f"{scratch}/late").collect()}
     assert late == table
+
+
+def test_order_of_files_changes_nothing(spark, scratch):
+    rows = make_events(n=200, seed=4)
+    write_in_files(spark, scratch, rows, reverse=True)
+    stream = one_file_per_batch(spark, scratch, "shop_events")
+    late = {r.arrival_no for r in S.stream_late_shop_rows(spark, scratch, source=stream).collect()}
+    table = {r.arrival_no for r in shop_plans.late_shop_rows(spark, scratch).collect()}
+    assert late == table and late
+
+
+def test_unique_events_over_batches_and_restart(spark, scratch):
+    """Copies of made-up events arrive in the same file, in later ones, and too late."""
+    rows = make_events(n=200, seed=7)
+    repeated = sorted(rows + [(no + shift, at, text) for no, at, text in rows[::4] for shift in (3, 25, 1501)])
+    write_in_files(spark, scratch, repeated)
+    run_dir = f"{scratch}/unique"
+    once = lambda: sorted(tuple(r) for r in S.stream_unique_shop_events(
+        spark, scratch, run_dir=run_dir, source=one_file_per_batch(spark, scratch, "shop_events")).collect())
+    found = once()
+    assert once() == found
+    wm = shop_plans.with_watermark(spark, scratch).where("status = 'ok'")
+    on_time = {r.arrival_no for r in wm.where(~late_for_pattern(F.col("event_ts"), F.col("watermark"))).collect()}
+    first = {}
+    for no, _, text in repeated:
+        if no in on_time:
+            first.setdefault(text, no)
+    assert {(no, text) for no, _, text in found} == {(no, text) for text, no in first.items()}
+    assert len(found) == len(first)
+
+
+def test_log_watermark_waits_for_every_partition(spark, scratch):
+    """Partition 1 of these made-up records first appears in the second file."""
+    start = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    def record(partition, offset, arrival, event):
+        stamp = (start + dt.timedelta(seconds=event)).strftime("%Y-%m-%dT%H:%M:%S.000Z")
+        return None, json.dumps({"timestamp": stamp}).encode(), "t", partition, offset, start + dt.timedelta(seconds=arrival), 1
+    files = [[record(0, 0, 0, 0), record(0, 1, 100, 100), record(0, 2, 101, 5)],
+             [record(1, 0, 102, 90), record(0, 3, 103, 6), record(1, 1, 104, 120)]]
+    for rows in files:
+        spark.createDataFrame(rows, NETLOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/netlog_records.parquet")
+        time.sleep(1.1)
+    stream = one_file_per_batch(spark, scratch, "netlog_records")
+    late = LS.stream_tag_late_logs(spark, scratch, source=stream, partitions=timed_partitions(spark, scratch)).collect()
+    table = netlog_plans.tag_late_logs(spark, scratch).where("is_late").collect()
+    assert {(r.partition, r.offset) for r in late} == {(r.partition, r.offset) for r in table} == {(0, 3)}
