@@ -20,6 +20,7 @@ the test in each of several unrelated orders before its sets are compared.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.tables import broadcast_if_small, read_documents
+from eventide.llm.tables import broadcast_if_small, hand_over_few, read_documents
 from eventide.llm.wordscan import find_words, hash_runs, hash_words, mix
 from eventide.session import materialize
 
@@ -38,7 +39,8 @@ ORDERS = 3
 COMMON_SHARE = 8          # an n-gram is common if this many of the documents still compared hold it
 COMMON_LIMIT = 1_000_000  # most common n-grams to put last; only affects speed
 NEAR_LEAD = 4             # a document is near its lead up to this many times a link's differences
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
+BATCH_NGRAMS = 1 << 20
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -87,6 +89,13 @@ def _prefixes(tokens, owner, sizes, rank, length) -> list[np.ndarray]:
     return [ranked[b:b + n] for b, n in zip(begin, np.minimum(length, sizes))]
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored. It does so when the
+    driver collects garbage, which can otherwise be long after."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cut batches so that each holds a few megabytes of text (or one long text)."""
     for pdf in batches:
@@ -95,35 +104,41 @@ def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that share early n-grams in every order and are similar enough."""
-    pairs = materialize(pairs.distinct())
-    second = broadcast_if_small(materialize(pairs.select("b").distinct()))
-    pairs = broadcast_if_small(pairs)
-    a = sets.select(F.col("node").alias("a"), F.col("set").alias("set_a"), F.col("others").alias("o_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("set").alias("set_b"), F.col("others").alias("o_b")).join(
-        second, "b", "left_semi")
-    near = [F.arrays_overlap(F.col("o_a")[i], F.col("o_b")[i]) for i in range(ORDERS - 1)]
-    sizes = F.size("set_a") + F.size("set_b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    joined = a.join(pairs, "a").join(b, "b")
-    for test in near:
-        joined = joined.where(test)
-    return materialize(joined.where(100 * common >= percent * (sizes - common)).select("a", "b"))
-
-
-def _near_leads(follows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """node, ``lead``, set sizes, and the n-grams that ``node`` has beyond its lead's (``more``)
-    and lacks (``fewer``), of documents not too far from their lead; ``linked`` if similar."""
+def _links(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that share enough early n-grams (``needs`` in the first order, one in every
+    other) and are similar enough."""
+    def beside(pairs, table, column):
+        """The pairs with both documents' ``column``; small tables of pairs are sent to it."""
+        pairs = broadcast_if_small(materialize(pairs))
+        b = table.select(F.col("node").alias("b"), F.col(column).alias("of_b"))
+        b = b.join(broadcast_if_small(materialize(pairs.select("b").distinct())), "b", "left_semi")
+        return table.select(F.col("node").alias("a"), F.col(column).alias("of_a")).join(pairs, "a").join(b, "b")
+
+    early = prefixes.select("node", F.struct("prefix", "others").alias("early"))
+    met = beside(pairs, early, "early").where(F.size(F.array_intersect("of_a.prefix", "of_b.prefix")) >= F.col("needs"))
+    for i in range(ORDERS - 1):
+        met = met.where(F.arrays_overlap(F.col("of_a.others")[i], F.col("of_b.others")[i]))
+    sizes, common = F.size("of_a") + F.size("of_b"), F.size(F.array_intersect("of_a", "of_b"))
+    similar = 100 * common >= percent * (sizes - common)
+    return materialize(beside(met.select("a", "b"), sets, "set").where(similar).select("a", "b"))
+
+
+def _against_leads(follows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """node, ``lead``, set sizes and ``d``, in how many n-grams they differ; ``near`` if that is not
+    too many and ``linked`` if they are similar. For near ones also the n-grams that ``node`` has
+    beyond its lead's (``more``) and lacks (``fewer``)."""
     follows = materialize(follows)
     leads = sets.join(broadcast_if_small(materialize(follows.select(F.col("lead").alias("node")).distinct())), "node", "left_semi")
     leads = materialize(leads.select(F.col("node").alias("lead"), F.col("set").alias("lead_set")))
     both = sets.select("node", "set").join(broadcast_if_small(follows), "node").join(leads, "lead")
     parts = both.select("node", "lead", F.size("set").alias("n"), F.size("lead_set").alias("n_lead"),
                         F.array_except("set", "lead_set").alias("more"), F.array_except("lead_set", "set").alias("fewer"))
-    apart = (100 + percent) * (F.size("more") + F.size("fewer"))
+    differ = F.size("more") + F.size("fewer")
     allowed = (100 - percent) * (F.col("n") + F.col("n_lead"))
-    return materialize(parts.where(apart <= NEAR_LEAD * allowed).withColumn("linked", apart <= allowed))
+    near = (100 + percent) * differ <= NEAR_LEAD * allowed
+    return materialize(parts.select("node", "lead", "n", "n_lead", differ.alias("d"), near.alias("near"),
+                                    ((100 + percent) * differ <= allowed).alias("linked"),
+                                    F.when(near, F.col("more")).alias("more"), F.when(near, F.col("fewer")).alias("fewer")))
 
 
 def _links_beside_leads(near: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -172,6 +187,7 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     equal sets are linked. NULL doc_ids count only if a component has no other. Other columns are
     ignored; an empty table gives an empty table.
     """
+    hand_over_few(docs.sparkSession)
     source = docs.select(F.col("doc_id").alias("id"), "text", F.xxhash64("doc_id", "text").alias("row"))
 
     def first_prefix(batches):
@@ -196,6 +212,8 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     alive = materialize(early.join(held.select("token"), "token").groupBy("node", "n").agg(F.count("*").alias("shared"))
                         .where(F.col("shared") >= shares).join(nodes, "node").select("row"))
 
+    _free_shuffles(docs.sparkSession)
+
     # 2. Their sets, and prefixes in several orders with common n-grams last.
     def whole_sets(batches):
         for pdf in _in_parts(batches):
@@ -203,15 +221,16 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
             yield pd.DataFrame({"node": _fingerprints(tokens, owner, sizes),
                                 "set": np.split(tokens.view(np.int64), np.cumsum(sizes)[:-1])})
 
-    whole = materialize(source.join(broadcast_if_small(alive), "row").mapInPandas(whole_sets, "node long, set array<long>"))
-    often = (whole.select(F.explode("set").alias("token")).groupBy("token").agg(F.count("*").alias("held"))
+    sets = materialize(source.join(broadcast_if_small(alive), "row").mapInPandas(whole_sets, "node long, set array<long>"))
+    often = (sets.select(F.explode("set").alias("token")).groupBy("token").agg(F.count("*").alias("held"))
              .where(F.col("held") >= COMMON_SHARE).orderBy(F.desc("held"), "token").limit(COMMON_LIMIT))
     common = often.select("token").toPandas()["token"].to_numpy(np.int64).view(np.uint64)
+    del often
+    _free_shuffles(docs.sparkSession)
 
     def all_prefixes(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        parts = (rows for pdf in batches for _, rows in pdf.groupby(pdf["set"].str.len().cumsum() // BATCH_NGRAMS, sort=False))
+        for pdf in parts:
             sizes = pdf["set"].str.len().to_numpy(np.int64)
             tokens = np.concatenate(list(pdf["set"])).view(np.uint64)
             owner = np.repeat(np.arange(len(pdf)), sizes)
@@ -220,28 +239,39 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
             lengths = [room - 1 + _reserve(sizes, percent)] + [room] * (ORDERS - 1)
             by_order = [_prefixes(tokens, owner, sizes, late | (mix(tokens ^ np.uint64(i + 1)) >> np.uint64(1)), length)
                         for i, length in enumerate(lengths)]
-            yield pd.DataFrame({"node": pdf["node"], "prefix": by_order[0],
-                                "others": [[o[i] for o in by_order[1:]] for i in range(len(sizes))], "set": pdf["set"]})
+            yield pd.DataFrame({"node": pdf["node"], "n": sizes, "prefix": by_order[0],
+                                "others": [[o[i] for o in by_order[1:]] for i in range(len(sizes))]})
 
-    sets = materialize(whole.mapInPandas(
-        all_prefixes, "node long, prefix array<long>, others array<array<long>>, set array<long>"))
+    prefixes = materialize(sets.mapInPandas(
+        all_prefixes, "node long, n long, prefix array<long>, others array<array<long>>"))
 
     # 3. Compare with the most central document met, then across components.
-    meet = sets.select("node", F.size("set").alias("n"), F.posexplode("prefix").alias("at", "token")).distinct()
+    meet = prefixes.select("node", "n", F.size("prefix").alias("early"), F.posexplode("prefix").alias("at", "token")).distinct()
     groups = meet.groupBy("token").agg(F.count("*").alias("m")).where("m > 1")
-    meet = materialize(meet.join(groups, "token").select("token", "node", "m", "n", "at", shares.alias("needs")))
+    meet = materialize(meet.join(groups, "token").select("token", "node", "m", "n", "at", "early", shares.alias("needs")))
     # All n-grams that a document shares with one it meets come after its own first ones.
     central = materialize(meet.groupBy("node").agg(F.sum("m").alias("score"), (F.first("n") - F.min("at")).alias("reach")))
     leads = meet.join(central, "node").groupBy("token").agg(F.max_by("node", F.struct("score", "node")).alias("lead"))
     followed = meet.join(leads, "token").where("node != lead").groupBy("node", "lead").agg(F.count("*").alias("times"))
     follows = followed.groupBy("node").agg(F.max_by("lead", F.struct("times", "lead")).alias("lead"))
-    near = _near_leads(follows, sets, percent)
+    compared = _against_leads(follows, sets, percent)
+    near = compared.where("near")
+    _free_shuffles(docs.sparkSession)
     links = near.where("linked").select(F.col("lead").alias("a"), F.col("node").alias("b"))
     roots = materialize(connected_components(links))
+    # Distances from a lead, in steps of what similar sets may differ in. One that is far from its lead
+    # can't be similar to others of the same lead unless they are nearly as far from it.
+    step = F.greatest(F.lit(1), F.floor((100 - percent) * F.col("n_lead") / percent))
+    beyond = F.col("d") - F.floor((100 - percent) * F.col("n") / percent)
+    distant = F.when(~F.col("near"), F.struct("lead", F.floor(beyond / step).alias("steps")))
+    by_lead = compared.select("node", F.when(F.col("near"), F.col("lead")).alias("lead"),
+                              F.when(F.col("near"), F.floor(F.col("d") / step)).alias("steps"), distant.alias("far"))
+    # The first n-gram that two similar documents share has the others that they need after it, so
+    # the last of each prefix, which are the common ones, bring no further documents together.
     placed = materialize(
-        meet.join(roots, "node", "left").join(near.select("node", "lead"), "node", "left").join(central, "node")
+        meet.where("at + needs <= early").join(roots, "node", "left").join(by_lead, "node", "left").join(central, "node")
         .select("token", "node", "m", "needs", "n", "reach", F.coalesce("root", "node").alias("root"),
-                F.coalesce("lead", "node").alias("lead")))
+                F.coalesce("lead", "node").alias("lead"), F.coalesce("steps", F.lit(0)).alias("steps"), "far"))
     # Documents of one component need no comparison, and those near one lead are compared below.
     # Leave out pairs within the larger of these groups at every n-gram: it is never spelled out.
     sizes = placed.groupBy("token", "root").agg(F.count("*").alias("held"), F.first("m").alias("m")).select(
@@ -254,12 +284,16 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     apart = placed.join(largest, "token").withColumn("inside", inside)
     small = apart.where("NOT inside").select(
         "token", F.col("node").alias("x"), F.col("root").alias("rx"), F.col("lead").alias("lx"), F.col("needs").alias("nx"),
-        F.col("n").alias("n_x"), F.col("reach").alias("reach_x"))
+        F.col("n").alias("n_x"), F.col("reach").alias("reach_x"), "far")
+    # Meet the leads first, and only then the documents near them.
+    groups = apart.select("token", "lead", "steps").distinct()
+    hopeless = F.coalesce((F.col("lead") == F.col("far.lead")) & (F.col("steps") < F.col("far.steps")), F.lit(False))
+    small = small.join(groups, "token").where((F.col("lx") != F.col("lead")) & ~hopeless).drop("far")
     enough = (100 + percent) * F.least("reach", "reach_x") >= percent * (F.col("n") + F.col("n_x"))
-    across = small.join(apart, "token").where("rx != root AND lx != lead AND (inside OR x < node)").where(enough).groupBy(
+    across = small.join(apart.drop("far"), ["token", "lead", "steps"]).where("rx != root AND (inside OR x < node)").where(enough).groupBy(
         F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).agg(
-        F.count("*").alias("shared"), F.max(F.greatest("nx", "needs")).alias("needs"))
-    links = (links.unionByName(_links(across.where("shared >= needs").select("a", "b"), sets, percent))
+        F.max(F.greatest("nx", "needs")).alias("needs"))
+    links = (links.unionByName(_links(across, prefixes, sets, percent))
              .unionByName(_links_beside_leads(near, roots, percent)))
 
     roots = connected_components(links)

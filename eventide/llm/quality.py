@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from eventide.llm.tables import read_documents
+from eventide.llm.tables import hand_over_few, read_documents
 from eventide.session import materialize
 
 MIN_WORDS = 50
@@ -77,6 +77,7 @@ def _statistics(texts: pd.Series) -> pd.DataFrame:
 
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add ``_s``: the text statistics and whether the fixed rules reject the document."""
+    hand_over_few(docs.sparkSession)
     failed = ((F.col("_t.n_words") < MIN_WORDS)
               | (100 * F.col("_t.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("_t.n_words")))
     return (docs.withColumn("_t", _statistics("text"))

@@ -37,6 +37,17 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+BATCH_ROWS = 1_000
+
+
+def hand_over_few(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python a thousand rows at a time from now on, not ten thousand: all
+    rows of a batch are in memory at once, and texts can be long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 BROADCAST_ROWS = 1_000_000
 
 
