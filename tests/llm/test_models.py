@@ -124,6 +124,25 @@ def test_quotations(spark):
         (1, 1, 1, None, "Shall we meet?"), (1, 2, 2, 1, "Yes."), (1, 3, 3, 2, "Fine."), (4, 1, 4, None, "Hello"), (5, 1, 5, None, None)]
 
 
+def test_partial_and_ambiguous_quotations(spark):
+    # Made-up messages. 3 quotes one paragraph of 1, 4 one line of 2 and a line of its own; 7 and 8
+    # quote a greeting that two messages hold, 8 together with what that greeting answered.
+    first = "The hall is free on the ninth of May for our spring concert.\n\nWho can bring the chairs\nand the long tables on that day?"
+    second = "My brother drives the van with all of the instruments.\nHe wants to leave at noon."
+    messages = [
+        (1, 10, first), (2, 20, second),
+        (3, 30, "> Who can bring the chairs and\n> the long tables on that day?\nI can."),
+        (4, 40, "> My brother drives the van with all of the instruments.\nGood.\n> unknown\nGood."),
+        (5, 50, "> " + first.replace("\n", "\n> ") + "\nHello"), (6, 60, "> " + second.replace("\n", "\n> ") + "\nHello"),
+        (7, 70, "> Hello\nHi"), (8, 80, "> > " + first.replace("\n", "\n> > ") + "\n> Hello\nHi"),
+        (None, 90, "> Hello\nno id"), (9, 100, "> Same words\nSame words"), (10, None, "")]
+    found = quotations.build_conversations(spark.createDataFrame(messages, "message_id long, sent long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {
+        1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: 2, 7: None, 8: 5, None: None, 9: None, 10: None}
+    assert len(found) == len(messages)
+    assert [(r.conversation_id, r.position, r.text) for r in found if r.message_id is None] == [(None, 1, "no id")]
+
+
 def test_target_text_scores_lower(spark):
     good = [(i, "the cat sat on the mat and looked at the moon " * 3, True) for i in range(20)]
     bad = [(i + 100, "zq xv kj qz vx jk " * 8, False) for i in range(20)]
@@ -152,6 +171,7 @@ def test_components_of_chains_and_stars(spark):
 
 @pytest.mark.parametrize("empty", [
     lambda d: language.label_languages(d, d), lambda d: quality.keep_regular(d), lambda d: mixing.mix_documents(d),
-    lambda d: crossentropy.score_documents(d, F.lit(True), ["doc_id"])])
+    lambda d: crossentropy.score_documents(d, F.lit(True), ["doc_id"]), lambda d: licences.find_notices(d),
+    lambda d: quotations.build_conversations(d.selectExpr("doc_id AS message_id", "n_chars AS sent", "text"))])
 def test_empty_tables(spark, empty):
     assert empty(spark.createDataFrame([], DOCUMENTS_SCHEMA)).count() == 0
