@@ -1,5 +1,8 @@
 """Find licence notices in documents and name their licence family.
 
+A notice may stand on one line or be wrapped over several, so single lines are judged as well as
+passages that begin at a line and run on into the next ones.
+
 A logistic regression over the words and word pairs of a paragraph separates licence families
 from ordinary text. It is trained on notice templates with varied details, and on paragraphs of
 the corpus itself for the *unknown* class. How sure a prediction must be is set on corpus
@@ -67,11 +70,13 @@ VERSIONS = ("1.0", "2.0", "2.1", "3", "3.0", "4.0")
 WORKS = ("This work", "This software", "The project", "This document", "The code", "This article")
 HOLDERS = ("2014 the authors", "2021 the contributors", "2019 the publisher")
 
-SAMPLE_PARAGRAPHS = 4000   # corpus paragraphs used for the unknown class: half to train, half to calibrate
+PASSAGE_WORDS = 32         # about the longest notice; how far a passage runs on over line breaks
+SAMPLE_PARAGRAPHS = 4000   # distinct corpus lines used for the unknown class: half to train, half to calibrate
 FEATURES = 1 << 12
 FALSE_ALARMS = 0.001       # share of ordinary paragraphs that may pass for a notice before confirmation
 MIN_WORDING = 0.6          # share of a template's words that must occur in the paragraph
-LICENCE_WORDS = r"(?i)licen[cs]e|copyright|©|all rights|redistribut|\bCC BY|\bGPL\b|\bMPL\b|hereby granted"
+LICENCE_WORDS = r"(?i)licen[cs]e|copyright|©|all rights|redistribut|\bCC BY|\bGPL\b|\bMPL\b|hereby granted|free software|reproduced without"
+WRAPPED_LICENCE_WORDS = LICENCE_WORDS.replace(" ", r"\s+(?:[^\p{L}\s]+\s+)?")   # also across a line break
 
 
 def words_of(text: Column) -> Column:
@@ -79,10 +84,38 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}©]+"), lambda w: w != "")
 
 
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
     """doc_id, ``paragraph`` (line number from 0) and ``line`` of every line with a letter."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return lines.where(F.col("line").rlike(r"\p{L}"))
+    return docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("paragraph", "line")).where(F.col("line").rlike(r"\p{L}"))
+
+
+def passages(docs: DataFrame) -> DataFrame:
+    """doc_id, ``row`` (a number for each row of ``docs``), ``paragraph``, ``last`` (numbers of the
+    first and last line) and ``words`` of everything that may be a notice.
+
+    Those are all single lines with a letter. In texts with a typical licence word, which every
+    wrapped notice has, they are also the next ``PASSAGE_WORDS`` words from the start of each
+    line, up to a line without letters.
+    """
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    lines = numbered.select("doc_id", "row", F.posexplode(_lines(F.col("text"))).alias("paragraph", "line"))
+    single = lines.where(F.col("line").rlike(r"\p{L}")).select(
+        "doc_id", "row", "paragraph", F.col("paragraph").alias("last"), words_of(F.col("line")).alias("words"))
+    # Every line of a passage has a word, so this many lines suffice. A passage is cut at once,
+    # so all passages of a long text take little more room than the text.
+    ahead = lambda i: F.array_join(F.slice("lines", i + 1, PASSAGE_WORDS), "\n")
+    block = lambda i: F.element_at(F.split(ahead(i), r"\n[^\p{L}\n]*(?:\n|\z)", 2), 1)
+    passage = lambda line, i: F.regexp_extract(block(i), rf"\A(?:[^\p{{L}}]*\p{{L}}+){{1,{PASSAGE_WORDS}}}", 0)
+    wrapped = (numbered.where(F.col("text").rlike(WRAPPED_LICENCE_WORDS)).select("doc_id", "row", _lines(F.col("text")).alias("lines"))
+               .select("doc_id", "row", F.posexplode(F.transform("lines", passage)).alias("paragraph", "passage"))
+               .where(F.col("passage").contains("\n") & F.substring_index("passage", "\n", 1).rlike(r"\p{L}")))
+    return single.unionByName(wrapped.select(
+        "doc_id", "row", "paragraph", (F.col("paragraph") + F.regexp_count("passage", F.lit("\n"))).alias("last"),
+        words_of(F.col("passage")).alias("words")))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -99,14 +132,24 @@ def _examples(spark: SparkSession) -> DataFrame:
     return filled.select(F.col("family").alias("label_name"), words_of(F.col("notice")).alias("words"))
 
 
-def train(spark: SparkSession, lines: DataFrame) -> tuple[PipelineModel, list[str], float]:
-    """The classifier, its class names, and the probability a notice must reach.
+def _ordinary_lines(docs: DataFrame) -> DataFrame:
+    """``line`` and its hash ``h`` of ``SAMPLE_PARAGRAPHS`` distinct lines, chosen by hash from all
+    paragraphs without typical licence words; a licence text has lines without any, so it is left
+    out as a whole."""
+    blocks = docs.select(F.explode(F.split("text", r"\n[^\p{L}\n]*\n")).alias("block"))
+    lines = (blocks.where(~F.col("block").rlike(WRAPPED_LICENCE_WORDS)).select(F.explode(_lines(F.col("block"))).alias("line"))
+             .where(F.col("line").rlike(r"\p{L}")).withColumn("h", F.xxhash64("line")))
+    # Few lines outside the sample pass the threshold, so the final sort is small at any size.
+    different = lines.agg(F.approx_count_distinct("h")).first()[0]
+    share = F.pmod("h", F.lit(1_000_003)) / 1_000_003
+    return (lines.where(share * different <= 1.5 * SAMPLE_PARAGRAPHS).distinct()
+            .orderBy(F.pmod("h", F.lit(1_000_003)), "h", "line").limit(SAMPLE_PARAGRAPHS))
 
-    Ordinary text is learned from a bounded number of distinct ``lines``, chosen by hash from
-    all of them; lines with typical licence words are left out, since they may be notices.
-    """
-    ordinary = (lines.where(~F.col("line").rlike(LICENCE_WORDS)).select("line").withColumn("h", F.xxhash64("line"))
-                .orderBy("h", "line").limit(SAMPLE_PARAGRAPHS).distinct())
+
+def train(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
+    """The classifier, its class names, and the probability a notice must reach."""
+    spark = docs.sparkSession
+    ordinary = _ordinary_lines(docs)
     ordinary = materialize(ordinary.select(F.lit(UNKNOWN).alias("label_name"), words_of(F.col("line")).alias("words"),
                                            (F.pmod("h", F.lit(2)) == 0).alias("train")))
     names = [UNKNOWN, *sorted(NOTICES)]
@@ -134,25 +177,40 @@ def predict(model: PipelineModel, names: list[str], rows: DataFrame) -> DataFram
     return scores.select(*keep, family.alias("family"), best.alias("probability"))
 
 
+def _one_per_notice(found: DataFrame) -> DataFrame:
+    """Of passages of one family that overlap, the single lines, or the best if all are wrapped."""
+    of_text = Window.partitionBy("row", "family")
+    in_order = of_text.orderBy("paragraph", "last").rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.col("paragraph") > F.coalesce(F.max("last").over(in_order), F.lit(-1))
+    grouped = found.withColumn("begins", begins.cast("int")).withColumn(
+        "notice", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    of_notice = Window.partitionBy("row", "family", "notice")
+    single = F.col("last") == F.col("paragraph")
+    best = F.row_number().over(of_notice.orderBy(F.desc("wording"), F.desc("probability"), "paragraph"))
+    return (grouped.withColumn("on_a_line", F.max(single).over(of_notice)).withColumn("place", best)
+            .where(single | (~F.col("on_a_line") & (F.col("place") == 1))))
+
+
 def find_notices(docs: DataFrame) -> DataFrame:
-    """doc_id, ``paragraph``, ``family``, ``probability`` and ``wording`` (share of the closest
-    template's words found) of all licence notices in ``docs`` (doc_id, text).
+    """doc_id, ``paragraph`` (number of its first line, from 0), ``family``, ``probability`` and
+    ``wording`` (share of the closest template's words found) of all licence notices in ``docs``
+    (doc_id, text).
 
     NULL and empty texts have no paragraphs. Repeated rows are reported as often as they occur.
     An empty table gives no rows. Other columns are ignored.
     """
     spark = docs.sparkSession
-    lines = paragraphs(docs)
-    model, names, enough = train(spark, lines)
-    scored = predict(model, names, lines.select("doc_id", "paragraph", words_of(F.col("line")).alias("words")))
+    model, names, enough = train(docs)
+    scored = predict(model, names, passages(docs))
     # The templates are a fixed list of a few dozen rows.
     templates = _templates(spark).select(F.col("family"), F.array_distinct(words_of(
         F.regexp_replace("notice", r"\{[vwh]\}", ""))).alias("template")).groupBy("family").agg(
         F.collect_list("template").alias("templates"))
     wording = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, "words")) / F.size(t)))
-    return (scored.where(F.col("probability") >= enough).join(F.broadcast(templates), "family")
-            .withColumn("wording", wording).where(F.col("wording") >= MIN_WORDING)
-            .select("doc_id", "paragraph", "family", "probability", "wording"))
+    found = (scored.where(F.col("probability") >= enough).join(F.broadcast(templates), "family")
+             .withColumn("wording", wording).where(F.col("wording") >= MIN_WORDING))
+    found = materialize(found.select("doc_id", "row", "paragraph", "last", "family", "probability", "wording"))
+    return _one_per_notice(found).select("doc_id", "paragraph", "family", "probability", "wording")
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,20 @@ def test_licence_notices(spark, stored):
     assert found == {(9001, 1, "mit"), (9002, 0, "apache")}
 
 
+def test_wrapped_licence_notices(spark, stored):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+           "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met:")
+    texts = ["Some words.\n" + textwrap.fill(mit, 78), "# Some words.\n#\n" + textwrap.fill(mit, 50, initial_indent="# ", subsequent_indent="# "),
+             "Words\n\n" + textwrap.fill(bsd, 60) + "\n\nMore words\nand others.", mit, None, ""]
+    extra = spark.createDataFrame([(9001 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = [(r.doc_id, r.paragraph, r.family) for r in
+             licences.find_notices(stored.select("doc_id", "text").union(extra)).where("doc_id > 9000").collect()]
+    assert sorted(found) == [(9001, 1, "mit"), (9002, 2, "mit"), (9003, 2, "bsd"), (9004, 0, "mit")]
+
+
 def test_quotations(spark):
     # Made-up messages: 2 answers 1, 3 answers 2 with both levels quoted, 4 stands alone.
     messages = [(1, 10, "Shall we meet?"), (2, 20, "On Monday A wrote:\n> Shall we  MEET?\nYes."),
