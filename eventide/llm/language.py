@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read_documents
+from eventide.llm.tables import broadcast_if_small, read_documents
 from eventide.llm.wordscan import Words, find_words, hash_words, mix
+from eventide.session import materialize
 
 SAMPLE_DOCS = 400      # labelled documents per language that the model is fitted on, at most
 SEGMENTS = 8           # passages taken from each of them, spread over the whole text
@@ -78,9 +79,10 @@ def _normal(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
-def forward_backward(scores: np.ndarray, transition: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Language probabilities of every word. Text ``i`` owns rows ``first[i]`` to ``first[i+1]``;
-    all texts advance together, and those that have ended drop out."""
+def forward_backward(scores: np.ndarray, transition: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Language probabilities of every word: given the words up to it, and given the whole text.
+    Text ``i`` owns rows ``first[i]`` to ``first[i+1]``; all texts advance together, and those
+    that have ended drop out."""
     emission = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
     lengths = np.diff(first)
     order = np.argsort(-lengths, kind="stable")
@@ -88,7 +90,7 @@ def forward_backward(scores: np.ndarray, transition: np.ndarray, first: np.ndarr
     steps = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(steps), side="left")
     change = np.exp(transition)
-    forward = np.empty_like(emission)
+    forward, probability = np.empty_like(emission), np.empty_like(emission)
     state = np.ones((len(lengths), emission.shape[1]))
     for t in range(steps):
         rows = begin[:active[t]] + t
@@ -99,10 +101,18 @@ def forward_backward(scores: np.ndarray, transition: np.ndarray, first: np.ndarr
     for t in range(steps - 1, -1, -1):
         rows = begin[:active[t]] + t
         state = np.concatenate([state, np.ones((active[t] - len(state), emission.shape[1]))])
-        combined = forward[rows] * state
-        forward[rows] = _normal(combined)
+        probability[rows] = _normal(forward[rows] * state)
         state = _normal((emission[rows] * state) @ change.T)
-    return forward
+    return forward, probability
+
+
+def expected_changes(forward: np.ndarray, probability: np.ndarray, transition: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Expected number of steps from each language to each, over the words ``after`` that follow
+    another one of their text."""
+    change = np.exp(transition)
+    # What a word and all later ones say is its final probability without what was foreseen.
+    foreseen = forward[after - 1] @ change
+    return change * (forward[after - 1].T @ (probability[after] / np.maximum(foreseen, 1e-300)))
 
 
 def fit_field(segments: pd.DataFrame, languages: list[str], seed: int = 7, epochs: int = 4,
@@ -134,7 +144,7 @@ def fit_field(segments: pd.DataFrame, languages: list[str], seed: int = 7, epoch
             if len(truth) != len(words.start):  # a passage with unusual spaces
                 continue
             scores, lettered = _scores(weights, words)
-            probability = forward_backward(scores, transition, words.first)
+            forward, probability = forward_backward(scores, transition, words.first)
             gap = (np.eye(k)[truth] - probability) * lettered[:, None]
             buckets, begin, _ = _features(words)
             counts = np.diff(np.append(begin, len(buckets)))
@@ -147,9 +157,7 @@ def fit_field(segments: pd.DataFrame, languages: list[str], seed: int = 7, epoch
             after = np.flatnonzero(inside)
             observed = np.zeros((k, k))
             np.add.at(observed, (truth[after - 1], truth[after]), 1)
-            expected = np.exp(transition)[None] * probability[after - 1][:, :, None] * probability[after][:, None, :]
-            expected /= expected.sum(axis=(1, 2), keepdims=True)
-            step = (observed - expected.sum(axis=0)) / len(after)
+            step = (observed - expected_changes(forward, probability, transition, after)) / len(after)
             seen_t += step * step
             transition += rate * step / np.sqrt(seen_t)
     return weights.astype(np.float32), transition
@@ -166,15 +174,18 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def training_segments(labelled: DataFrame) -> pd.DataFrame:
-    """Passages of at most ``SAMPLE_DOCS`` documents per language, chosen by a hash of the text
+    """Passages of at most ``SAMPLE_DOCS`` different texts per language, chosen by a hash of the text
     from all of ``labelled`` (text, lang); bounded, so they are fitted in one place."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "text", "lang", F.xxhash64("text").alias("h"))
-    counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    # A threshold on the hash leaves little more than the sample of any language, wherever its
+    # texts lie, so only those are shuffled.
+    counts = materialize(usable.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")))
     share = F.pmod("h", F.lit(1_000_003)) / 1_000_003
-    likely = usable.join(counts, "lang").where(share * F.col("n") <= 2 * SAMPLE_DOCS + 50)
+    likely = usable.join(broadcast_if_small(counts), "lang").where(share * F.col("n") <= 1.5 * SAMPLE_DOCS + 50)
     rank = Window.partitionBy("lang").orderBy(F.pmod("h", F.lit(1_000_003)), "h")
-    sample = likely.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= SAMPLE_DOCS)
+    sample = (likely.dropDuplicates(["lang", "h"]).withColumn("rank", F.row_number().over(rank))
+              .where(F.col("rank") <= SAMPLE_DOCS))
     found = sample.select("text", "lang").mapInPandas(_segments, "text string, lang string").toPandas()
     return found.sort_values(["lang", "text"], ignore_index=True)
 
@@ -196,7 +207,7 @@ def label_languages(docs: DataFrame, labelled: DataFrame, key: str = "doc_id") -
         if known:
             words = find_words([texts[i].lower().encode() for i in known])
             scores, lettered = _scores(model[0], words)
-            probability = forward_backward(scores, model[1], words.first) * lettered[:, None]
+            probability = forward_backward(scores, model[1], words.first)[1] * lettered[:, None]
             total = np.add.reduceat(probability, words.first[:-1], axis=0)
             share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-12)
             for i, row in zip(known, share):

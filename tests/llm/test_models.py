@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import textwrap
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,31 @@ def test_language_of_odd_texts(spark, stored):
     assert {r.lang_pred for r in language.label_languages(odd, stored.limit(0)).collect()} == {"und"}
 
 
+def test_field_equals_enumeration():
+    rng = np.random.default_rng(4)
+    first, k = np.array([0, 6, 7, 11]), 3
+    scores, transition = rng.normal(size=(11, k)), rng.normal(size=(k, k))
+    word, steps = np.zeros((11, k)), np.zeros((k, k))
+    for begin, end in zip(first, first[1:]):
+        paths = list(itertools.product(range(k), repeat=int(end - begin)))
+        weight = np.exp([sum(scores[begin + i, l] for i, l in enumerate(p)) + sum(transition[a, b] for a, b in zip(p, p[1:])) for p in paths])
+        for path, share in zip(paths, weight / weight.sum()):
+            for i, l in enumerate(path):
+                word[begin + i, l] += share
+            for a, b in zip(path, path[1:]):
+                steps[a, b] += share
+    forward, probability = language.forward_backward(scores, transition, first)
+    after = np.setdiff1d(np.arange(11), first)
+    assert np.allclose(probability, word) and np.allclose(language.expected_changes(forward, probability, transition, after), steps)
+
+
+def test_copies_do_not_crowd_out_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCS", 20)
+    texts = ["the same text again"] * 500 + [f"text number {chr(97 + i)}" for i in range(19)]
+    found = language.training_segments(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"))
+    assert set(found["text"]) == set(texts)
+
+
 def test_quality_rejects_symbol_noise_and_keeps_prose(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))
