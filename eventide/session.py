@@ -88,6 +88,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 _WRITTEN = weakref.WeakSet()
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_materialized(df) -> bool:
@@ -104,12 +105,20 @@ def materialize(df):
     shuffle) runs once. The table lives in the cluster's checkpoint folder, so it survives
     the loss of the executors that computed it. A plain table (rather than ``checkpoint()``)
     also keeps the optimizer from re-deriving filters from the plan that produced it.
+
+    Nothing reads the shuffle files of the write again, so Spark deletes them when it ends
+    rather than whenever the driver next collects garbage.
     """
     if is_materialized(df):
         return df
     spark = df.sparkSession
     path = f"{work_root(spark)}/materialized/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     written = spark.read.schema(df.schema).parquet(path)
     _WRITTEN.add(written)
     return written
