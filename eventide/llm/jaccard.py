@@ -20,7 +20,6 @@ the test in each of several unrelated orders before its sets are compared.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,13 +88,6 @@ def _prefixes(tokens, owner, sizes, rank, length) -> list[np.ndarray]:
     return [ranked[b:b + n] for b, n in zip(begin, np.minimum(length, sizes))]
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of steps whose results are stored. It does so when the
-    driver collects garbage, which can otherwise be long after."""
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cut batches so that each holds a few megabytes of text (or one long text)."""
     for pdf in batches:
@@ -212,8 +204,6 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     alive = materialize(early.join(held.select("token"), "token").groupBy("node", "n").agg(F.count("*").alias("shared"))
                         .where(F.col("shared") >= shares).join(nodes, "node").select("row"))
 
-    _free_shuffles(docs.sparkSession)
-
     # 2. Their sets, and prefixes in several orders with common n-grams last.
     def whole_sets(batches):
         for pdf in _in_parts(batches):
@@ -222,11 +212,10 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
                                 "set": np.split(tokens.view(np.int64), np.cumsum(sizes)[:-1])})
 
     sets = materialize(source.join(broadcast_if_small(alive), "row").mapInPandas(whole_sets, "node long, set array<long>"))
-    often = (sets.select(F.explode("set").alias("token")).groupBy("token").agg(F.count("*").alias("held"))
-             .where(F.col("held") >= COMMON_SHARE).orderBy(F.desc("held"), "token").limit(COMMON_LIMIT))
-    common = often.select("token").toPandas()["token"].to_numpy(np.int64).view(np.uint64)
-    del often
-    _free_shuffles(docs.sparkSession)
+    often = materialize(
+        sets.select(F.explode("set").alias("token")).groupBy("token").agg(F.count("*").alias("held"))
+        .where(F.col("held") >= COMMON_SHARE).orderBy(F.desc("held"), "token").limit(COMMON_LIMIT).select("token"))
+    common = often.toPandas()["token"].to_numpy(np.int64).view(np.uint64)
 
     def all_prefixes(batches):
         parts = (rows for pdf in batches for _, rows in pdf.groupby(pdf["set"].str.len().cumsum() // BATCH_NGRAMS, sort=False))
@@ -256,7 +245,6 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     follows = followed.groupBy("node").agg(F.max_by("lead", F.struct("times", "lead")).alias("lead"))
     compared = _against_leads(follows, sets, percent)
     near = compared.where("near")
-    _free_shuffles(docs.sparkSession)
     links = near.where("linked").select(F.col("lead").alias("a"), F.col("node").alias("b"))
     roots = materialize(connected_components(links))
     # Distances from a lead, in steps of what similar sets may differ in. One that is far from its lead
