@@ -80,6 +80,13 @@ def _reserve(sizes, percent: int):
     return -(-_room(sizes, percent) // 4)
 
 
+def _first_reserve(sizes, percent: int):
+    """The same for the first test of all. It asks for about half of a document's first n-grams, since
+    in a large corpus many n-grams are shared by chance."""
+    room = _room(sizes, percent)
+    return np.minimum(room, sizes - room + 1)
+
+
 def _prefixes(tokens, owner, sizes, rank, length) -> list[np.ndarray]:
     """Each text's first ``length`` n-grams by ``rank``."""
     order = np.lexsort((rank, owner))
@@ -185,7 +192,7 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     def first_prefix(batches):
         for pdf in _in_parts(batches):
             tokens, owner, sizes = shingle_sets(list(pdf["text"]), k)
-            length = _room(sizes, percent) - 1 + _reserve(sizes, percent)
+            length = _room(sizes, percent) - 1 + _first_reserve(sizes, percent)
             yield pd.DataFrame({
                 "id": pdf["id"].astype("Int64").array, "row": pdf["row"].array, "n": sizes,
                 "node": pd.array(_fingerprints(tokens, owner, sizes), "Int64"),
@@ -200,9 +207,11 @@ def similar_documents(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PE
     early = distinct.select("node", "n", F.explode("prefix").alias("token"))
     held = materialize(early.groupBy("token").agg(F.count("*").alias("held")).where("held > 1"))
     smallest = -F.floor(-F.lit(percent) * F.col("n") / 100)              # size of a similar set, at least
-    shares = F.ceil((smallest + F.floor(-F.lit(percent) * smallest / 100) + 1) / 4).cast("int")
+    kept = -F.floor(-F.lit(percent) * smallest / 100)                    # n-grams that it has in common, at least
+    room = smallest - kept + 1
+    shares = F.ceil(room / 4).cast("int")
     alive = materialize(early.join(held.select("token"), "token").groupBy("node", "n").agg(F.count("*").alias("shared"))
-                        .where(F.col("shared") >= shares).join(nodes, "node").select("row"))
+                        .where(F.col("shared") >= F.least(room, kept)).join(nodes, "node").select("row"))
 
     # 2. Their sets, and prefixes in several orders with common n-grams last.
     def whole_sets(batches):
