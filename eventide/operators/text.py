@@ -36,6 +36,26 @@ def word_counts(df: DataFrame, line_col: str = "value", by=(), separator: str =
             .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count")))
 
 
+def word_pairs(df: DataFrame, line_col: str = "value", least: int = 5) -> DataFrame:
+    """Neighbouring words of one line that occur at least ``least`` times: ``first_word``,
+    ``second_word``, ``count`` and ``lift``, how many times as often they stand together as chance
+    would have it. Rare pairs count in the totals that chance is reckoned from.
+
+    Lines are read once, and all totals come from the pair counts. Those of a frequent word are
+    combined in each task before they are shuffled."""
+    words = df.select(word_tokens(F.col(line_col)).alias("w")).where(F.size("w") > 1)
+    pair = F.explode(F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first_word"),
+                                  F.slice("w", F.lit(2), F.size("w") - 1).alias("second_word")))
+    counts = materialize(words.select(pair.alias("p")).select("p.*").groupBy("first_word", "second_word").agg(
+        F.count(F.lit(1)).alias("count")))
+    firsts = counts.groupBy("first_word").agg(F.sum("count").alias("_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("count").alias("_second"))
+    total = counts.agg(F.sum("count").alias("_all"))                      # a single row
+    lift = F.col("count").cast("double") * F.col("_all") / (F.col("_first").cast("double") * F.col("_second"))
+    return (counts.where(F.col("count") >= least).join(firsts, "first_word").join(seconds, "second_word")
+            .crossJoin(F.broadcast(total)).select("first_word", "second_word", "count", lift.alias("lift")))
+
+
 def verbatim_word_counts(df: DataFrame, line_col: str = "value") -> DataFrame:
     """Occurrences of each space-separated token, compared exactly."""
     return verbatim_token_rows(df, line_col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))

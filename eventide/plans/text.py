@@ -52,6 +52,11 @@ def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.keywords(lines(spark, data_dir).select("doc_path", "value"), "doc_path")
 
 
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words that stand together more often than chance would have it, such as names."""
+    return T.word_pairs(lines(spark, data_dir).select("value"))
+
+
 def verbatim_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space-split token counts, case and punctuation kept."""
     return T.verbatim_word_counts(lines(spark, data_dir).select("value"))
@@ -120,6 +125,16 @@ from (select line_id, unnest(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]+
 where word <> ''
 """
 
+WORD_COLLOCATIONS_SQL = """
+with words as (select list_filter(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]+'), lambda w: w <> '') as w
+               from text_lines where value is not null),
+places as (select w, unnest(range(1, len(w))) as i from words),
+pairs as (select w[i] as first_word, w[i + 1] as second_word, count(*) as count from places group by all),
+shares as (select *, sum(count) over (partition by first_word) as f, sum(count) over (partition by second_word) as s,
+                  sum(count) over () as n from pairs)
+select first_word, second_word, count, count::double * n / (f::double * s) as lift from shares where count >= 5
+"""
+
 DOCUMENT_KEYWORDS_SQL = f"""
 with counts as ({WORD_COUNT_BY_DOC_SQL}),
 spread as (select word, count(*) as held from counts group by word),

@@ -55,6 +55,7 @@ CASES = [
     (usage.usage_overlap_by_account, usage.USAGE_OVERLAP_BY_ACCOUNT_SQL),
     (usage.continuous_usage, usage.CONTINUOUS_USAGE_SQL),
     (text.document_keywords, text.DOCUMENT_KEYWORDS_SQL),
+    (text.word_collocations, text.WORD_COLLOCATIONS_SQL),
     (topic.topic_partition_audit, topic.TOPIC_PARTITION_AUDIT_SQL),
     (sales.user_visits, sales.USER_VISITS_SQL),
     (sales.daily_net_sales, sales.DAILY_NET_SALES_SQL),

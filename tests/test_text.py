@@ -86,6 +86,16 @@ def test_line_tokens_positions(spark):
     assert rows == [(1, 1, "go"), (1, 2, "go"), (1, 3, "go")]
 
 
+def test_word_pairs_and_how_far_they_beat_chance(spark):
+    lines = ["New york, new", "NEW--York", "york", "", "a b", None]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    # Pairs: new york twice, york new and a b once each. Half of all start with new, half end in york.
+    assert [tuple(r) for r in T.word_pairs(df, least=2).collect()] == [("new", "york", 2, 2.0)]
+    assert {(r.first_word, r.second_word): r.lift for r in T.word_pairs(df, least=1).collect()} == {
+        ("new", "york"): 2.0, ("york", "new"): 4.0, ("a", "b"): 4.0}
+    assert T.word_pairs(df.limit(0)).count() == 0
+
+
 def test_command_line_runs_a_job(spark, small_dir, scratch):
     from eventide.__main__ import main
 
