@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import scans
 from eventide.operators.decode import OK, decode_log_records
-from eventide.plans.netlog import DECODED_RECORDS_SQL, records
+from eventide.plans.netlog import DECODED_RECORDS_SQL, decoded, records
 from eventide.session import materialize, new_run_dir
 
 
@@ -47,6 +47,46 @@ def topic_partition_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
     return found
 
 
+def event_lags(timed: DataFrame) -> DataFrame:
+    """topic, partition and ``lag_ms`` of every timed record: how far its event time lies behind the
+    largest one that arrived before it in its partition, 0 if it does not.
+
+    ``timed`` has topic, partition, offset, timestamp (of arrival) and event_ts. The running maximum
+    is taken in blocks of arrival time, so a busy partition is spread over many tasks."""
+    blocked = materialize(scans.with_blocks(materialize(timed), F.unix_micros("timestamp")))
+    known = scans.prior_max(blocked, ["topic", "partition"], ["timestamp", "offset"], F.unix_millis("event_ts"), "_latest")
+    behind = F.coalesce(F.col("_latest") - F.unix_millis("event_ts"), F.lit(0))
+    return known.select("topic", "partition", F.greatest(behind, F.lit(0)).alias("lag_ms"))
+
+
+def watermark_delay_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and partition, the delay in milliseconds that 99% and 99.9% of its timed records keep
+    within, and the longest one: how long a watermark has to wait so that few records are late.
+
+    Records are counted by lag first, so what is sorted are the different lags, not the records."""
+    timed = decoded(spark, data_dir, ["timestamp", "event_ts", "status"], fields=[], where=F.col("status") == OK)
+    counts = event_lags(timed.drop("status")).groupBy("topic", "partition", "lag_ms").agg(F.count("*").alias("held"))
+    one = Window.partitionBy("topic", "partition")
+    within = counts.withColumn("_within", F.sum("held").over(one.orderBy("lag_ms"))).withColumn("_all", F.sum("held").over(one))
+    covers = lambda thousandths: F.min(F.when(1000 * F.col("_within") >= thousandths * F.col("_all"), F.col("lag_ms")))
+    return within.groupBy("topic", "partition").agg(
+        F.sum("held").alias("records"), F.sum(F.when(F.col("lag_ms") > 0, F.col("held")).otherwise(0)).alias("disordered"),
+        covers(990).alias("delay_99_ms"), covers(999).alias("delay_999_ms"), F.max("lag_ms").alias("max_lag_ms"))
+
+
+WATERMARK_DELAY_ADVICE_SQL = f"""
+with seen as (select topic, partition, epoch_ms(event_ts) as t, max(epoch_ms(event_ts)) over (
+                  partition by topic, partition order by arrival_ts, "offset" rows between unbounded preceding and 1 preceding) as latest
+              from ({DECODED_RECORDS_SQL}) where status = 'ok'),
+lags as (select topic, partition, greatest(coalesce(latest - t, 0), 0) as lag from seen),
+placed as (select *, row_number() over (partition by topic, partition order by lag) as place,
+                  count(*) over (partition by topic, partition) as n from lags)
+select topic, partition, count(*) as records, count(*) filter (where lag > 0) as disordered,
+       min(lag) filter (where 100 * place >= 99 * n) as delay_99_ms,
+       min(lag) filter (where 1000 * place >= 999 * n) as delay_999_ms, max(lag) as max_lag_ms
+from placed group by topic, partition
+"""
+
 TOPIC_PARTITION_AUDIT_SQL = f"""
 select topic, partition, count(*) as records,
        (select count(*) from netlog_records r where r.topic = d.topic and r.partition = d.partition) - count(*) as repeats,

@@ -57,6 +57,7 @@ CASES = [
     (text.document_keywords, text.DOCUMENT_KEYWORDS_SQL),
     (text.word_collocations, text.WORD_COLLOCATIONS_SQL),
     (topic.topic_partition_audit, topic.TOPIC_PARTITION_AUDIT_SQL),
+    (topic.watermark_delay_advice, topic.WATERMARK_DELAY_ADVICE_SQL),
     (sales.user_visits, sales.USER_VISITS_SQL),
     (sales.daily_net_sales, sales.DAILY_NET_SALES_SQL),
     (sales.late_window_corrections, sales.LATE_WINDOW_CORRECTIONS_SQL),
