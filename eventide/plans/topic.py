conn_log_pattern_job: list the timed partitions without decoding every record

Symptom: Before its first batch the job decoded the whole topic, then decoded it again as a stream.
Evidence: On 705,506 records (stream_log_pairs_by_type, which starts the same way) the list alone took 29 s of task time, as much as the stream's own decoding. One timed record is enough to settle a partition.
Fix: Only the first offsets of each partition are decoded. Partitions without a timed record there are decoded in full.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1318 -> 906 s, shuffle 4.01 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 6.84 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5835 -> 3931 s, shuffle 24.61 -> 19.47 GB, spill 0.00 -> 0.00 GB, read 45.68 -> 41.66 GB, longest task 69 -> 31 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1313 -> 927 s, shuffle 4.01 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 6.84 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -11,11 +11,38 @@ from eventide.plans.netlog import DECODED_RECORDS_SQL, decoded, records
 from eventide.session import materialize, new_run_dir
 
 
+# Offsets at the start of a partition in which a timed record is looked for first.
+FIRST_OFFSETS = 1000
+
+
+def _holding_timed(rows: DataFrame) -> set:
+    """The partitions of the timed ones among ``rows``."""
+    timed = decode_log_records(rows, fields=[], barrier=True).where(F.col("status") == OK)
+    return {r["partition"] for r in timed.select("partition").distinct().collect()}
+
+
 def timed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions that hold timed records (column ``partition``). A watermark that is given this
-    list waits for the first record of each, however late it appears."""
-    timed = decode_log_records(records(spark, data_dir), fields=[], barrier=True).where(F.col("status") == OK)
-    return timed.select("partition").distinct()
+    list waits for the first record of each, however late it appears.
+
+    One timed record settles a partition, so only its first offsets are decoded. All records are
+    decoded for those partitions alone that have no timed one there."""
+    raw = records(spark, data_dir)
+    starts = raw.groupBy("partition").agg(F.min("offset").alias("start")).collect()
+
+    def within(partitions, condition=F.lit(True)):
+        listed = spark.createDataFrame(partitions, "_partition int, _start long")
+        same = F.col("partition").eqNullSafe(F.col("_partition"))
+        return raw.join(F.broadcast(listed), same & condition, "left_semi")
+
+    # The plain limit on offsets lets the reader skip the files and row groups above it.
+    last = max((r["start"] for r in starts if r["start"] is not None), default=0) + FIRST_OFFSETS
+    early = within(starts, F.col("offset") < F.col("_start") + FIRST_OFFSETS).where(F.col("offset") < last)
+    found = _holding_timed(early)
+    unsettled = [r for r in starts if r["partition"] not in found]
+    if unsettled:
+        found |= _holding_timed(within(unsettled))
+    return spark.createDataFrame([(p,) for p in found], "partition int")
 
 
 def missing_ranges(offsets: DataFrame) -> DataFrame:
