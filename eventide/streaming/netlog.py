stream_conn_log_gaps: store only bro_conn records after tagging, carry open ones without a join

Symptom: Every tagged record was stored with its text and read again, though only on-time bro_conn records go on. Then the stored records were joined with the settled ones to find those still open.
Evidence: On 705,506 records (stream_log_pairs_by_type, the same steps) the tagging join shuffled 117 MB and wrote 696,267 records, of which 328,562 were used. The join for open records shuffled 657,115 rows to find 9.
Fix: Records are filtered before they are stored, so the join moves only those and the columns they need. Whether a record is still open is a filter on its own row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1286 -> 824 s, shuffle 4.01 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.74 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 285 -> 134 MB; at 6 GB of input CPU 5533 -> 3128 s, shuffle 24.60 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 34.23 -> 22.32 GB, longest task 43 -> 35 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1218 -> 798 s, shuffle 4.01 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.74 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 285 -> 134 MB.

@@ -14,7 +14,7 @@ in event-time order, since later on-time records are all above ``W``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -85,10 +85,10 @@ def _fresh(batch: DataFrame, tables: BatchTables, batch_id: int, columns) -> Dat
 
 
 def _tag(timed: DataFrame, tables: BatchTables, batch_id: int, known: DataFrame):
-    """Watermark of every timed record, and the watermark after the batch (a Column)."""
+    """Every timed record with its watermark (not stored yet, so that callers store only what they
+    keep), and the watermark after the batch (a Column)."""
     carried = tables.load("maxev", batch_id, MAXEV).unionByName(known).groupBy("partition").agg(F.max("max_us").alias("max_us"))
-    tagged = materialize(source_min_watermark(timed, "partition", "timestamp", "offset", "event_ts",
-                                              LOG_DELAY_MS, initial=carried))
+    tagged = source_min_watermark(timed, "partition", "timestamp", "offset", "event_ts", LOG_DELAY_MS, initial=carried)
     maxev = (carried.unionByName(timed.groupBy("partition").agg(F.max(F.unix_micros("event_ts")).alias("max_us")))
                     .groupBy("partition").agg(F.max("max_us").alias("max_us")))
     maxev = materialize(maxev)
@@ -209,6 +209,7 @@ def stream_tag_late_logs(spark: SparkSession, data_dir: str, run_dir: str | None
     def handle(batch, batch_id):
         rows = _timed_batch(batch, tables, batch_id, [])
         tagged, _ = _tag(rows.where(F.col("status") == OK), tables, batch_id, known)
+        tagged = materialize(tagged)
         late = late_for_pattern(F.col("event_ts"), F.col("watermark"))
         tables.emit("late", batch_id, tagged.where(late).select(*ROUTED.fieldNames()))
         tables.emit("on_time", batch_id, tagged.where(~late).select(*ROUTED.fieldNames(), "event_ts"))
@@ -277,6 +278,12 @@ def _pairs(pool: DataFrame, keys) -> DataFrame:
     return materialize(P.next_pairs(pool, keys, PAIR_ORDER, PAIR_PAYLOAD))
 
 
+def _split(paired: DataFrame, settled: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``settled`` holds for, and all others."""
+    settled = F.coalesce(settled, F.lit(False))
+    return paired.where(settled), paired.where(~settled)
+
+
 def _pair_rows(paired: DataFrame) -> DataFrame:
     return paired.select("type", F.col("partition").alias("start_partition"), F.col("offset").alias("start_offset"),
                          F.col("event_ts").alias("start_ts"), F.col("next.partition").alias("next_partition"),
@@ -298,6 +305,8 @@ def _conn_job(spark, data_dir, job, run_dir, keyed: bool, step, flush, out_name,
         conn = route_where(tagged, F.col("sys_log_type"), CONN)
         if keyed:
             conn = conn.where(F.col("type").isNotNull())
+        if side_outputs:
+            conn = materialize(conn)
         late = late_for_pattern(F.col("event_ts"), F.col("watermark"))
         if side_outputs:
             tables.emit("late", batch_id, conn.where(late).select(*ROUTED.fieldNames()))
@@ -318,8 +327,7 @@ def _conn_job(spark, data_dir, job, run_dir, keyed: bool, step, flush, out_name,
 def _pairs_step(keys):
     def step(pool, sealed):
         paired = _pairs(pool, keys)
-        final = paired.where(F.col("next").isNotNull() & (F.col("next.ts") <= sealed))
-        carry = pool.join(final.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        final, carry = _split(paired, F.col("next.ts") <= sealed)
         return _pair_rows(final), carry
 
     def flush(pool):
@@ -359,9 +367,7 @@ def stream_conn_log_gaps(spark: SparkSession, data_dir: str, run_dir: str | None
 
     def step(pool, sealed):
         paired = _pairs(pool, ["type"])
-        resolved = paired.where((F.col("next").isNotNull() & (F.col("next.ts") <= sealed))
-                                | (F.col("event_ts") + limit <= sealed))
-        carry = pool.join(resolved.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        resolved, carry = _split(paired, (F.col("next.ts") <= sealed) | (F.col("event_ts") + limit <= sealed))
         return gaps(resolved), carry
 
     def flush(pool):
