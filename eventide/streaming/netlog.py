stream_log_pairs_by_type: leave out the log text that the job never writes

Symptom: The full text of every record was shuffled and stored, though the pairs hold only offsets and times.
Evidence: On 705,506 records, removing repeated deliveries shuffled 120 MB, nearly all of it text; it is 20 MB without.
Fix: Only jobs that write the text of records keep it. The gaps and the sensor window count leave it out too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1384 -> 922 s, shuffle 4.01 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 3.84 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 285 -> 134 MB; at 6 GB of input CPU 5927 -> 3344 s, shuffle 24.60 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 34.69 -> 22.92 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1305 -> 933 s, shuffle 4.01 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 3.84 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 285 -> 134 MB.

@@ -193,9 +193,10 @@ def stream_enrich_logs(spark: SparkSession, data_dir: str, run_dir: str | None =
 
 # -- late records -----------------------------------------------------------------------------------
 
-def _timed_batch(batch, tables, batch_id, fields, extra=()):
-    dec = decode_log_records(batch, fields=fields, keep_value_text=True)
-    rows = _fresh(dec, tables, batch_id, ["status", "event_ts", "timestamp", "value_text", *extra])
+def _timed_batch(batch, tables, batch_id, fields, extra=(), text=True):
+    """Decoded records of the batch delivered for the first time, with their text if a job writes it."""
+    dec = decode_log_records(batch, fields=fields, keep_value_text=text)
+    rows = _fresh(dec, tables, batch_id, ["status", "event_ts", "timestamp", *(["value_text"] if text else []), *extra])
     return rows
 
 
@@ -236,7 +237,7 @@ def stream_sensor_window_count(spark: SparkSession, data_dir: str, run_dir: str
     known = _known(spark, data_dir, source, partitions)
 
     def handle(batch, batch_id):
-        rows = _timed_batch(batch, tables, batch_id, [], extra=["key"])
+        rows = _timed_batch(batch, tables, batch_id, [], extra=["key"], text=False)
         tagged, sealed = _tag(rows.where(F.col("status") == OK), tables, batch_id, known)
         kept = (with_window(tagged, "event_ts", SENSOR_WINDOW_SECONDS)
                 .where(~late_for_window(F.col("window_end"), F.col("watermark")) & F.col("key").isNotNull())
@@ -297,7 +298,8 @@ def _conn_job(spark, data_dir, job, run_dir, keyed: bool, step, flush, out_name,
     run_dir, checkpoint, tables = job_folders(spark, job, run_dir)
 
     def handle(batch, batch_id):
-        rows = _timed_batch(batch, tables, batch_id, ["sys_log_type", "type"], extra=["sys_log_type", "type"])
+        rows = _timed_batch(batch, tables, batch_id, ["sys_log_type", "type"], extra=["sys_log_type", "type"],
+                            text=side_outputs)
         if side_outputs:
             bad = rows.where(F.col("status").isin(BAD_JSON, BAD_TIME))
             tables.emit("bad", batch_id, bad.select(*BAD.fieldNames()))

@@ -115,3 +115,12 @@ def test_open_records_are_carried_without_a_join(spark):
     assert sorted(r.offset for r in carry.collect()) == [2, 3, 4]
     assert "Join" not in carry._jdf.queryExecution().executedPlan().toString()
     assert carry.count() == step(pool, F.lit(None).cast("timestamp"))[1].count() - 2
+
+
+def test_text_is_stored_only_by_jobs_that_write_it(spark, scratch, monkeypatch):
+    rows = [record(0, i, i, i, sys_log_type="bro_conn", type="a") for i in range(5)]
+    spark.createDataFrame(rows, NETLOG_SCHEMA).coalesce(1).write.parquet(f"{scratch}/netlog_records.parquet")
+    stored, store = set(), streams.materialize
+    monkeypatch.setattr(streams, "materialize", lambda df: stored.update(df.columns) or store(df))
+    assert streams.stream_log_pairs_by_type(spark, scratch).count() == 4
+    assert "event_ts" in stored and "value_text" not in stored
