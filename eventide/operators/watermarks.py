conn_log_pattern_job: take the watermark's block maxima once

Symptom: The watermark step read all records twice to get the same largest event times of each block and partition.
Evidence: The stage list showed two equal aggregations over the stored records (69,692 rows each on 0.01 GB), one for the list of partitions and one for their maxima.
Fix: The maxima, one row per block and partition, are stored and read from there. All jobs with this watermark gain.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1318 -> 906 s, shuffle 4.01 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 6.84 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5835 -> 3931 s, shuffle 24.61 -> 19.47 GB, spill 0.00 -> 0.00 GB, read 45.68 -> 41.66 GB, longest task 69 -> 31 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1313 -> 927 s, shuffle 4.01 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 6.84 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -115,6 +115,8 @@ def source_min_watermark(timed: DataFrame, source_col: str, arrival_col: str, se
                  .withColumn("_ev_us", F.unix_micros(F.col(event_col))))
     base = materialize(with_blocks(base, F.col("_arr_us"), blocks, bounds))
     summary = base.groupBy(BLOCK, source_col).agg(F.max("_ev_us").alias("_bmax"))
+    # Written once: it is small (one row per block and source) and read twice below.
+    summary = materialize(summary)
     if initial is not None:
         start = initial.select(F.lit(-1).alias(BLOCK), F.col(source_col).cast(timed.schema[source_col].dataType),
                                F.col("max_us").cast("long").alias("_bmax"))

@@ -81,3 +81,12 @@ def test_window_lateness_keeps_rows_of_open_windows(spark):
     rows = rows.withColumn("window_end", F.timestamp_millis((F.floor(F.col("ms") / 2000) + 1) * 2000))
     late = {r.arrival_no: r.late for r in rows.select("arrival_no", late_for_window(F.col("window_end"), F.col("watermark")).alias("late")).collect()}
     assert late == {1: False, 2: False, 3: True}
+
+
+def test_source_maxima_are_taken_once(spark):
+    """The plan reads the stored maxima of each block instead of taking them again for every use."""
+    df = (spark.createDataFrame([(i, i % 2, i) for i in range(20)], "arr long, partition int, offset long")
+               .withColumn("timestamp", F.timestamp_micros("arr")).withColumn("event_ts", F.timestamp_millis("arr")))
+    tagged = source_min_watermark(df, "partition", "timestamp", "offset", "event_ts", 5, blocks=3)
+    assert "partial_max(_ev_us" not in tagged._jdf.queryExecution().executedPlan().toString()
+    assert tagged.count() == 20
